@@ -80,7 +80,7 @@ class _TopK:
         cand_d = np.concatenate([self.best_d, d], axis=1)
         if cand_d.shape[1] > k:
             kth = np.partition(cand_d, k - 1, axis=1)[:, k - 1]
-            mask = cand_d <= (kth + MARGIN)[:, None]
+            mask = (cand_d <= (kth + MARGIN)[:, None]) & np.isfinite(cand_d)
         else:
             mask = np.isfinite(cand_d)
         r, c = np.nonzero(mask)
@@ -153,7 +153,7 @@ def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
 
     ``train`` holds a unique long id and an ``array<double>`` of length ``dim``; so does
     ``queries``. Ranks are by (distance, neighbor id). With ``train_group`` (an int column,
-    negative for "no group") and ``query_allowed(qids) -> bool[probes, len(qids), groups]``, the
+    negative for "no group") and ``query_allowed(qids, q) -> bool[probes, len(qids), groups]``, the
     search runs once per probe setting, restricted to the permitted groups, and the result
     gains a ``probe`` column.
     """
@@ -178,7 +178,7 @@ def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
                  .select("_qid", "_qv").toArrow())
         qids = block.column("_qid").to_numpy().astype(np.int64)
         q = list_to_matrix(block.column("_qv"), dim)
-        allowed = query_allowed(qids) if query_allowed is not None else None
+        allowed = query_allowed(qids, q) if query_allowed is not None else None
         bq = sc.broadcast((qids, q, allowed))
         parts.append(train_rows.mapInArrow(
             _search_partitions(bq, k, dim, "_tid", "_tv", "_tg" if train_group is not None else None),

@@ -51,6 +51,11 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type == pafs.FileType.File
 
 
+def exists_dir(path: str) -> bool:
+    fs, p = filesystem(path)
+    return fs.get_file_info(p).type == pafs.FileType.Directory
+
+
 def matrix_of(values, dtype=np.float64) -> np.ndarray:
     """A pandas/sequence column of equal-length lists as a 2-D array (1-D for scalars)."""
     values = list(values)
