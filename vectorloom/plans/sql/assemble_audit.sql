@@ -8,7 +8,7 @@ WITH parsed AS (
          shard_file LIKE '%.tmp' AS is_tmp
   FROM shard_vectors WHERE regexp_matches(shard_file, '^(.*)/([^/]+)/embedded_kb_dim_([0-9]+)_([0-9]+)_([0-9]+)\.npy(\.tmp)?$')),
 final AS (SELECT *, chunk_start + row_in_shard AS position FROM parsed WHERE NOT is_tmp), prep AS (
-  SELECT row_number() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
+  SELECT rank() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
   FROM corpus WHERE _id IS NOT NULL AND title IS NOT NULL AND text IS NOT NULL),
 vec AS (SELECT * FROM final WHERE model = 'te-large' AND dim = 64),
 per_pos AS (

@@ -14,7 +14,7 @@ files AS (
   FROM final GROUP BY ALL),
 valid AS (SELECT * FROM files WHERE n_found = rows_named AND n_bad = 0),
 valid_rows AS (SELECT f.* FROM final f JOIN valid v USING (shard_file)), prep AS (
-  SELECT row_number() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
+  SELECT rank() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
   FROM corpus WHERE _id IS NOT NULL AND title IS NOT NULL AND text IS NOT NULL),
 vrows AS (SELECT * FROM valid_rows WHERE model = 'te-large' AND dim = 64),
 covered AS (SELECT DISTINCT unnest(range(chunk_start, chunk_start + rows_named)) AS p FROM valid

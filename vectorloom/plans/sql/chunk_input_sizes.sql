@@ -1,5 +1,5 @@
 WITH prep AS (
-  SELECT row_number() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
+  SELECT rank() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
   FROM corpus WHERE _id IS NOT NULL AND title IS NOT NULL AND text IS NOT NULL),
 inputs AS (
   SELECT position, replace(title, chr(10), ' ') || ' ' || replace(text, chr(10), ' ') AS input FROM prep)

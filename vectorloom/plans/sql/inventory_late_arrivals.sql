@@ -1,6 +1,6 @@
 WITH lines AS (SELECT DISTINCT path, size_bytes, modified_at, listed_at,
                                  (listed_at AT TIME ZONE 'UTC')::DATE AS day FROM shard_files),
-days AS (SELECT day, max(listed_at) AS last, row_number() OVER (ORDER BY day) - 1 AS idx FROM lines GROUP BY day),
+days AS (SELECT day, max(listed_at) AS last, rank() OVER (ORDER BY day) - 1 AS idx FROM lines GROUP BY day),
 per_path AS (SELECT path, arg_min(modified_at, listed_at) AS modified_at, min(day) AS first_snapshot
              FROM lines GROUP BY path),
 expected AS (
