@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.operators import kmeans as KM
 from vectorloom.operators import knn as knn_op
+from vectorloom.operators import lsh
 from vectorloom.operators import split as split_op
 from vectorloom.operators import store as S
 from vectorloom.plans import ground_truth as G
@@ -107,3 +108,28 @@ def dim_variant_recall(spark: SparkSession, tables_dir: str, model: str = "te-la
                    .select(F.col("query_id").alias("query_position"),
                            (F.coalesce("hits", F.lit(0)) / F.lit(float(k))).alias("recall"),
                            F.coalesce(F.col("t1") == F.col("c1"), F.lit(False)).alias("top1_agrees")))
+
+
+def approx_knn_lsh(spark: SparkSession, tables_dir: str, test_size: float | int = G.TABLE_TEST_FRACTION,
+                   k: int = 10, seed: int = 42, hash_tables: int = 8, bits: int = 8) -> DataFrame:
+    """Approximate neighbours of the test vectors by LSH, each flagged if exact search also finds it.
+
+    ``recall`` on every row is the query's share of its exact k neighbours that LSH returned.
+    """
+    vectors = tables.published_vectors(spark, tables_dir)
+    dim = split_op.vector_dim(vectors)
+    sp, t, n = split_op.split(vectors.select("row_pos", "embedding"), "row_pos", test_size, seed)
+    if k > n - t:
+        raise ValueError(f"k = {k} but the train set has {n - t} vectors")
+    train = sp.filter(F.col("split") == "train")
+    test = sp.filter(F.col("split") == "test")
+    approx = lsh.lsh_knn(train, test, k, dim, train_id="row_pos", query_id="row_pos",
+                         tables=hash_tables, bits=bits, seed=seed)
+    exact = knn_op.knn(train, test, k, dim, train_id="row_pos", query_id="row_pos")
+    flagged = approx.join(exact.select("query_id", "neighbor_id", F.lit(True).alias("in_exact")),
+                          ["query_id", "neighbor_id"], "left")
+    recall = (flagged.groupBy("query_id")
+                     .agg((F.count_if(F.col("in_exact").isNotNull()) / F.lit(float(k))).alias("recall")))
+    return (flagged.join(recall, "query_id")
+                   .select("query_id", "rank", "neighbor_id", "distance",
+                           F.coalesce("in_exact", F.lit(False)).alias("in_exact"), "recall"))
