@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 SCALE = 2147483648.0
 
 
-def stand_in_vector(text: str, model: str, dim: int) -> list[float]:
-    """The stand-in vector of one model input."""
-    prefix = f"{model}:"
-    out = []
-    for j in range(dim):
-        digest = hashlib.md5(f"{prefix}{j}:{text}".encode("utf-8")).hexdigest()
-        out.append(int(digest[:8], 16) / SCALE - 1.0)
-    return out
+def _prefixes(model: str, dim: int) -> list[bytes]:
+    return [f"{model}:{j}:".encode("utf-8") for j in range(dim)]
+
+
+def stand_in_vector(text: str, model: str, dim: int, prefixes: list[bytes] | None = None) -> list[float]:
+    """The stand-in vector of one model input.
+
+    The first eight hex digits of a digest are its first four bytes read big-endian.
+    """
+    body = text.encode("utf-8")
+    md5 = hashlib.md5
+    from_bytes = int.from_bytes
+    return [from_bytes(md5(p + body).digest()[:4], "big") / SCALE - 1.0
+            for p in (prefixes or _prefixes(model, dim))]
 
 
 def stand_in_vector_col(model: Column, dim: int, text: Column) -> Column:
@@ -61,4 +67,5 @@ class StandInModel:
         if self.fail_every is not None and chunk_start is not None:
             if (chunk_start // self.chunk_size + self.wave) % self.fail_every == 0:
                 raise RuntimeError("Error code: 503 - service unavailable")
-        return [stand_in_vector(t, model, dim) for t in texts]
+        prefixes = _prefixes(model, dim)
+        return [stand_in_vector(t, model, dim, prefixes) for t in texts]

@@ -102,10 +102,25 @@ def _chunk_caller(embedder: Embedder, root: str, base: str | None, max_attempts:
     return call
 
 
+def by_chunk(planned: DataFrame, concurrency: int | None = None) -> DataFrame:
+    """Spread planned rows over ``concurrency`` tasks by chunk, the number of concurrent model calls.
+
+    Model calls cost time, not bytes, so the count is set explicitly: adaptive execution would
+    otherwise merge these few small partitions into one task and call the model serially. The
+    key is the chunk start alone, so this exchange is not taken for the resume join's own
+    partitioning and removed; the grouping by (model, dim, chunk) that follows is satisfied by it
+    without another shuffle.
+    """
+    n = concurrency or planned.sparkSession.sparkContext.defaultParallelism * 4
+    return (planned.select("model", "dim", "chunk_start", "position", "input")
+                   .repartition(n, "chunk_start"))
+
+
 def call_chunks(planned: DataFrame, embedder: Embedder, root: str, base: str | None = None,
-                max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait) -> DataFrame:
+                max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
+                concurrency: int | None = None) -> DataFrame:
     """One outcome per (model, dim, chunk_start) group of ``planned`` rows, after calling the model."""
-    return (planned.select("model", "dim", "chunk_start", "position", "input")
+    return (by_chunk(planned, concurrency)
                    .groupBy("model", "dim", "chunk_start")
                    .applyInPandas(_chunk_caller(embedder, root, base, max_attempts, wait), OUTCOME_SCHEMA))
 
@@ -126,13 +141,13 @@ EMBEDDED_SCHEMA = "model string, dim int, position bigint, chunk_start bigint, e
 
 
 def embed_rows(planned: DataFrame, embedder: Embedder, max_attempts: int = 3,
-               wait: Callable[[int], float] = backoff_wait) -> DataFrame:
+               wait: Callable[[int], float] = backoff_wait, concurrency: int | None = None) -> DataFrame:
     """Vectors of ``planned`` rows returned as rows, one model call per (model, dim, chunk) group.
 
     For consumers that store vectors themselves (a stream writing its own batches); a chunk
     whose attempts all fail fails the job, so the batch is retried as a whole.
     """
-    return (planned.select("model", "dim", "chunk_start", "position", "input")
+    return (by_chunk(planned, concurrency)
                    .groupBy("model", "dim", "chunk_start")
                    .applyInPandas(_row_embedder(embedder, max_attempts, wait), EMBEDDED_SCHEMA))
 
