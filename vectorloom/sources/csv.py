@@ -25,9 +25,8 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 
-# On write a null is an unquoted empty field and an empty string a quoted one. On read the
-# parser hands an unquoted empty field over as this token, which no text holds, and only it
-# becomes null; a quoted empty field stays an empty string.
+# A null is written as this token, which no text holds, and only the token reads back as null;
+# an empty string is written as a quoted empty field and stays an empty string.
 NULL_TOKEN = "\u0000"
 
 
@@ -38,7 +37,7 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
        .option("maxRecordsPerFile", rows_per_file)
-       .option("nullValue", "")
+       .option("nullValue", NULL_TOKEN)
        .option("emptyValue", '""')
        .options(**_COMMON)
        .csv(path))
