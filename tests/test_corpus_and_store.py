@@ -52,8 +52,11 @@ def test_missing_shards_lists_every_gap(spark):
     one = lambda r: [1.0, float(r)]
     sv = shard_rows(spark, [("w/m/embedded_kb_dim_2_0_3.npy", 3, one), ("w/m/embedded_kb_dim_2_5_2.npy", 2, one),
                             ("w/m/embedded_kb_dim_2_6_3.npy", 3, one), ("w/m/embedded_kb_dim_2_12_2.npy", 1, one)])
-    gaps = sorted((r["gap_start"], r["gap_end"], r["gap_rows"]) for r in S.missing_shards(sv, 14).collect())
-    assert gaps == [(3, 4, 2), (9, 13, 5)]
+    for block in (1 << 20, 4, 2, 1):
+        gaps = sorted((r["gap_start"], r["gap_end"], r["gap_rows"]) for r in S.missing_shards(sv, 14, block).collect())
+        assert gaps == [(3, 4, 2), (9, 13, 5)]
+    assert [tuple(r)[2:] for r in S.missing_shards(sv, 2, 1).collect()] == []
+    assert sorted(tuple(r)[2:] for r in S.missing_shards(sv.limit(0), 3, 2).collect()) == []
 
 
 def test_assemble_refuses_gaps_and_conflicts_without_output(spark, tmp_path):

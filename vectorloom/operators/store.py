@@ -20,6 +20,8 @@ from vectorloom.functions.vectors import float_key, has_nan, is_zero, length, no
 
 # Positions per block when overlapping files are matched.
 OVERLAP_BLOCK = 4096
+# Positions per block when gap boundaries are paired.
+GAP_BLOCK = 1 << 20
 
 
 def shard_rows(sv: DataFrame, include_tmp: bool = False) -> DataFrame:
@@ -90,13 +92,14 @@ def row_count_check(sv: DataFrame) -> DataFrame:
                                  F.col("max_row_in_shard").cast("int").alias("max_row_in_shard"))
 
 
-def missing_shards(sv: DataFrame, n: int) -> DataFrame:
+def missing_shards(sv: DataFrame, n: int, block: int = GAP_BLOCK) -> DataFrame:
     """Maximal runs of positions in ``0..n-1`` that no valid file of a variant covers.
 
     A gap starts at 0 or just after a file's range and ends at ``n-1`` or just before a file's
     start; candidates that are themselves covered are removed by anti-joins on
-    (model, dim, position). Starts and ends then alternate, so a window over these gap
-    boundaries alone (two rows per gap) pairs them.
+    (model, dim, position). Gap starts and ends then alternate in position order. They are
+    paired within blocks of ``block`` positions; a gap running past its block takes the first
+    end of a later block, found by a window over one row per block, so no window spans a variant.
     """
     files = valid_files(sv).select("model", "dim", "chunk_start", F.col("rows_named").alias("rows"))
     spark = sv.sparkSession
@@ -115,12 +118,28 @@ def missing_shards(sv: DataFrame, n: int) -> DataFrame:
     in_range = (F.col("p") >= 0) & (F.col("p") < F.lit(n))
     starts = starts.filter(in_range).distinct().join(covered, ["model", "dim", "p"], "left_anti")
     ends = ends.filter(in_range).distinct().join(covered, ["model", "dim", "p"], "left_anti")
-    events = starts.withColumn("kind", F.lit(0)).unionByName(ends.withColumn("kind", F.lit(1)))
-    w = Window.partitionBy("model", "dim").orderBy("p", "kind")
-    return (events.withColumn("gap_end", F.lead("p").over(w))
-                  .filter(F.col("kind") == 0)
-                  .select("model", "dim", F.col("p").alias("gap_start"), "gap_end",
-                          (F.col("gap_end") - F.col("p") + 1).alias("gap_rows")))
+    blk = F.floor(F.col("p") / F.lit(block)).cast("bigint")
+    events = (starts.withColumn("kind", F.lit(0)).unionByName(ends.withColumn("kind", F.lit(1)))
+                    .withColumn("blk", blk))
+    w = Window.partitionBy("model", "dim", "blk").orderBy("p", "kind")
+    paired = (events.withColumn("next_p", F.lead("p").over(w))
+                    .filter(F.col("kind") == 0)
+                    .select("model", "dim", "blk", F.col("p").alias("gap_start"), F.col("next_p").alias("gap_end")))
+    open_gaps = paired.filter(F.col("gap_end").isNull())
+    first_ends = (ends.withColumn("blk", blk).groupBy("model", "dim", "blk").agg(F.min("p").alias("first_end")))
+    probe = open_gaps.select("model", "dim", "blk", "gap_start", F.lit(None).cast("bigint").alias("first_end"),
+                             F.lit(1).alias("tag"))
+    marks = first_ends.select("model", "dim", "blk", F.lit(None).cast("bigint").alias("gap_start"), "first_end",
+                              F.lit(0).alias("tag"))
+    later = Window.partitionBy("model", "dim").orderBy("blk", "tag").rowsBetween(1, Window.unboundedFollowing)
+    carried = (probe.unionByName(marks)
+                    .withColumn("gap_end", F.first("first_end", ignorenulls=True).over(later))
+                    .filter(F.col("tag") == 1)
+                    .select("model", "dim", "gap_start", "gap_end"))
+    gaps = paired.filter(F.col("gap_end").isNotNull()).select("model", "dim", "gap_start", "gap_end") \
+                 .unionByName(carried)
+    return gaps.select("model", "dim", "gap_start", "gap_end",
+                       (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_rows"))
 
 
 def coverage_by_variant(sv: DataFrame, n: int) -> DataFrame:
