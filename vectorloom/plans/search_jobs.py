@@ -12,6 +12,7 @@ from vectorloom.operators import lsh
 from vectorloom.operators import split as split_op
 from vectorloom.operators import store as S
 from vectorloom.plans import ground_truth as G
+from vectorloom.session import cut
 from vectorloom.sources import tables
 
 PROBES = (1, 2, 4)
@@ -37,7 +38,8 @@ def cluster_probe_recall(spark: SparkSession, tables_dir: str, clusters: int = 1
     sp, t, n = split_op.split(vectors.select("row_pos", "embedding"), "row_pos", test_size, seed)
     if k > n - t:
         raise ValueError(f"k = {k} but the train set has {n - t} vectors")
-    train = (sp.filter(F.col("split") == "train").join(member, "row_pos", "left")
+    sp = cut(sp.join(member, "row_pos", "left"))
+    train = (sp.filter(F.col("split") == "train")
                .withColumn("cluster", F.coalesce("cluster", F.lit(-1))))
     test = sp.filter(F.col("split") == "test")
     truth = knn_op.knn(train, test, k, dim, train_id="row_pos", query_id="row_pos")
@@ -66,10 +68,16 @@ def cluster_probe_recall(spark: SparkSession, tables_dir: str, clusters: int = 1
                         (F.coalesce("hits", F.lit(0)) / F.lit(float(k))).alias("recall")))
 
 
-def store_variant(spark: SparkSession, tables_dir: str, model: str, dim: int) -> DataFrame:
+def merged_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-write merge of every shard wave, materialised once for the searches over it."""
+    return cut(S.merge_latest(S.merge_rows(tables.shard_vectors(spark, tables_dir),
+                                           tables.shard_files(spark, tables_dir))))
+
+
+def store_variant(spark: SparkSession, tables_dir: str, model: str, dim: int,
+                  merged: DataFrame | None = None) -> DataFrame:
     """One vector per position of a variant after the latest-write merge, NaN and bad lengths dropped."""
-    merged = S.merge_latest(S.merge_rows(tables.shard_vectors(spark, tables_dir),
-                                         tables.shard_files(spark, tables_dir)))
+    merged = merged_store(spark, tables_dir) if merged is None else merged
     return S.variant_vectors(merged, model, dim)
 
 
@@ -86,12 +94,14 @@ def dim_variant_recall(spark: SparkSession, tables_dir: str, model: str = "te-la
                        small_dim: int = 32, test_size: float | int = 100, k: int = 10,
                        seed: int = 42) -> DataFrame:
     """How well the smaller variant finds the larger variant's k nearest neighbours."""
-    big = store_variant(spark, tables_dir, model, full_dim)
-    small = store_variant(spark, tables_dir, model, small_dim)
+    merged = merged_store(spark, tables_dir)
+    big = store_variant(spark, tables_dir, model, full_dim, merged)
+    small = store_variant(spark, tables_dir, model, small_dim, merged)
     both = big.select("position").join(small.select("position"), "position")
     sp, t, n = split_op.split(both, "position", test_size, seed)
     if k > n - t:
         raise ValueError(f"k = {k} but the train set has {n - t} vectors")
+    sp = cut(sp)
     results = []
     for vecs, d in ((big, full_dim), (small, small_dim)):
         tagged = sp.join(vecs, "position")
@@ -121,6 +131,7 @@ def approx_knn_lsh(spark: SparkSession, tables_dir: str, test_size: float | int
     sp, t, n = split_op.split(vectors.select("row_pos", "embedding"), "row_pos", test_size, seed)
     if k > n - t:
         raise ValueError(f"k = {k} but the train set has {n - t} vectors")
+    sp = cut(sp)
     train = sp.filter(F.col("split") == "train")
     test = sp.filter(F.col("split") == "test")
     approx = lsh.lsh_knn(train, test, k, dim, train_id="row_pos", query_id="row_pos",

@@ -18,14 +18,26 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="vectorloom-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vectorloom-"))
+        base = sc.getCheckpointDir()
     return to_local_if_file(base.rstrip("/"))
 
 
+def cut(df, name: str = "stage"):
+    """Write a frame as a Parquet table in the shared folder and continue from the stored copy.
+
+    Used where several actions read one expensive intermediate (a split numbered over all
+    vectors, a merged store): each later action reads the table instead of recomputing its
+    lineage, and the copy survives the loss of the executors that computed it. Unlike an RDD
+    checkpoint, the frame is computed once, and the copy keeps column pruning.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, named for the job that writes it."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
