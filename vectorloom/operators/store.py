@@ -38,16 +38,23 @@ def scan_flatten(sv: DataFrame) -> DataFrame:
 
 
 def file_stats(sv: DataFrame, include_tmp: bool = False) -> DataFrame:
-    """Per shard file: parsed name, rows found, row index range, vector lengths and validity."""
-    rows = shard_rows(sv, include_tmp)
+    """Per shard file: parsed name, rows found, row index range, vector lengths and validity.
+
+    The aggregate is keyed by the file name alone (the name fields are functions of it and
+    are parsed again after aggregating), so the shuffle carries one key per partial row.
+    """
+    p = F.col("shard_file")
+    rows = sv.filter(names.is_shard(p) if include_tmp else names.is_final_shard(p))
     length_col = F.col("vec_len") if "vec_len" in sv.columns else length(F.col("embedding"))
-    stats = (rows.groupBy("shard_file", "root", "model", "dim", "chunk_start", "rows_named", "is_tmp")
+    stats = (rows.withColumn("_len", length_col).withColumn("_dim", names.shard_dim(p))
+                 .groupBy("shard_file")
                  .agg(F.count(F.lit(1)).alias("n_found"),
                       F.min("row_in_shard").alias("min_row_in_shard"),
                       F.max("row_in_shard").alias("max_row_in_shard"),
-                      F.count_if(length_col != F.col("dim")).alias("n_bad"),
-                      F.min(length_col).alias("min_len"),
-                      F.max(length_col).alias("max_len")))
+                      F.count_if(F.col("_len") != F.col("_dim")).alias("n_bad"),
+                      F.min("_len").alias("min_len"),
+                      F.max("_len").alias("max_len")))
+    stats = names.with_shard_fields(stats)
     valid = (~F.col("is_tmp")) & (F.col("n_found") == F.col("rows_named")) & (F.col("n_bad") == 0)
     return stats.withColumn("valid", valid)
 
