@@ -43,8 +43,14 @@ def write_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
        .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = PREPARED_SCHEMA) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with an explicit schema."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = PREPARED_SCHEMA,
+             nrows: int | None = None) -> DataFrame:
+    """Read CSV written by :func:`write_csv` with an explicit schema; ``nrows`` keeps positions below it."""
+    df = _read(spark, path, schema)
+    return df.filter(df["position"] < nrows) if nrows is not None else df
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema)
                  .option("multiLine", "true")
                  .option("ignoreLeadingWhiteSpace", "false")

@@ -90,3 +90,25 @@ def progress_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "published_vectors")
+
+
+def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A corpus stored as Parquet, JSON lines or header CSV, read with the corpus schema.
+
+    A corpus without ``row_pos`` cannot be positioned; its source order must be written down as
+    that column before it is stored.
+    """
+    reader = spark.read.schema(CORPUS_SCHEMA)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "csv":
+        from vectorloom.sources.csv import read_csv
+        return read_csv(spark, path, CORPUS_SCHEMA)
+    raise ValueError(f"unknown corpus format {fmt!r}")
+
+
+def read_published(spark: SparkSession, path: str, id_col: str = "position") -> DataFrame:
+    """The vectors of a published text-plus-vector dataset: its id column and ``embedding`` only."""
+    return spark.read.parquet(path).select(id_col, "embedding")
