@@ -179,7 +179,8 @@ def split_done(chunks: DataFrame, stored: DataFrame, root: str) -> tuple[DataFra
 
 def run_wave(spark: SparkSession, planned: DataFrame, embedder: Embedder, root: str, run_dir: str,
              base: str | None = None, stored: DataFrame | None = None, only: DataFrame | None = None,
-             max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait) -> DataFrame:
+             max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
+             concurrency: int | None = None) -> DataFrame:
     """Resume and call: skip stored chunks, call the rest (or only those in ``only``), keep outcomes.
 
     ``planned`` holds (model, dim, chunk_start, position, input). The outcome table of the wave,
@@ -190,7 +191,7 @@ def run_wave(spark: SparkSession, planned: DataFrame, embedder: Embedder, root:
     if only is not None:
         todo = todo.join(only, ["model", "dim", "chunk_start"], "left_semi")
     to_call = planned.join(todo.select("model", "dim", "chunk_start"), ["model", "dim", "chunk_start"], "left_semi")
-    called = call_chunks(to_call, embedder, root, base, max_attempts, wait)
+    called = call_chunks(to_call, embedder, root, base, max_attempts, wait, concurrency)
     skipped = done.select("model", "dim", "chunk_start", "rows", F.lit(True).alias("success"),
                           F.lit(True).alias("skipped"), F.col("shard_file").alias("filename"),
                           F.lit(None).cast("string").alias("error"), F.lit(0).alias("attempts"))

@@ -68,7 +68,7 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
           dim: int = 3072, skip: int = 0, nrows: int = 10_000, chunk: int = 50, retry_failed: bool = False,
           root: str = "output", base: str | None = None, align: bool = True, max_attempts: int = 3,
           wait=E.backoff_wait, reports: DataFrame | None = None, stored: DataFrame | None = None,
-          now: datetime | None = None) -> DataFrame:
+          now: datetime | None = None, concurrency: int | None = None) -> DataFrame:
     """One embed run: plan, resume, call, store shards, write a progress report; returns the outcomes.
 
     With ``retry_failed`` only the chunks that failed in the latest report of this root and
@@ -84,7 +84,8 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
             reports = read_reports(spark, base, root)
         rp = retry_plan(reports, stored, root, dim).filter(~F.col("already_done"))
         only = rp.select(F.lit(model).alias("model"), F.lit(dim).alias("dim"), "chunk_start")
-    outcomes = E.run_wave(spark, planned, embedder, root, run_dir, base, stored, only, max_attempts, wait)
+    outcomes = E.run_wave(spark, planned, embedder, root, run_dir, base, stored, only, max_attempts, wait,
+                          concurrency)
     E.write_report(outcomes, dim, root, base, now)
     return outcomes
 
