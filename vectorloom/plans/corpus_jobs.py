@@ -9,7 +9,7 @@ from vectorloom.operators import corpus as C
 from vectorloom.session import fresh_dir
 from vectorloom.sources import csv, tables
 
-# The reference's prepared corpus size.
+# Default size of the prepared corpus: the first million source rows.
 DEFAULT_LIMIT = 1_000_000
 
 
@@ -38,7 +38,7 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, n: int = DEFAULT_LIMIT,
 
 
 def corpus_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reference preparation: first 1,000,000 rows, nulls dropped, numbered, as CSV."""
+    """The standard preparation: first 1,000,000 rows, nulls dropped, numbered, as CSV."""
     return prepare_corpus(spark, tables_dir, DEFAULT_LIMIT)
 
 

@@ -1,6 +1,6 @@
 """Embed jobs: plan a run over the prepared corpus, call the model per chunk, keep shards and reports.
 
-:func:`embed` is the entry point with the reference options (skip, nrows, chunk size, model,
+:func:`embed` is the entry point with the run options (skip, nrows, chunk size, model,
 dimension, retry failed). The other jobs run it, or its parts, with the deterministic stand-in
 model so that chunking, retries, resume and reports can be exercised without a network.
 """
@@ -64,7 +64,7 @@ def retry_plan(reports: DataFrame, stored: DataFrame, root: str, dim: int) -> Da
                   .select("chunk_start", "error", F.coalesce("already_done", F.lit(False)).alias("already_done")))
 
 
-def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str = "text-embedding-3-large",
+def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str = "te-large",
           dim: int = 3072, skip: int = 0, nrows: int = 10_000, chunk: int = 50, retry_failed: bool = False,
           root: str = "output", base: str | None = None, align: bool = True, max_attempts: int = 3,
           wait=E.backoff_wait, reports: DataFrame | None = None, stored: DataFrame | None = None,
@@ -73,7 +73,9 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
 
     With ``retry_failed`` only the chunks that failed in the latest report of this root and
     dimension (and have no shard now) are called; without such failures nothing is called.
-    ``align`` keeps the reference's range, which starts at the first whole chunk after ``skip``.
+    ``align`` starts the range at the first whole chunk at or after ``skip``, as chunked readers that
+    skip whole chunks do.
+    ``concurrency`` caps the model calls in flight (default: four tasks per core).
     """
     run_dir = fresh_dir(spark, "embed-run")
     planned = plan(prepared_rows, [(model, dim)], skip, nrows, chunk, align)
@@ -150,7 +152,7 @@ def shard_write_round_trip(spark: SparkSession, tables_dir: str, dim: int = 8) -
 
 def embed_resume(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, model: str = "te-large",
                  dim: int = 64, skip: int = 0, nrows: int = 10_000, chunk: int = 50) -> DataFrame:
-    """For each planned chunk of the reference's aligned range: ``skip`` if its shard is stored, else ``call``."""
+    """For each planned chunk of the chunk-aligned range: ``skip`` if its shard is stored, else ``call``."""
     rows, _ = prepared(spark, tables_dir)
     planned = plan(rows, [(model, dim)], skip, nrows, chunk, align=True)
     stored = tables.shard_vectors(spark, tables_dir).select("shard_file").distinct()
