@@ -40,7 +40,7 @@ def number_by_long(df: DataFrame, key: str, out: str = "position") -> tuple[Data
     span = hi - lo + 1
     nb = _bucket_count(spark, span)
     width = max(1, math.ceil(span / nb))
-    bucket = F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint")
+    bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
     return _number(df, bucket, [F.col(key)], out)
 
 
@@ -53,7 +53,8 @@ def number_by_hex(df: DataFrame, hex_key: str, tie: str, out: str) -> tuple[Data
     nb = _bucket_count(spark, 16 ** HEX_DIGITS)
     nb = min(nb, 16 ** HEX_DIGITS)
     lead = F.conv(F.substring(F.col(hex_key), 1, HEX_DIGITS), 16, 10).cast("bigint")
-    bucket = F.floor(lead * F.lit(nb) / F.lit(16 ** HEX_DIGITS)).cast("bigint")
+    bucket = (lead * F.lit(nb)).cast("bigint") / F.lit(16 ** HEX_DIGITS)
+    bucket = F.floor(bucket).cast("bigint")
     return _number(df, bucket, [F.col(hex_key), F.col(tie)], out)
 
 
