@@ -138,3 +138,38 @@ def test_chunks_over_range(spark, corpus230):
     assert plan(75, 100, False) == [(50, 25), (100, 50), (150, 25)]
     assert plan(75, 100, True) == [(100, 50), (150, 25)]
     assert plan(300, 100, False) == []
+
+
+def test_failed_report_write_only_warns(spark, corpus230, tmp_path):
+    blocker = tmp_path / "blocked"
+    blocker.write_text("a file where the report folder would go")
+    outcomes = E.call_chunks(embed_jobs.plan(corpus230, [("m", 4)]), StandInModel(), "out", str(tmp_path / "s"),
+                             wait=E.no_wait)
+    with pytest.warns(UserWarning):
+        assert E.write_report(outcomes, 4, "blocked", str(tmp_path)) is None
+
+
+def test_waves_stop_when_no_chunk_fails_and_never_recall_done_chunks(spark, tmp_path):
+    # Made-up corpus: row 120 holds an input longer than the stand-in model accepts.
+    rows = [(i, f"id{i}", "t", "x" * 16_001 if i == 120 else f"text {i}") for i in range(230)]
+    df = spark.createDataFrame(rows, "row_pos bigint, _id string, title string, text string")
+    prepared, _ = prepare(df)
+    planned = embed_jobs.plan(prepared, [("m", 4)], 0, 1 << 62, 50)
+    base = str(tmp_path / "waves")
+    called = []
+    for w in range(1, 6):
+        out = E.run_wave(spark, planned, StandInModel(fail_over_chars=16_000, fail_every=7, wave=w), "out",
+                         f"{base}/_w{w}", base, wait=E.no_wait)
+        E.write_report(out, 4, "out", base, E.next_clock(None))
+        called.append(sorted(r["chunk_start"] for r in out.filter(~F.col("skipped")).collect()))
+    assert called[0] == [0, 50, 100, 150, 200]
+    assert all(c == [100] for c in called[1:])
+    reports = embed_jobs.read_reports(spark, base, "out").collect()
+    assert len(reports) >= 1 and all(r["summary"]["failed_chunks"] == 1 for r in reports)
+
+
+def test_one_report_per_wave(spark, sf001):
+    base, waves, _ = embed_jobs.until_complete(spark, sf001)
+    reports = embed_jobs.read_reports(spark, base, "out").collect()
+    assert len(reports) == len(waves)
+    assert len({r["report_file"] for r in reports}) == len(waves)
