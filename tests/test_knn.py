@@ -107,3 +107,16 @@ def test_bundle_written_with_metadata_and_npy(spark, tmp_path):
     assert neighbors.tolist() == table
     pairs = gt.table(spark, "pairs")
     assert pairs.filter(F.col("rank") > 5).count() == 0
+
+
+def test_lsh_with_no_bits_is_exact_search(spark):
+    from vectorloom.operators import lsh
+    rng = np.random.default_rng(3)
+    train = [(int(i), [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((80, 6)))]
+    queries = [(500 + i, [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((7, 6)))]
+    tr, qs = frames(spark, train, queries)
+    exact = result(knn_op.knn(tr.repartition(3), qs, 5, 6))
+    assert result(lsh.lsh_knn(tr.repartition(3), qs, 5, 6, tables=2, bits=0)) == exact
+    approx = result(lsh.lsh_knn(tr.repartition(3), qs, 5, 6, tables=4, bits=3))
+    for q, found in approx.items():
+        assert all(d == dict(brute_force(train, [(q, dict(queries)[q])], 80)[q])[n] for n, d in found)
