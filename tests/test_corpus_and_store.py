@@ -89,3 +89,15 @@ def test_merge_keeps_latest_write_and_is_idempotent(spark):
                                                                           1: "w/m/embedded_kb_dim_2_0_2.npy"}
     again = S.merge_latest(S.merge_rows(sv, sf).unionByName(merged))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_stored_merge_rerun_changes_nothing(spark, sf001, tmp_path):
+    from vectorloom.plans import store_jobs
+    store = str(tmp_path / "merged")
+    first = store_jobs.merge_store(spark, sf001, store)
+    second = store_jobs.merge_store(spark, sf001, store)
+    assert first.endswith("version=1") and second.endswith("version=2")
+    cols = ["model", "dim", "position", "shard_file", "embedding"]
+    a = sorted(map(tuple, spark.read.parquet(first).select(*cols).collect()))
+    b = sorted(map(tuple, spark.read.parquet(second).select(*cols).collect()))
+    assert a == b
