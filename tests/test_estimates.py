@@ -104,3 +104,25 @@ def test_probe_recall_matches_brute_force(spark, sf001):
             allowed = set(order[:nprobe].tolist())
             found = [t for t in ranked if cluster[t] in allowed][:10]
             assert math.isclose(got[(q, nprobe)], len(truth & set(found)) / 10)
+
+
+def test_normalized_vectors_have_unit_norm_and_zero_distance(spark, sf001):
+    from vectorloom.plans import vector_jobs
+    rows = {r["row_pos"]: r for r in vector_jobs.normalize_vectors(spark, sf001).collect()}
+    _, x, raw = published_matrix(spark, sf001)
+    for r, v in zip(raw, x):
+        out = rows[r["row_pos"]]
+        if out["ok"]:
+            u = np.asarray(out["embedding"])
+            assert abs(np.linalg.norm(u) - 1.0) <= 1e-12
+            assert abs(1 - (u @ v) / (np.linalg.norm(u) * np.linalg.norm(v))) <= 1e-12
+        else:
+            assert out["embedding"] is None
+
+
+def test_larger_sample_keeps_the_smaller_one(spark, sf001):
+    from vectorloom.plans import vector_jobs
+    picks = [{r["row_pos"] for r in vector_jobs.sample_vectors(spark, sf001, f).collect()} for f in (0.05, 0.2, 0.5)]
+    assert picks[0] <= picks[1] <= picks[2]
+    assert picks[0] == {r["row_pos"] for r in vector_jobs.sample_vectors(spark, sf001, 0.05).collect()}
+    assert 0.3 < len(picks[2]) / 300 < 0.7
