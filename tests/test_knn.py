@@ -120,3 +120,11 @@ def test_lsh_with_no_bits_is_exact_search(spark):
     approx = result(lsh.lsh_knn(tr.repartition(3), qs, 5, 6, tables=4, bits=3))
     for q, found in approx.items():
         assert all(d == dict(brute_force(train, [(q, dict(queries)[q])], 80)[q])[n] for n, d in found)
+
+
+def test_npy_export_reads_back_equal(spark, tmp_path):
+    rows = published(spark, [(i, [float(i % 7) + 1.0, float(i % 3), 0.5]) for i in range(50)])
+    gt = G.build(rows, str(tmp_path / "gt"), test_size=5, k=4, seed=3, rows_per_shard=7)
+    check = G.npy_round_trip(spark, gt).collect()
+    assert len(check) == 45 + 5 + 5 + 5
+    assert all(r["in_table"] and r["in_npy"] and r["equal"] for r in check)
