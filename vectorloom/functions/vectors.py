@@ -44,9 +44,15 @@ def is_zero(v: Column) -> Column:
     return F.coalesce((F.size(v) > 0) & F.forall(v, lambda x: x == 0.0), F.lit(False))
 
 
+def array_len(v) -> Column:
+    """Number of elements, 0 for a null array whatever the session's legacy ``size(null)`` setting."""
+    v = F.col(v) if isinstance(v, str) else v
+    return F.when(v.isNull(), F.lit(0)).otherwise(F.size(v))
+
+
 def length(v: Column) -> Column:
     """Number of elements; a null vector counts as length 0."""
-    return F.coalesce(F.size(v), F.lit(0))
+    return array_len(v)
 
 
 def vectors_equal(a: Column, b: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.functions import names
+from vectorloom.functions.vectors import array_len
 
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def latest(reports: DataFrame) -> DataFrame:
     info = F.struct(
         F.col("report_file"), F.col("run_id"),
         (F.col("summary").isNotNull() & F.col("successful_chunks").isNotNull()).alias("readable"),
-        F.coalesce(F.size("failed_chunks"), F.lit(0)).cast("bigint").alias("n_failed"))
+        array_len("failed_chunks").cast("bigint").alias("n_failed"))
     return (r.filter(F.col("name_dim").isNotNull())
              .groupBy("root", F.col("name_dim").alias("dim"))
              .agg(F.max_by(info, F.col("report_file")).alias("_l"))
@@ -69,8 +70,8 @@ def run_ids(reports: DataFrame) -> DataFrame:
 def summary_check(reports: DataFrame) -> DataFrame:
     """Each report's summary recomputed from its lists and compared with the stored one."""
     r = distinct_reports(reports)
-    succ = F.coalesce(F.size("successful_chunks"), F.lit(0)).cast("bigint")
-    fail = F.coalesce(F.size("failed_chunks"), F.lit(0)).cast("bigint")
+    succ = array_len("successful_chunks").cast("bigint")
+    fail = array_len("failed_chunks").cast("bigint")
     rows = F.aggregate(F.coalesce(F.col("successful_chunks"), F.array()), F.lit(0).cast("bigint"),
                        lambda acc, o: acc + F.coalesce(o["rows"], F.lit(0).cast("bigint")))
     s = F.col("summary")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from vectorloom.functions import names
 from vectorloom.functions.standin import StandInModel
+from vectorloom.functions.vectors import array_len
 from vectorloom.operators import corpus as C
 from vectorloom.operators import embed as E
 from vectorloom.operators import store as S
@@ -111,7 +112,7 @@ def shard_ingest_stream(spark: SparkSession, source: str, n: int, state: str,
     stream = table_stream(spark, source, "shard_vectors", max_files_per_trigger)
 
     def each(batch: DataFrame, bid: int) -> None:
-        narrow = batch.select("shard_file", "row_in_shard", F.coalesce(F.size("embedding"), F.lit(0)).alias("vec_len"))
+        narrow = batch.select("shard_file", "row_in_shard", array_len("embedding").alias("vec_len"))
         rows.upsert(narrow, bid)
         touched = (names.with_shard_fields(narrow.filter(names.is_final_shard(F.col("shard_file"))))
                    .select("model", "dim").distinct())
