@@ -101,3 +101,12 @@ def test_stored_merge_rerun_changes_nothing(spark, sf001, tmp_path):
     a = sorted(map(tuple, spark.read.parquet(first).select(*cols).collect()))
     b = sorted(map(tuple, spark.read.parquet(second).select(*cols).collect()))
     assert a == b
+
+
+def test_inventory_upserts_into_an_existing_table(spark, sf001, tmp_path):
+    from vectorloom.plans import store_jobs
+    table = str(tmp_path / "inventory")
+    first = sorted(map(tuple, store_jobs.inventory_current(spark, sf001, table).collect()))
+    again = sorted(map(tuple, store_jobs.inventory_current(spark, sf001, table).collect()))
+    assert first == again
+    assert len(os.listdir(table)) == 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from vectorloom.operators import store as S
 from vectorloom.plans.corpus_jobs import prepared, prepared_size
 from vectorloom.session import fresh_dir
 from vectorloom.sources import tables
+from vectorloom.sources.npy import exists_dir, filesystem
+from vectorloom.streaming.upsert import KeyedTable
 
 
 def shard_scan_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +64,6 @@ def merge_store(spark: SparkSession, tables_dir: str, store: str | None = None)
     same rows.
     """
     store = store or fresh_dir(spark, "merged-store")
-    from vectorloom.sources.npy import exists_dir, filesystem
-    import pyarrow.fs as pafs
     rows = S.merge_rows(tables.shard_vectors(spark, tables_dir), tables.shard_files(spark, tables_dir))
     version = 0
     if exists_dir(store):
@@ -134,9 +135,9 @@ def same_input_vector_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
 
 def inventory_current(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The current state of every listed path, upserted into a stored table keyed by path."""
-    from vectorloom.streaming.upsert import KeyedTable
     store = KeyedTable(table or fresh_dir(spark, "inventory-current"), ["path"], "last_listed_at")
-    store.upsert(inv.current(tables.shard_files(spark, tables_dir)), batch_id=0)
+    done = store.batches()
+    store.upsert(inv.current(tables.shard_files(spark, tables_dir)), batch_id=(done[-1] + 1) if done else 0)
     return store.read(spark).select("path", "size_bytes", "modified_at", "first_listed_at", "last_listed_at",
                                     "n_snapshots")
 
