@@ -110,3 +110,14 @@ def test_inventory_upserts_into_an_existing_table(spark, sf001, tmp_path):
     again = sorted(map(tuple, store_jobs.inventory_current(spark, sf001, table).collect()))
     assert first == again
     assert len(os.listdir(table)) == 2
+
+
+def test_stored_prepared_corpus_reads_back_the_same_positions(spark, sf001, tmp_path):
+    from vectorloom.plans import corpus_jobs
+    out = corpus_jobs.write_prepared(spark, sf001, str(tmp_path / "prepared"))
+    stored, n = corpus_jobs.prepared(spark, sf001, stored=out)
+    derived, m = corpus_jobs.prepared(spark, sf001)
+    assert n == m
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, derived.collect()))
+    plan = stored.filter(F.col("position") < 100)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(position), LessThan(position,100)]" in plan

@@ -13,11 +13,30 @@ from vectorloom.sources import csv, tables
 DEFAULT_LIMIT = 1_000_000
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
-    """The prepared corpus of a folder of tables, with no row limit."""
+def prepared(spark: SparkSession, tables_dir: str, stored: str | None = None) -> tuple[DataFrame, int]:
+    """The prepared corpus of a folder of tables, with no row limit.
+
+    With ``stored`` (a table written by :func:`write_prepared`) the positions are read back
+    instead of being derived again, which saves a shuffle of the whole corpus per job.
+    """
+    if stored is not None:
+        rows = spark.read.parquet(stored)
+        return rows, rows.count()
     return C.prepare(tables.corpus(spark, tables_dir))
 
 
+def write_prepared(spark: SparkSession, tables_dir: str, out: str, n: int | None = None) -> str:
+    """Write the prepared corpus once as Parquet, range-partitioned and sorted by position.
+
+    Later jobs read it with ``prepared(..., stored=out)``; a filter on position then prunes whole
+    files and row groups, so a run over a range reads only that range.
+    """
+    rows, _ = C.prepare(tables.corpus(spark, tables_dir), n)
+    (rows.repartitionByRange("position").sortWithinPartitions("position")
+         .write.mode("overwrite").parquet(out))
+    return out
+
+
 def corpus_null_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus rows with a value in every one of ``_id``, ``title`` and ``text``."""
     return C.drop_null_rows(tables.corpus(spark, tables_dir))
