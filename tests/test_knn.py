@@ -128,3 +128,14 @@ def test_npy_export_reads_back_equal(spark, tmp_path):
     check = G.npy_round_trip(spark, gt).collect()
     assert len(check) == 45 + 5 + 5 + 5
     assert all(r["in_table"] and r["in_npy"] and r["equal"] for r in check)
+
+
+def test_many_input_partitions_are_coalesced_without_changing_results(spark):
+    rng = np.random.default_rng(11)
+    train = [(int(i), [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((300, 4)))]
+    queries = [(900 + i, [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((6, 4)))]
+    tr, qs = frames(spark, train, queries)
+    many = tr.repartition(spark.sparkContext.defaultParallelism * 5)
+    assert knn_op.search_partitions(many.select("id", "embedding")).rdd.getNumPartitions() == \
+        spark.sparkContext.defaultParallelism
+    assert result(knn_op.knn(many, qs, 7, 4)) == brute_force(train, queries, 7)

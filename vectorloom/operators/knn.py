@@ -145,6 +145,23 @@ def _search_partitions(bq, k: int, dim: int, id_col: str, vec_col: str, group_co
     return run
 
 
+def search_partitions(train_rows: DataFrame) -> DataFrame:
+    """Train rows spread over one partition per core.
+
+    Each partition emits up to ``k`` candidates per query, so the candidate shuffle grows with the
+    partition count, not the data: with thousands of input splits the splits are coalesced
+    (without a shuffle) to one per core, each task streaming its rows through fixed-size tiles;
+    with fewer splits than cores the rows are spread out so every core searches.
+    """
+    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
+    n = train_rows.rdd.getNumPartitions()
+    if n > parallelism:
+        return train_rows.coalesce(parallelism)
+    if n < parallelism:
+        return train_rows.repartition(parallelism)
+    return train_rows
+
+
 def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
         train_id: str = "id", query_id: str = "id", vec: str = "embedding",
         train_group: str | None = None, query_allowed=None,
@@ -167,10 +184,7 @@ def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
     cols = [F.col(train_id).cast("bigint").alias("_tid"), F.col(vec).cast("array<double>").alias("_tv")]
     if train_group is not None:
         cols.append(F.col(train_group).cast("int").alias("_tg"))
-    train_rows = train.select(*cols)
-    parallelism = sc.defaultParallelism
-    if train_rows.rdd.getNumPartitions() < parallelism:
-        train_rows = train_rows.repartition(parallelism)
+    train_rows = search_partitions(train.select(*cols))
     n_blocks = math.ceil(t / block_rows)
     parts = []
     for blk in range(n_blocks):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vectorloom.operators.knn import (KNN_SCHEMA, QUERY_BLOCK_BYTES, TILE_BYTES, _PAD_ID, _TopK, list_to_matrix,
-                                      pair_distances)
+                                      pair_distances, search_partitions)
 from vectorloom.operators.numbering import number_by_long
 
 
@@ -76,8 +76,7 @@ def lsh_knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *, train_id:
                                  "_qid", "_qrank")
     train_rows = train.select(F.col(train_id).cast("bigint").alias("_tid"),
                               F.col(vec).cast("array<double>").alias("_tv"))
-    if train_rows.rdd.getNumPartitions() < sc.defaultParallelism:
-        train_rows = train_rows.repartition(sc.defaultParallelism)
+    train_rows = search_partitions(train_rows)
     parts = []
     for blk in range(math.ceil(t / block_rows)):
         block = (numbered.filter((F.col("_qrank") >= blk * block_rows) & (F.col("_qrank") < (blk + 1) * block_rows))
