@@ -3,10 +3,10 @@
 Pairs are never materialised. Query vectors are cut into blocks whose size in bytes is checked
 before each is broadcast; for every block, each train partition multiplies the block by tiles
 of its rows in NumPy and keeps a running top-k per query, so it emits at most ``block x k``
-rows. A window over (query, distance, id) then picks the global top-k from
-``partitions x k`` candidates per query. Local selection keeps every candidate within a small
-margin of the k-th distance and re-scores those pairs one by one, so ties are broken by id
-exactly, whatever the blocking of the matrix product.
+rows. Train rows are searched in one partition per core, so a window over (query, distance,
+id) picks the global top-k from at most ``cores x k`` candidates per query. Local selection
+keeps every candidate within a small margin of the k-th distance and re-scores those pairs one
+by one, so ties are broken by id exactly, whatever the blocking of the matrix product.
 
 Distance is ``1 - a.b / (|a| |b|)`` in double precision, clipped to [0, 2], and 1 when either
 vector is zero.
