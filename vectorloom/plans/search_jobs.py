@@ -104,7 +104,7 @@ def dim_variant_recall(spark: SparkSession, tables_dir: str, model: str = "te-la
     sp = cut(sp)
     results = []
     for vecs, d in ((big, full_dim), (small, small_dim)):
-        tagged = sp.join(vecs, "position")
+        tagged = cut(sp.join(vecs, "position"), "variant-split")
         train = tagged.filter(F.col("split") == "train")
         test = tagged.filter(F.col("split") == "test")
         results.append(knn_op.knn(train, test, k, d, train_id="position", query_id="position"))
