@@ -104,22 +104,28 @@ def shard_ingest_stream(spark: SparkSession, source: str, n: int, state: str,
                         max_files_per_trigger: int | None = None) -> KeyedTable:
     """Store shard rows as they arrive (replays collapse by file and row) and refresh coverage.
 
-    Only (file, row, vector length) is kept. After each batch the coverage of the variants that
-    batch touched is recomputed from the stored rows, so a file counts as valid once all of its
-    rows have arrived.
+    Only (file, row, vector length) is kept, in folders per variant. After each batch the coverage
+    of the variants that batch touched (a handful of model and dimension pairs) is recomputed from
+    their stored rows alone, so a file counts as valid once all of its rows have arrived.
     """
-    rows = KeyedTable(f"{state}/rows", ["shard_file", "row_in_shard"])
+    rows = KeyedTable(f"{state}/rows", ["shard_file", "row_in_shard"], partition_by=["model", "dim"])
     coverage = KeyedTable(f"{state}/coverage", ["model", "dim"])
     stream = table_stream(spark, source, "shard_vectors", max_files_per_trigger)
 
     def each(batch: DataFrame, bid: int) -> None:
-        narrow = batch.select("shard_file", "row_in_shard", array_len("embedding").alias("vec_len"))
+        p = F.col("shard_file")
+        narrow = batch.select("shard_file", "row_in_shard", array_len("embedding").alias("vec_len"),
+                              names.shard_model(p).alias("model"), names.shard_dim(p).alias("dim"))
         rows.upsert(narrow, bid)
-        touched = (names.with_shard_fields(narrow.filter(names.is_final_shard(F.col("shard_file"))))
-                   .select("model", "dim").distinct())
-        stored = rows.read(batch.sparkSession)
-        cov = S.coverage_by_variant(stored, n).join(touched, ["model", "dim"], "left_semi")
-        coverage.upsert(cov, bid)
+        touched = [(r["model"], r["dim"]) for r in
+                   narrow.filter(names.is_final_shard(p)).select("model", "dim").distinct().collect()]
+        if not touched:
+            return
+        where = F.lit(False)
+        for model, dim in touched:
+            where = where | ((F.col("model") == model) & (F.col("dim") == dim))
+        stored = rows.read(batch.sparkSession, where).drop("model", "dim")
+        coverage.upsert(S.coverage_by_variant(stored, n), bid)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/_checkpoint")
     return coverage

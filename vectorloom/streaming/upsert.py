@@ -17,13 +17,21 @@ from vectorloom.sources.npy import exists_dir, filesystem
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str], order: str | None = None):
+    """Rows keyed by ``keys``; ``order`` ranks versions of a key; ``partition_by`` lays batches out in
+    folders so a read filtered on those columns prunes the folders it does not need."""
+
+    def __init__(self, path: str, keys: list[str], order: str | None = None,
+                 partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
         self.order = order
+        self.partition_by = partition_by or []
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
 
     def batches(self) -> list[int]:
         if not exists_dir(self.path):
@@ -44,10 +52,13 @@ class KeyedTable:
         return (spark.read.option("basePath", self.path)
                      .parquet(*[f"{self.path}/batch={b}" for b in ids]))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, where=None) -> DataFrame:
+        """The latest row per key; ``where`` filters the stored rows first (pruning partition folders)."""
         log = self.log(spark)
         if log is None:
             raise FileNotFoundError(f"{self.path} holds no committed batch")
+        if where is not None:
+            log = log.filter(where)
         cols = [c for c in log.columns if c != "batch"]
         order = [F.col(self.order)] if self.order else []
         latest = (log.groupBy(*self.keys)
