@@ -309,15 +309,26 @@ def assemble(prepared: DataFrame, sv: DataFrame, model: str, dim: int, n: int) -
     return text.join(per_pos.select("position", "embedding"), "position")
 
 
+# Rows of the distance tile when the largest pairwise distance of one input's vectors is taken.
+PAIR_TILE = 1024
+
+
 def _max_pair_distance(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Largest cosine distance between two distinct vectors of one input, in row tiles of the matrix."""
     m = np.asarray([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
     norms = np.sqrt(np.einsum("ij,ij->i", m, m))
-    denom = norms[:, None] * norms[None, :]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        d = 1.0 - (m @ m.T) / denom
-    d = np.where(denom == 0.0, 1.0, np.clip(d, 0.0, 2.0))
-    iu = np.triu_indices(len(m), 1)
-    best = float(d[iu].max()) if len(iu[0]) else None
+    best = None
+    for s in range(0, len(m) - 1, PAIR_TILE):
+        a, na = m[s:s + PAIR_TILE], norms[s:s + PAIR_TILE]
+        b, nb = m[s + 1:], norms[s + 1:]
+        denom = na[:, None] * nb[None, :]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            d = 1.0 - (a @ b.T) / denom
+        d = np.where(denom == 0.0, 1.0, np.clip(d, 0.0, 2.0))
+        upper = np.arange(len(a))[:, None] <= np.arange(len(b))[None, :]
+        if upper.any():
+            tile_max = float(d[upper].max())
+            best = tile_max if best is None else max(best, tile_max)
     first = pdf.iloc[0]
     return pd.DataFrame({"model": [first["model"]], "dim": [first["dim"]], "input_md5": [first["input_md5"]],
                          "max_distance": [best]})
