@@ -121,3 +121,23 @@ def test_stored_prepared_corpus_reads_back_the_same_positions(spark, sf001, tmp_
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, derived.collect()))
     plan = stored.filter(F.col("position") < 100)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(position), LessThan(position,100)]" in plan
+
+
+def test_corpus_reads_the_same_from_parquet_json_and_csv(spark, sf001, tmp_path):
+    from vectorloom.sources import tables
+    base = tables.corpus(spark, sf001)
+    base.write.json(str(tmp_path / "json"))
+    csv.write_csv(base, str(tmp_path / "csv"))
+    want = sorted(map(tuple, base.collect()))
+    for fmt, path in (("json", tmp_path / "json"), ("csv", tmp_path / "csv")):
+        assert sorted(map(tuple, tables.read_corpus(spark, str(path), fmt).collect())) == want
+    with pytest.raises(ValueError):
+        tables.read_corpus(spark, str(tmp_path), "xml")
+
+
+def test_csv_read_caps_rows_by_position(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"id{i}", "t", "x") for i in range(30)],
+                               "position bigint, _id string, title string, text string")
+    csv.write_csv(df, str(tmp_path / "csv"), rows_per_file=7)
+    assert sorted(r["position"] for r in csv.read_csv(spark, str(tmp_path / "csv"), nrows=12).collect()) == \
+        list(range(12))
