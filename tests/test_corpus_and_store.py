@@ -141,3 +141,20 @@ def test_csv_read_caps_rows_by_position(spark, tmp_path):
     csv.write_csv(df, str(tmp_path / "csv"), rows_per_file=7)
     assert sorted(r["position"] for r in csv.read_csv(spark, str(tmp_path / "csv"), nrows=12).collect()) == \
         list(range(12))
+
+
+def test_strict_checks_fail_the_job(spark, sf001):
+    from vectorloom.operators import vectors as V
+    from vectorloom.plans import store_jobs
+    assert store_jobs.dimension_check(spark, sf001).count() > 0
+    with pytest.raises(ValueError):
+        store_jobs.dimension_check(spark, sf001, strict=True)
+    schema = "row_pos bigint, _id string, title string, text string, embedding array<double>"
+    clean = spark.createDataFrame([(0, "a", "t", "x", [0.6, 0.8]), (1, "b", "t", "x", [1.0, 0.0])], schema)
+    assert V.validate(clean, strict=True).count() == 0
+    bad = clean.unionByName(spark.createDataFrame([(2, "c", "t", "x", [float("nan"), 1.0])], schema))
+    with pytest.raises(ValueError):
+        V.validate(bad, strict=True)
+    text_only = clean.unionByName(spark.createDataFrame([(3, "a", None, "x", [0.0, 1.0])], schema))
+    assert sorted(r["issue"] for r in V.validate(text_only, strict=True).collect()) == \
+        ["null_text", "repeated_id", "repeated_id"]
