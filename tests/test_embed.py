@@ -173,3 +173,12 @@ def test_one_report_per_wave(spark, sf001):
     reports = embed_jobs.read_reports(spark, base, "out").collect()
     assert len(reports) == len(waves)
     assert len({r["report_file"] for r in reports}) == len(waves)
+
+
+def test_variants_are_written_partitioned_by_model_and_dim(spark, sf001):
+    out = embed_jobs.embed_variants(spark, sf001)
+    files = out.inputFiles()
+    for model, dim in embed_jobs.DEFAULT_VARIANTS:
+        assert any(f"/model={model}/dim={dim}/" in f for f in files)
+    assert out.select("model", "dim").distinct().count() == 3
+    assert out.groupBy("model", "dim", "position").count().filter("count > 1").count() == 0
