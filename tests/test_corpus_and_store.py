@@ -158,3 +158,17 @@ def test_strict_checks_fail_the_job(spark, sf001):
     text_only = clean.unionByName(spark.createDataFrame([(3, "a", None, "x", [0.0, 1.0])], schema))
     assert sorted(r["issue"] for r in V.validate(text_only, strict=True).collect()) == \
         ["null_text", "repeated_id", "repeated_id"]
+
+
+def test_published_dataset_is_ordered_by_position(spark, sf001):
+    import glob
+
+    import pyarrow.parquet as pq
+    from vectorloom.plans import store_jobs
+    n = store_jobs.complete_prefix(spark, sf001, "te-large", 64)
+    out = store_jobs.publish(spark, sf001, "te-large", 64, n)
+    assert "/model=te-large/dim=64" in out
+    positions = []
+    for f in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
+        positions += pq.read_table(f, columns=["position"]).column("position").to_pylist()
+    assert positions == list(range(n))
