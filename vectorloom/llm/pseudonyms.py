@@ -153,8 +153,8 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "date": (r"(?<![\w./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w]|[./-]\d)", date),
     "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)", social_security),
     "card": (r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)", card),
-    "phone": (r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w]|[.-]\d)"
-              r"|(?<!\w)\+\d{8,14}(?!\w)", phone),
+    "phone": (r"(?<![\w.+-])(?:(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)|\+\d{1,3}[ .-]?\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}"
+              r"|\d{3}[ .-]\d{3}[ .-]\d{4}|\+\d{8,14})(?![\w]|[.-]\d)", phone),
 }
 PATTERNS = {kind: regex.compile(pattern) for kind, (pattern, _) in FORMATS.items()}
 HINTS = regex.compile(r"\d[^\n]{0,3}\d|@")
