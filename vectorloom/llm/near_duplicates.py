@@ -82,9 +82,8 @@ def sketch_documents(docs: DataFrame, words: int, bands: int, rows: int) -> Data
                      "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity."""
-    texts = docs.select("doc_id", "text")
     joined = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("doc_id").alias("b"), "text"), "b"))
 
@@ -129,7 +128,7 @@ def links_in_block(block: pd.DataFrame, words: int, percent: int) -> pd.DataFram
     return found.drop_duplicates()
 
 
-def remaining_links(members: DataFrame, labels: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links inside buckets that the comparison with the bucket's first document left open.
 
     Documents already joined with the first one need no comparison among themselves. The others,
@@ -155,7 +154,7 @@ def remaining_links(members: DataFrame, labels: DataFrame, docs: DataFrame, word
     everyone = placed.select("band", "doc_id", "label", F.lit(False).alias("rest"),
                              F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("i"),
                              F.pmod(spread, "alls").cast("int").alias("j"))
-    return (own.union(everyone).join(docs.select("doc_id", "text"), "doc_id")
+    return (own.union(everyone).join(texts, "doc_id")
             .groupBy("band", "i", "j")
             .applyInPandas(lambda block: links_in_block(block, words, percent), "a bigint, b bigint"))
 
@@ -170,7 +169,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, bands: i
     kept. Other columns of ``docs`` are ignored.
 
     Copies collapse to one representative before banding, so a group of copies of any size costs
-    one aggregate. Members of a bucket are first compared with the bucket's smallest id alone.
+    one aggregate. Members of a bucket are first compared with the bucket's smallest id alone. Only
+    texts that share a bucket are read again; they are set aside once for all comparisons.
     """
     sketches = cut(sketch_documents(docs, words, bands, rows), "sketches")
     found = sketches.where("n_shingles > 0 and doc_id is not null")
@@ -180,10 +180,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, bands: i
     buckets = cut(banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
                   .where("pivot != last").drop("last"), "buckets")
     members = cut(banded.join(buckets, "band"), "members")
+    texts = cut(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
     pairs = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = cut(confirm(pairs, docs, words, percent), "confirmed")
+    links = cut(confirm(pairs, texts, words, percent), "confirmed")
     labels = components(links)
-    more = cut(remaining_links(members.select("band", "doc_id"), labels, docs, words, percent), "confirmed")
+    more = cut(remaining_links(members.select("band", "doc_id"), labels, texts, words, percent), "confirmed")
     if not more.isEmpty():
         labels = components(links.union(more))
     labelled = (sets.join(labels.withColumnRenamed("id", "first_id"), "first_id", "left")
