@@ -1,12 +1,17 @@
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from vectorloom.functions.text import model_input
 from vectorloom.operators import corpus as C
 from vectorloom.operators import store as S
+from vectorloom.operators.store import good_vectors
+from vectorloom.plans import corpus_jobs, embed_jobs, store_jobs
 from vectorloom.sources import csv
+from vectorloom.sources.npy import write_whole
 
 
 def test_model_input_keeps_everything_but_line_feeds(spark):
@@ -59,22 +64,22 @@ def test_missing_shards_lists_every_gap(spark):
     assert sorted(tuple(r)[2:] for r in S.missing_shards(sv.limit(0), 3, 2).collect()) == []
 
 
-def test_assemble_refuses_gaps_and_conflicts_without_output(spark, tmp_path):
-    prepared = spark.createDataFrame([(i, f"id{i}", "t", "x") for i in range(4)],
-                                     "position bigint, _id string, title string, text string")
+def test_gate_refuses_gaps_and_conflicts_and_accepts_agreeing_copies(spark):
     a = lambda r: [1.0, float(r)]
     b = lambda r: [2.0, float(r)]
     gap = shard_rows(spark, [("w/m/embedded_kb_dim_2_0_2.npy", 2, a)])
     with pytest.raises(ValueError):
-        S.assemble(prepared, gap, "m", 2, 4)
+        S.check_complete(S.good_vectors(gap, "m", 2, 4), 2, 4)
     conflict = shard_rows(spark, [("w/m/embedded_kb_dim_2_0_4.npy", 4, a), ("w/m/embedded_kb_dim_2_2_2.npy", 2, b)])
     with pytest.raises(ValueError):
-        S.assemble(prepared, conflict, "m", 2, 4)
+        S.check_complete(S.good_vectors(conflict, "m", 2, 4), 2, 4)
     agree = shard_rows(spark, [("w/m/embedded_kb_dim_2_0_4.npy", 4, a), ("w/m/embedded_kb_dim_2_2_2.npy", 2,
                                                                          lambda r: a(r + 2))])
-    out = S.assemble(prepared, agree, "m", 2, 4).orderBy("position").collect()
-    assert [r["embedding"] for r in out] == [a(r) for r in range(4)]
-    assert not os.path.exists(tmp_path / "published")
+    good = S.good_vectors(agree, "m", 2, 4)
+    S.check_complete(good, 2, 4)
+    with pytest.raises(ValueError):
+        S.check_complete(good, 3, 4)
+    assert [r["embedding"] for r in good.orderBy("position").collect()] == [a(r) for r in range(4)]
 
 
 def test_merge_keeps_latest_write_and_is_idempotent(spark):
@@ -160,15 +165,40 @@ def test_strict_checks_fail_the_job(spark, sf001):
         ["null_text", "repeated_id", "repeated_id"]
 
 
-def test_published_dataset_is_ordered_by_position(spark, sf001):
-    import glob
-
-    import pyarrow.parquet as pq
-    from vectorloom.plans import store_jobs
-    n = store_jobs.complete_prefix(spark, sf001, "te-large", 64)
-    out = store_jobs.publish(spark, sf001, "te-large", 64, n)
+def test_whole_corpus_is_published_in_order_of_position(spark, sf001):
+    out = store_jobs.publish(spark, sf001, "te-large", 64)
     assert "/model=te-large/dim=64" in out
     positions = []
     for f in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
         positions += pq.read_table(f, columns=["position"]).column("position").to_pylist()
-    assert positions == list(range(n))
+    assert positions == list(range(corpus_jobs.prepared_size(spark, sf001)))
+
+
+def test_without_filling_a_gap_publishes_nothing(spark, sf001, tmp_path):
+    with pytest.raises(ValueError, match="nothing is published"):
+        store_jobs.publish(spark, sf001, "te-large", 64, fill=False, output=str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_shards_of_an_embed_run_are_published_as_they_are(spark, sf001):
+    base, _ = embed_jobs.stand_in_run(spark, sf001, [("te-small", 8)], nrows=70)
+    stored = embed_jobs.read_store(spark, base, "out").select("shard_file", "row_in_shard", "embedding")
+    out = store_jobs.publish(spark, sf001, "te-small", 8, n=70, fill=False, stored=stored)
+    published = {r.position: r.embedding for r in spark.read.parquet(out).collect()}
+    assert published == {r.position: r.embedding for r in embed_jobs.read_store(spark, base, "out").collect()}
+
+
+def test_vectors_that_disagree_or_are_not_finite_are_not_good(spark):
+    nan, inf = float("nan"), float("inf")
+    name = "r/te-large/embedded_kb_dim_2_{}_1.npy".format
+    rows = [(name(0), 0, [1.0, 0.0]), ("x/" + name(0), 0, [1.0, 0.0]), (name(1), 0, [1.0, 0.0]), ("x/" + name(1), 0, [0.0, 1.0]),
+            (name(2), 0, [nan, 1.0]), ("x/" + name(2), 0, [nan, 1.0]), (name(3), 0, [inf, 1.0]), (name(4), 0, [None, 1.0]),
+            (name(5), 0, [1.0]), (name(9), 0, [1.0, 0.0])]
+    stored = spark.createDataFrame(rows, "shard_file string, row_in_shard int, embedding array<double>")
+    assert [tuple(r) for r in good_vectors(stored, "te-large", 2, 9).collect()] == [(0, [1.0, 0.0])]
+
+
+def test_a_failed_shard_write_leaves_no_file(tmp_path):
+    with pytest.raises(TypeError):
+        write_whole(str(tmp_path / "a.npy"), "not bytes")
+    assert list(tmp_path.iterdir()) == []

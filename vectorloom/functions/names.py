@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SHARD_PREFIX = "embedded_kb_dim_"
 SHARD_RE = r"^(.*)/([^/]+)/embedded_kb_dim_([0-9]+)_([0-9]+)_([0-9]+)\.npy(\.tmp)?$"
+SHARD_FILE_RE = r"^embedded_kb_dim_([0-9]+)_([0-9]+)_([0-9]+)\.npy(\.tmp)?$"
 REPORT_FILE_RE = r"^progress_report_dim_([0-9]+)_([0-9]{8}_[0-9]{6})\.json$"
 DIGITS_RE = r"^[0-9]+$"
 

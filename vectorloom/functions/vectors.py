@@ -10,10 +10,6 @@ def as_doubles(v: Column) -> Column:
     return v.cast("array<double>")
 
 
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def sum_squares(v: Column) -> Column:
     return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)
 
@@ -63,15 +59,6 @@ def vectors_equal(a: Column, b: Column) -> Column:
         F.lit(False))
 
 
-def cosine_distance(a: Column, b: Column) -> Column:
-    """``1 - a.b / (|a| |b|)`` in double precision, clipped to [0, 2]; 1 when a vector is zero."""
-    a = as_doubles(a)
-    b = as_doubles(b)
-    denom = F.sqrt(sum_squares(a)) * F.sqrt(sum_squares(b))
-    raw = F.lit(1.0) - dot(a, b) / denom
-    return F.when(denom == 0.0, F.lit(1.0)).otherwise(F.least(F.lit(2.0), F.greatest(F.lit(0.0), raw)))
-
-
 def unit(v: Column) -> Column:
     """The vector scaled to unit length; null for a zero vector or one with a non-finite or null element."""
     v = as_doubles(v)

@@ -31,6 +31,22 @@ def current(sf: DataFrame) -> DataFrame:
                     "n_snapshots"))
 
 
+def state(sf: DataFrame) -> DataFrame:
+    """:func:`current` with ``listings``, the times a path was listed, so that states can be merged."""
+    return merged(distinct_lines(sf).select(
+        "path", "size_bytes", "modified_at", F.col("listed_at").alias("last_listed_at"), F.array("listed_at").alias("listings")))
+
+
+def merged(states: DataFrame) -> DataFrame:
+    """One state per path from several: the latest listing wins, and each listing counts once."""
+    return (states.groupBy("path")
+            .agg(F.max_by(F.struct("size_bytes", "modified_at"), "last_listed_at").alias("_c"),
+                 F.max("last_listed_at").alias("last_listed_at"),
+                 F.array_distinct(F.flatten(F.collect_list("listings"))).alias("listings"))
+            .select("path", "_c.size_bytes", "_c.modified_at", F.array_min("listings").alias("first_listed_at"),
+                    "last_listed_at", F.size("listings").cast("bigint").alias("n_snapshots"), "listings"))
+
+
 def utc_day(ts) -> "F.Column":
     """Calendar day of a timestamp in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
@@ -64,8 +80,10 @@ def late_arrivals(sf: DataFrame) -> DataFrame:
 
 def size_mismatch(sf: DataFrame) -> DataFrame:
     """Shard and ``.tmp`` files whose latest listed size differs from ``128 + rows * dim * 8``."""
-    cur = current(sf).filter(names.is_shard(F.col("path")))
-    cur = names.with_shard_fields(cur, "path")
+    name = names.base_name(F.col("path"))
+    field = lambda i, kind: F.regexp_extract(name, names.SHARD_FILE_RE, i).try_cast(kind)
+    cur = (current(sf).filter(name.rlike(names.SHARD_FILE_RE))
+           .withColumns({"dim": field(1, "int"), "rows_named": field(3, "bigint"), "is_tmp": name.endswith(".tmp")}))
     expected = F.lit(128) + F.col("rows_named") * F.col("dim") * F.lit(8)
     implied = F.floor(F.try_divide(F.col("size_bytes") - F.lit(128), F.col("dim") * F.lit(8))).cast("bigint")
     return (cur.withColumn("expected_bytes", expected.cast("bigint"))

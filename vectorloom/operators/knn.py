@@ -74,6 +74,12 @@ class _TopK:
         self.best_d = np.full((b, 0), np.inf)
         self.best_i = np.full((b, 0), _PAD_ID, dtype=np.int64)
 
+    def rescore(self, x: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Distances of single pairs, copying a bounded part of their vectors at a time."""
+        step = max(1, TILE_BYTES // (8 * max(1, x.shape[1])))
+        parts = [pair_distances(self.q[queries[s:s + step]], x[rows[s:s + step]]) for s in range(0, len(rows), step)]
+        return np.concatenate(parts)
+
     def update(self, d: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
         b, w = self.best_d.shape
         k = self.k
@@ -88,7 +94,7 @@ class _TopK:
         dist = np.empty(len(r))
         dist[~new] = self.best_d[r[~new], c[~new]]
         if new.any():
-            dist[new] = pair_distances(self.q[r[new]], x[c[new] - w])
+            dist[new] = self.rescore(x, r[new], c[new] - w)
         ident = np.empty(len(r), dtype=np.int64)
         ident[~new] = self.best_i[r[~new], c[~new]]
         ident[new] = ids[c[new] - w]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions import names
 from vectorloom.operators.corpus import with_model_input
-from vectorloom.functions.vectors import float_key, has_nan, is_zero, length, norm, vectors_equal
+from vectorloom.functions.vectors import float_key, has_nan, has_non_finite, has_null, is_zero, length, norm, vectors_equal
 
 # Positions per block when overlapping files are matched.
 OVERLAP_BLOCK = 4096
@@ -289,24 +289,29 @@ def assemble_audit(prepared: DataFrame, sv: DataFrame, model: str, dim: int) ->
                 .select("position", "issue", F.coalesce("n_vectors", F.lit(0)).cast("bigint").alias("n_vectors")))
 
 
-def assemble(prepared: DataFrame, sv: DataFrame, model: str, dim: int, n: int) -> DataFrame:
-    """Text plus vector for positions ``0..n-1``, after the completeness and agreement gates.
+def good_vectors(sv: DataFrame, model: str, dim: int, n: int) -> DataFrame:
+    """``(position, embedding)`` of the positions below ``n`` whose stored vector can be published.
 
-    Fails, before anything is written, if a position has no vector from a valid file of the
-    variant or if two files give it unequal vectors.
+    All valid files of the variant must agree on one vector, without null, NaN or infinity.
     """
+    v = F.col("embedding")
     rows = (valid_rows(sv).filter((F.col("model") == model) & (F.col("dim") == dim))
-            .filter((F.col("position") >= 0) & (F.col("position") < F.lit(n))))
-    per_pos = (rows.groupBy("position")
-                   .agg(F.count_distinct(float_key(F.col("embedding"))).alias("n_distinct"),
-                        F.min_by("embedding", "shard_file").alias("embedding")))
-    gate = per_pos.agg(F.count(F.lit(1)).alias("covered"),
-                       F.count_if(F.col("n_distinct") > 1).alias("conflicts")).first()
-    if gate["covered"] != n or gate["conflicts"]:
-        raise ValueError(f"{model}/{dim}: {n - gate['covered']} of {n} positions have no vector and "
-                         f"{gate['conflicts']} have conflicting vectors; nothing is published")
-    text = prepared.filter(F.col("position") < F.lit(n)).select("position", "_id", "title", "text")
-    return text.join(per_pos.select("position", "embedding"), "position")
+            .filter((F.col("position") >= 0) & (F.col("position") < F.lit(n)))
+            .select("position", float_key(v).alias("_key"), (has_null(v) | has_non_finite(v)).alias("_bad"), "embedding", "shard_file"))
+    return (rows.groupBy("position")
+                .agg(F.min("_key").alias("_low"), F.max("_key").alias("_high"), F.bool_or("_bad").alias("_bad"),
+                     F.min_by("embedding", "shard_file").alias("embedding"))
+                .filter((F.col("_low") == F.col("_high")) & ~F.col("_bad"))
+                .select("position", "embedding"))
+
+
+def check_complete(vectors: DataFrame, dim: int, n: int) -> None:
+    """Fail unless there is one vector of length ``dim`` for each of the positions ``0..n-1``."""
+    found = vectors.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("position").alias("covered"),
+                        F.count_if(length(F.col("embedding")) != F.lit(dim)).alias("bad")).first()
+    if found["covered"] != n or found["rows"] != n or found["bad"]:
+        raise ValueError(f"{n - found['covered']} of {n} positions have no good vector and {found['bad']} vectors are not "
+                         f"{dim} long; nothing is published")
 
 
 # Rows of the distance tile when the largest pairwise distance of one input's vectors is taken.

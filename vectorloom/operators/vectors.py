@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vectorloom.functions.vectors import float_key, has_non_finite, has_null, is_zero, length, norm, unit
+from vectorloom.functions.vectors import float_key, has_nan, has_non_finite, has_null, is_zero, length, norm, unit
 
 VECTOR_ISSUES = ("bad_length", "null_value", "nan", "zero", "not_unit")
 
@@ -33,7 +33,7 @@ def validate(df: DataFrame, dim: int | None = None, tolerance: float = 1e-3, str
         ("null_value", has_null(v)),
         ("nan", has_non_finite(v)),
         ("zero", is_zero(v)),
-        ("not_unit", ~has_null(v) & ~has_non_finite(v) & (F.abs(n - F.lit(1.0)) > F.lit(tolerance))),
+        ("not_unit", ~has_null(v) & ~has_nan(v) & (F.abs(n - F.lit(1.0)) > F.lit(tolerance))),
         ("null_text", F.col("title").isNull() | F.col("text").isNull()),
         ("repeated_id", F.coalesce(F.col("_repeated"), F.lit(False))),
     ]

@@ -17,13 +17,10 @@ valid_rows AS (SELECT f.* FROM final f JOIN valid v USING (shard_file)), prep AS
   SELECT rank() OVER (ORDER BY row_pos) - 1 AS position, row_pos, _id, title, text
   FROM corpus WHERE _id IS NOT NULL AND title IS NOT NULL AND text IS NOT NULL),
 vrows AS (SELECT * FROM valid_rows WHERE model = 'te-large' AND dim = 64),
-covered AS (SELECT DISTINCT unnest(range(chunk_start, chunk_start + rows_named)) AS p FROM valid
-            WHERE model = 'te-large' AND dim = 64),
-first_gap AS (
-  SELECT coalesce(min(r.range), (SELECT count(*) FROM prep)) AS n
-  FROM range((SELECT count(*) FROM prep)) r WHERE r.range NOT IN (SELECT p FROM covered)),
-per_pos AS (SELECT position, min(embedding) AS embedding, count(DISTINCT embedding) AS n_distinct
-            FROM vrows GROUP BY position)
-SELECT p.position, p._id, p.title, p.text, v.embedding
-FROM prep p JOIN per_pos v USING (position)
-WHERE p.position < (SELECT n FROM first_gap)
+good AS (
+  SELECT position, min(embedding) AS embedding FROM vrows GROUP BY position
+  HAVING count(DISTINCT embedding) = 1 AND bool_and(len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0))
+SELECT p.position, p._id, p.title, p.text, coalesce(v.embedding, list_transform(range(64), lambda j:
+  ('0x' || substr(md5('te-large:' || j || ':' || replace(title, chr(10), ' ') || ' ' || replace(text, chr(10), ' ')), 1, 8))::BIGINT
+  / 2147483648.0 - 1)) AS embedding
+FROM prep p LEFT JOIN good v USING (position)

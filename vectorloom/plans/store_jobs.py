@@ -6,10 +6,13 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vectorloom.functions.standin import StandInModel
+from vectorloom.operators import embed as E
 from vectorloom.operators import inventory as inv
 from vectorloom.operators import store as S
 from vectorloom.plans.corpus_jobs import prepared, prepared_size
-from vectorloom.session import fresh_dir
+from vectorloom.plans.embed_jobs import plan
+from vectorloom.session import cut, fresh_dir
 from vectorloom.sources import tables
 from vectorloom.sources.npy import exists_dir, filesystem
 from vectorloom.streaming.upsert import KeyedTable
@@ -92,38 +95,35 @@ def assemble_audit(spark: SparkSession, tables_dir: str, model: str = "te-large"
 
 
 def publish(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64, n: int | None = None,
-            output: str | None = None) -> str:
-    """Gate, assemble and publish text plus vector for positions 0..n-1 under ``model=/dim=``.
-
-    The gates run before anything is written, so a refused dataset leaves no partial output.
+            output: str | None = None, fill: bool = True, embedder=None, stored: DataFrame | None = None) -> str:
+    """Publish text plus vector for positions 0..n-1 under ``model=/dim=``; without ``n``, for the whole corpus.
+
+    Positions without a good stored vector, and only those, are embedded with ``embedder`` (the
+    stand-in model by default); with ``fill`` off one such position fails the job. All vectors are
+    checked before anything is published, so a refused dataset leaves no partial output. ``stored``
+    are shard rows to use in place of the table of the folder, such as those an embed run has
+    written.
     """
     rows, total = prepared(spark, tables_dir)
     n = total if n is None else n
-    data = S.assemble(rows, tables.shard_vectors(spark, tables_dir), model, dim, n)
+    text = rows.filter(F.col("position") < F.lit(n))
+    stored = tables.shard_vectors(spark, tables_dir) if stored is None else stored
+    vectors = cut(S.good_vectors(stored, model, dim, n), "good-vectors")
+    if fill:
+        gaps = text.join(vectors.select("position"), "position", "left_anti")
+        new = E.embed_rows(plan(gaps, [(model, dim)], 0, n), embedder or StandInModel())
+        vectors = vectors.unionByName(cut(new.select("position", "embedding"), "new-vectors"))
+    S.check_complete(vectors, dim, n)
     out = f"{output or fresh_dir(spark, 'published')}/model={model}/dim={dim}"
-    (data.repartitionByRange("position").sortWithinPartitions("position")
-         .write.mode("overwrite").parquet(out))
+    (text.select("position", "_id", "title", "text").join(vectors, "position")
+         .repartitionByRange("position").sortWithinPartitions("position").write.mode("overwrite").parquet(out))
     return out
 
 
-def complete_prefix(spark: SparkSession, tables_dir: str, model: str, dim: int) -> int:
-    """Length of the longest prefix of positions that a variant covers without a gap."""
-    n = prepared_size(spark, tables_dir)
-    gaps = (S.missing_shards(tables.shard_vectors(spark, tables_dir), n)
-            .filter((F.col("model") == model) & (F.col("dim") == dim))
-            .agg(F.min("gap_start")).first()[0])
-    return n if gaps is None else int(gaps)
-
-
 def assemble_dataset(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64,
-                     n: int | None = None) -> DataFrame:
-    """Publish one variant's text plus vector for positions 0..n-1 and return it as published.
-
-    Without ``n`` the dataset covers the longest gap-free prefix of the variant, the largest
-    dataset the completeness gate accepts.
-    """
-    n = complete_prefix(spark, tables_dir, model, dim) if n is None else n
-    out = publish(spark, tables_dir, model, dim, n)
+                     n: int | None = None, fill: bool = True) -> DataFrame:
+    """The whole prepared corpus with one variant's vectors, as published; gaps in the store are embedded anew."""
+    out = publish(spark, tables_dir, model, dim, n, fill=fill)
     return spark.read.parquet(out).select("position", "_id", "title", "text", "embedding")
 
 
@@ -133,11 +133,20 @@ def same_input_vector_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
     return S.same_input_vector_mismatch(rows, tables.shard_vectors(spark, tables_dir))
 
 
+def upsert_inventory(spark: SparkSession, lines: DataFrame, table: str) -> KeyedTable:
+    """Merge listing lines, of any snapshots and in any order, into the stored state of their paths."""
+    store = KeyedTable(table, ["path"])
+    done, rows = store.batches(), inv.state(lines)
+    if done:
+        known = store.read(spark).join(rows.select("path"), "path", "left_semi")
+        rows = inv.merged(rows.unionByName(known))
+    store.upsert(rows, batch_id=done[-1] + 1 if done else 0)
+    return store
+
+
 def inventory_current(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The current state of every listed path, upserted into a stored table keyed by path."""
-    store = KeyedTable(table or fresh_dir(spark, "inventory-current"), ["path"], "last_listed_at")
-    done = store.batches()
-    store.upsert(inv.current(tables.shard_files(spark, tables_dir)), batch_id=(done[-1] + 1) if done else 0)
+    store = upsert_inventory(spark, tables.shard_files(spark, tables_dir), table or fresh_dir(spark, "inventory-current"))
     return store.read(spark).select("path", "size_bytes", "modified_at", "first_listed_at", "last_listed_at",
                                     "n_snapshots")
 

@@ -10,6 +10,7 @@ decodes each one in ``mapInArrow`` with ``allow_pickle=False``.
 from __future__ import annotations
 
 import io
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -36,14 +37,19 @@ def npy_bytes(matrix: np.ndarray) -> bytes:
 
 
 def write_whole(path: str, payload: bytes) -> None:
-    """Write a file under a temporary name and rename it into place."""
+    """Write a file under a temporary name of its own and rename it into place; a failed write leaves nothing."""
     fs, p = filesystem(path)
     parent = p.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
-    tmp = p + ".tmp"
-    with fs.open_output_stream(tmp) as out:
-        out.write(payload)
-    fs.move(tmp, p)
+    tmp = f"{p}.{uuid.uuid4().hex}.tmp"
+    try:
+        with fs.open_output_stream(tmp) as out:
+            out.write(payload)
+        fs.move(tmp, p)
+    except BaseException:
+        if fs.get_file_info(tmp).type == pafs.FileType.File:
+            fs.delete_file(tmp)
+        raise
 
 
 def exists(path: str) -> bool:

@@ -3,8 +3,7 @@
 Batch ``b`` writes its rows to ``<path>/batch=<b>`` with overwrite, so a batch replayed after a
 failure replaces its own earlier attempt and nothing else: the upsert is idempotent per batch id.
 A read keeps, per key, the row with the greatest ``(order column, batch)``, so a row older than
-one already applied never wins. Appends touch only the new batch's files; :meth:`compact`
-folds the log into one batch when it grows long.
+one already applied never wins. Appends touch only the new batch's files.
 """
 
 from __future__ import annotations
@@ -65,9 +64,3 @@ class KeyedTable:
                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols if c not in self.keys]),
                                    F.struct(*order, F.col("batch"))).alias("_row")))
         return latest.select(*self.keys, "_row.*")
-
-    def compact(self, spark: SparkSession) -> None:
-        """Rewrite the resolved table as one batch after the last and drop nothing else."""
-        ids = self.batches()
-        if len(ids) > 1:
-            self.upsert(self.read(spark), ids[-1] + 1)
