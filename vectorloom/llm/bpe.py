@@ -28,7 +28,7 @@ NO_RULE = 2**62
 # Letters from which a word is merged with a queue.
 LONG_WORD = 200
 # Distinct runs between white space, and words, that a Python worker remembers.
-KNOWN_RUNS, KNOWN_WORDS = 500_000, 600_000
+KNOWN_RUNS, KNOWN_WORDS = 200_000, 250_000
 # Separators that Python splits at but that are no white space in Unicode.
 INFORMATION_SEPARATORS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")

@@ -10,9 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 
 # Characters of text handled at once in a Python worker; one longer text is a slice of its own.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 4_000_000
 # Distinct words a worker remembers before it starts over.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
