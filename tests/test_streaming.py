@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from frames import assert_same
+from test_embed import LoggedModel, calls
 from vectorloom.operators import inventory as inv
 from vectorloom.operators import store as S
 from vectorloom.plans import embed_jobs
@@ -90,7 +91,7 @@ def test_embed_stream_positions_continue_across_batches_and_restart(spark, sf001
     stage(files[:1], watched)
     stream_jobs.embed_stream(spark, watched, state, dim=8, max_files_per_trigger=1)
     stage(files[1:], watched)
-    out = stream_jobs.embed_stream(spark, watched, state, dim=8, max_files_per_trigger=1).read(spark)
+    out = stream_jobs.embed_stream(spark, watched, state, dim=8, max_files_per_trigger=1)
     got = out.select("position", "chunk_start", "model", "dim", "embedding")
     rows, _ = embed_jobs.prepared(spark, sf001)
     planned = embed_jobs.plan(rows, [("te-large", 8)], 0, 1 << 62, 50)
@@ -98,3 +99,24 @@ def test_embed_stream_positions_continue_across_batches_and_restart(spark, sf001
     want = planned.select("position", "chunk_start", "model", "dim",
                           stand_in_vector_col(F.col("model"), 8, F.col("input")).alias("embedding"))
     assert_same(got, Rows(want))
+
+
+def test_embed_stream_goes_on_past_a_refused_chunk(spark, tmp_path):
+    # Made-up corpus in two files of 130 and 100 rows; the model always refuses the chunk at 50.
+    schema = "row_pos bigint, _id string, title string, text string"
+    files = []
+    for i, (low, high) in enumerate([(0, 130), (130, 230)]):
+        files.append(str(tmp_path / f"part{i}"))
+        spark.createDataFrame([(p, f"id{p}", "t", f"text {p}") for p in range(low, high)], schema).coalesce(1).write.parquet(files[-1])
+    watched, state, log = str(tmp_path / "watched"), str(tmp_path / "state"), str(tmp_path / "calls")
+    model = LoggedModel(log, fail=lambda start, attempt: start == 50)
+    stage(files[:1], watched)
+    first = stream_jobs.embed_stream(spark, watched, state, dim=4, embedder=model)
+    assert sorted(r.position for r in first.collect()) == [*range(50), *range(100, 130)]
+    assert calls(log) == 2 + 3
+    stage(files[1:], watched)
+    rows = stream_jobs.embed_stream(spark, watched, state, dim=4, embedder=model).collect()
+    assert sorted(r.position for r in rows) == [*range(50), *range(100, 230)]
+    assert all(r.chunk_start == r.position // 50 * 50 for r in rows)
+    # The second file's chunks alone: 130-149, 150-199 and 200-229.
+    assert calls(log) == 2 + 3 + 3

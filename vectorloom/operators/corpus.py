@@ -159,14 +159,16 @@ def chunk_input_sizes(selected: DataFrame, chunk: int = 50, limit: int = 16_000)
                       F.count_distinct(F.md5(F.col("input"))).alias("n_distinct_inputs")))
 
 
-def approx_distinct_inputs(prepared: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_inputs(prepared: DataFrame, lg_config_k: int = 14, exact_rows: int = 100) -> DataFrame:
     """Estimated distinct model inputs per title, from a mergeable HLL sketch per title.
 
-    The sketch keeps exact coupons while a title is small and a 2**lg_config_k register sketch
-    once it grows (relative error about 1.04 / 2**(lg_config_k/2)); sketches merge map-side,
-    so a hot title costs one sketch per partition.
+    The relative error is about 1.04 / 2**(lg_config_k/2); sketches merge map-side, so a hot title
+    costs one sketch per partition. Titles with at most ``exact_rows`` rows are counted exactly.
     """
-    return (with_model_input(prepared)
-            .groupBy("title")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.md5(F.col("input")), lg_config_k))
-                 .cast("bigint").alias("approx_distinct")))
+    inputs = with_model_input(prepared).select("title", F.md5(F.col("input")).alias("digest"))
+    sketched = inputs.groupBy("title").agg(F.count(F.lit(1)).alias("n"),
+                                           F.hll_sketch_estimate(F.hll_sketch_agg("digest", lg_config_k)).alias("estimate"))
+    small = sketched.filter(F.col("n") <= F.lit(exact_rows)).select("title")
+    exact = inputs.join(small, "title", "left_semi").groupBy("title").agg(F.count_distinct("digest").alias("exact"))
+    return (sketched.join(exact, "title", "left")
+                    .select("title", F.coalesce("exact", "estimate").cast("bigint").alias("approx_distinct")))

@@ -262,6 +262,25 @@ def merge_latest(rows: DataFrame) -> DataFrame:
                 .select("model", "dim", "position", "_w.shard_file", "_w.embedding", "_w.write_time"))
 
 
+def cleanup(sv: DataFrame, sf: DataFrame) -> DataFrame:
+    """Per shard file: whether the merged store still needs it, for how many positions, and its listed size.
+
+    ``partial`` (a ``.tmp`` leftover), ``invalid`` and ``superseded`` files can be deleted without
+    changing the merge. Vectors stay out of the comparison of write times.
+    """
+    held = valid_rows(sv).select("model", "dim", "position", "shard_file").join(write_times(sf), "shard_file", "left")
+    live = (held.groupBy("model", "dim", "position")
+                .agg(F.max(F.struct("write_time", "shard_file"))["shard_file"].alias("shard_file"))
+                .groupBy("shard_file").agg(F.count(F.lit(1)).alias("n_live")))
+    sizes = sf.groupBy(F.col("path").alias("shard_file")).agg(F.max_by("size_bytes", "listed_at").alias("size_bytes"))
+    status = (F.when(F.col("is_tmp"), F.lit("partial")).when(~F.col("valid"), F.lit("invalid"))
+               .when(F.col("n_live").isNull(), F.lit("superseded")).otherwise(F.lit("live")))
+    return (file_stats(sv, include_tmp=True).select("shard_file", "is_tmp", "valid")
+            .join(live, "shard_file", "left").join(sizes, "shard_file", "left")
+            .select("shard_file", status.alias("status"), F.coalesce("n_live", F.lit(0)).cast("bigint").alias("n_live"),
+                    "size_bytes"))
+
+
 def variant_vectors(merged: DataFrame, model: str, dim: int) -> DataFrame:
     """Merged vectors of one variant without NaN or wrong-length vectors, keyed by position."""
     v = F.col("embedding")

@@ -107,7 +107,9 @@ def read_reports(spark: SparkSession, base: str | None, root: str) -> DataFrame:
 
 def read_store(spark: SparkSession, base: str, root: str) -> DataFrame:
     """All finished shards under ``<base>/<root>`` as store rows with parsed names and positions."""
-    rows = npy.read_shards(spark, E.physical(base, root), "*.npy")
+    folder = E.physical(base, root)
+    rows = (npy.read_shards(spark, folder, "*.npy") if npy.exists_dir(folder)
+            else spark.createDataFrame([], npy.NPY_ROWS_SCHEMA))
     rel = npy.relative_to("path", base)
     return (names.with_shard_fields(rows.select(rel.alias("shard_file"), "row_in_shard", "embedding"))
             .withColumn("position", F.col("chunk_start") + F.col("row_in_shard").cast("bigint")))

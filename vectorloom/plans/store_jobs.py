@@ -88,6 +88,11 @@ def shard_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model", "dim", "position", "shard_file", "embedding")
 
 
+def store_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard files that can be deleted without losing a vector, and the storage they hold."""
+    return S.cleanup(tables.shard_vectors(spark, tables_dir), tables.shard_files(spark, tables_dir))
+
+
 def assemble_audit(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64) -> DataFrame:
     """Positions of one variant without vector, without text, with conflicting or bad vectors."""
     rows, _ = prepared(spark, tables_dir)

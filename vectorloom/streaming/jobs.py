@@ -22,6 +22,7 @@ from vectorloom.operators import embed as E
 from vectorloom.operators import store as S
 from vectorloom.operators.numbering import number_by_long
 from vectorloom.plans.corpus_jobs import prepared_size
+from vectorloom.plans.embed_jobs import read_store
 from vectorloom.session import fresh_dir
 from vectorloom.sources.npy import exists, exists_dir
 from vectorloom.sources.tables import SCHEMAS
@@ -142,37 +143,41 @@ def stream_shard_ingest(spark: SparkSession, tables_dir: str, state: str | None
 
 
 def embed_stream(spark: SparkSession, source: str, state: str, model: str = "te-large", dim: int = 64,
-                 chunk: int = 50, embedder=None, max_files_per_trigger: int | None = None) -> KeyedTable:
+                 chunk: int = 50, embedder=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Embed corpus rows as they arrive; positions continue from the rows of earlier batches.
 
     New files must hold rows after those already streamed (row_pos order), as a growing corpus
-    does. Each batch numbers its non-null rows after the count stored by earlier batches, calls
-    the model once per (batch, chunk) group and stores the vectors under its batch id.
+    does. Each batch calls the model once per chunk and writes a chunk's vectors as a shard file as
+    soon as they arrive, so a replayed batch calls no finished chunk again. A chunk that the model
+    refuses is recorded in ``<state>/outcomes`` and the stream goes on. Returns all vectors so far.
     """
-    out = KeyedTable(f"{state}/vectors", ["position", "model", "dim"])
+    seen = KeyedTable(f"{state}/seen", ["batch_id"])
+    outcomes = KeyedTable(f"{state}/outcomes", ["model", "dim", "chunk_start"])
     stream = table_stream(spark, source, "corpus", max_files_per_trigger)
     embedder = embedder or StandInModel()
 
     def each(batch: DataFrame, bid: int) -> None:
         s = batch.sparkSession
-        earlier = out.log(s, before=bid)
-        offset = 0 if earlier is None else earlier.select("position").distinct().count()
+        earlier = seen.log(s, before=bid)
+        offset = 0 if earlier is None else earlier.agg(F.max("n_rows")).first()[0]
         numbered, total = number_by_long(C.no_null(batch), "row_pos", "_rank")
         if total == 0:
             return
         rows = numbered.withColumn("position", F.col("_rank") + F.lit(offset))
-        planned = (C.with_model_input(rows)
-                     .select(F.lit(model).alias("model"), F.lit(dim).alias("dim"),
-                             C.chunk_start("position", chunk).alias("chunk_start"), "position", "input"))
-        out.upsert(E.embed_rows(planned, embedder, wait=E.no_wait), bid)
+        # A chunk that an earlier batch began goes on in a shard of its own.
+        start = F.greatest(C.chunk_start("position", chunk), F.lit(offset).cast("bigint"))
+        planned = C.with_model_input(rows).select(F.lit(model).alias("model"), F.lit(dim).alias("dim"),
+                                                  start.alias("chunk_start"), "position", "input")
+        outcomes.upsert(E.call_chunks(planned, embedder, "vectors", state, wait=E.no_wait), bid)
+        seen.upsert(s.createDataFrame([(bid, offset + total)], "batch_id bigint, n_rows bigint"), bid)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/_checkpoint")
-    return out
+    return (read_store(spark, state, "vectors")
+            .select("position", C.chunk_start("position", chunk).alias("chunk_start"), "model", "dim", "embedding"))
 
 
 def stream_embed_new_rows(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64,
                           state: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stand-in vectors of every prepared row, embedded by a stream as corpus files arrive."""
-    table = embed_stream(spark, tables_dir, state or fresh_dir(spark, "stream-embed"), model, dim,
-                         max_files_per_trigger=max_files_per_trigger)
-    return table.read(spark).select("position", "chunk_start", "model", "dim", "embedding")
+    return embed_stream(spark, tables_dir, state or fresh_dir(spark, "stream-embed"), model, dim,
+                        max_files_per_trigger=max_files_per_trigger)
