@@ -74,22 +74,38 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(31)} | {i: 100 for i in range(100, 140)}
 
 
+def cut_at_ends(text):
+    """The lines of a text, cut at sentence ends, each with its own end."""
+    parts = [""]
+    for c in text:
+        parts[-1] += c
+        if c == "\n" or parts[-1][-2:] in (". ", "! ", "? "):
+            parts.append("")
+    return parts
+
+
 @pytest.mark.parametrize("least_words", [1, 5])
-def test_only_the_first_occurrence_of_a_line_stays(documents, least_words):
+def test_only_the_first_occurrence_of_a_line_or_sentence_stays(documents, least_words):
     rng = random.Random(2)
-    lines = ["a b c d e", "A  b c d E", "x", "", "one two three four five six", "é ü ö ä ß"]
-    texts = {i: "\n".join(rng.choices(lines, k=rng.randrange(1, 6))) for i in range(40)} | {50: None, 51: ""}
+    parts = ["a b c d e\n", "A  b c d E. ", "a b c d e. ", "x\n", "\n", ". ", "one two three four five six? ", "é ü ö ä ß 😀\n", "no end here "]
+    texts = {i: "".join(rng.choices(parts, k=rng.randrange(1, 9))) for i in range(60)} | {70: None, 71: ""}
     seen, expected = set(), {}
     for i, text in texts.items():
         kept, removed, start = [], [], 0
-        for number, line in enumerate((text or "").split("\n")):
-            key = " ".join(line.lower().split())
+        for number, part in enumerate(cut_at_ends(text or "")):
+            key = " ".join(part.lower().split())
             if len(key.split()) >= least_words and key in seen:
-                removed.append((number, start, start + len(line)))
+                removed.append((number, start, start + len(part)))
             else:
-                kept.append(line)
+                kept.append(part)
                 seen.add(key)
-            start += len(line) + 1
-        expected[i] = (text if text is None else "\n".join(kept), removed)
+            start += len(part)
+        expected[i] = (text if text is None else "".join(kept), removed)
     rows = remove_repeated_lines(documents(texts), least_words).collect()
     assert {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in rows} == expected
+
+
+def test_a_copied_passage_goes_from_within_a_new_line(documents):
+    passage = "The first of its sentences is copied. The second one is copied as well. "
+    rows = remove_repeated_lines(documents({1: passage, 2: f"These words are new here. {passage}So are these five words."})).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: passage, 2: "These words are new here. So are these five words."}

@@ -1,7 +1,13 @@
-"""Removal of lines that other documents, or the same one, already hold."""
+"""Removal of lines and sentences that other documents, or the same one, already hold.
+
+Lines are cut further at sentence ends, so a copied passage goes even where the line around it, or
+another sentence of it, is new.
+"""
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -11,12 +17,15 @@ from pyspark.sql import functions as F
 from vectorloom.llm.words import map_texts
 from vectorloom.session import cut
 
-# Shorter lines ("Yes.", "Chapter 2") repeat by chance and stay.
+# Shorter parts ("Yes.", "Chapter 2") repeat by chance and stay.
 LEAST_WORDS = 5
+# A part of a text ends with one of these; the second form finds the same places in Spark.
+PART_END = re.compile(r"[.!?] |\n")
+AFTER_PART_END = r"(?<=[.!?] |\n)"
 
 
-def line_digests(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per line of at least ``least_words`` words: ids, place in the text, and a 128-bit digest.
+def part_digests(docs: DataFrame, least_words: int) -> DataFrame:
+    """One row per line or sentence of at least ``least_words`` words: ids, place in the text, and a 128-bit digest.
 
     Case and the amount of white space don't count.
     """
@@ -24,48 +33,48 @@ def line_digests(docs: DataFrame, least_words: int) -> DataFrame:
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, numbers, starts, ends, digests = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                start = 0
-                for number, line in enumerate((text or "").split("\n")):
-                    words = line.lower().split()
+                text, start = text or "", 0
+                for number, end in enumerate([*(m.end() for m in PART_END.finditer(text)), len(text)]):
+                    words = text[start:end].lower().split()
                     if len(words) >= least_words:
                         ids.append(doc_id)
                         numbers.append(number)
                         starts.append(start)
-                        ends.append(start + len(line))
+                        ends.append(end)
                         digests.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass")))
-                    start += len(line) + 1
+                    start = end
             halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2)
             return pa.record_batch([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(starts, pa.int32()),
                                     pa.array(ends, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                                   names=["doc_id", "line", "start", "end", "digest_a", "digest_b"])
+                                   names=["doc_id", "part", "start", "end", "digest_a", "digest_b"])
         return run
     return map_texts(docs.select("doc_id", "text"), make,
-                     "doc_id bigint, line int, start int, end int, digest_a bigint, digest_b bigint")
+                     "doc_id bigint, part int, start int, end int, digest_a bigint, digest_b bigint")
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Keep only the first occurrence of every line, in the order of ``doc_id`` and place in the text.
+    """Keep only the first occurrence of every line and sentence, in the order of ``doc_id`` and place in the text.
 
     Returns all columns of ``docs`` with the remaining ``text``, plus ``removed``: number, start and end of
-    each removed line in the original text, ascending. Documents without repeated lines return
+    each removed part in the original text, ascending. Documents without repeated parts return
     unchanged, a null text stays null, and a document may become empty. Rows that share an id count
     as one document, rows without an id are left as they are. An existing column ``removed`` is
     overwritten.
 
-    A line that a third of all documents share costs one partial count per task and one small row;
-    only lines that repeat are joined with their first occurrence, and Spark splits such a join
-    where one line prevails.
+    A part that a third of all documents share costs one partial count per task and one small row;
+    only parts that repeat are joined with their first occurrence, and Spark splits such a join
+    where one part prevails.
     """
-    lines = cut(line_digests(docs.where("doc_id is not null"), least_words), "lines")
+    parts = cut(part_digests(docs.where("doc_id is not null"), least_words), "parts")
     place = F.struct("doc_id", "start")
-    repeats = cut(lines.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeats = cut(parts.groupBy("digest_a", "digest_b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                   .where("first != last").select("digest_a", "digest_b", "first"), "repeats")
-    removed = (lines.join(repeats, ["digest_a", "digest_b"]).where(place != F.col("first"))
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("line", "start", "end"))).alias("removed")))
+    removed = (parts.join(repeats, ["digest_a", "digest_b"]).where(place != F.col("first"))
+               .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("part", "start", "end"))).alias("removed")))
     docs = docs.drop("removed")
     joined = docs.join(removed, "doc_id", "left").select(*docs.columns, "removed")
-    texts = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(texts) - 1), F.col("removed.line"))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(texts, i)), "\n")
+    # The outer transform binds the split text, so that it is split once and not for every part.
+    rest = F.transform(F.array(F.split("text", AFTER_PART_END, -1)), lambda parts: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed.part")), lambda i: F.get(parts, i)), ""))[0]
     return (joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest))
-            .withColumn("removed", F.coalesce("removed", F.expr("cast(array() as array<struct<line: int, start: int, end: int>>)"))))
+            .withColumn("removed", F.coalesce("removed", F.expr("cast(array() as array<struct<part: int, start: int, end: int>>)"))))
