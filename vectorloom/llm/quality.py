@@ -34,8 +34,8 @@ class Rule:
     """A conjunction of (statistic, threshold, whether the statistic is above it)."""
     terms: frozenset[tuple[str, float, bool]]
 
-    def column(self) -> Column:
-        tests = [(F.col(f"statistics.{name}") > limit) if above else (F.col(f"statistics.{name}") <= limit)
+    def column(self, statistics: Column) -> Column:
+        tests = [(statistics[name] > limit) if above else (statistics[name] <= limit)
                  for name, limit, above in sorted(self.terms)]
         return reduce(and_, tests).cast("double")
 
@@ -46,27 +46,35 @@ class Model:
     weights: dict[Rule, float]
 
     def score(self) -> Column:
-        """The chance of a good text, from 0 to 1, for rows that carry ``statistics``."""
-        total = reduce(add, (rule.column() * weight for rule, weight in self.weights.items()), F.lit(self.intercept))
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+        """The chance of a good text, from 0 to 1, for rows that carry ``statistics``.
+
+        The transform binds the statistics: a filter on the score is pushed below the column that
+        holds them, and would otherwise compute them from the text again for every rule.
+        """
+        total = lambda statistics: reduce(add, (rule.column(statistics) * weight for rule, weight in self.weights.items()),
+                                          F.lit(self.intercept))
+        return F.transform(F.array("statistics"), lambda s: F.lit(1.0) / (F.lit(1.0) + F.exp(-total(s))))[0]
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Adds ``statistics``, numbers that describe the whole text; an empty or null text has zeros."""
     text = F.coalesce("text", F.lit(""))
     size = F.length(text)
-    share = lambda letters: (size - F.length(F.translate(text, letters, ""))) / F.greatest(size, F.lit(1))
     counts = F.transform(F.array(F.split(F.translate(text, "\t\r\n", "   "), " ")),
                          lambda words: F.struct(F.size(words).alias("words"), F.size(F.array_distinct(words)).alias("distinct")))
-    n = F.col("_counts.words")
-    statistics = F.struct(
+    statistics = F.transform(counts, lambda count: text_statistics(text, size, count["words"], count["distinct"]))[0]
+    return docs.withColumn("statistics", statistics)
+
+
+def text_statistics(text: Column, size: Column, n: Column, distinct: Column) -> Column:
+    share = lambda letters: (size - F.length(F.translate(text, letters, ""))) / F.greatest(size, F.lit(1))
+    return F.struct(
         size.cast("double").alias("characters"),
         F.when(size > 0, n).otherwise(0).cast("double").alias("words"),
         (size / n).alias("word_length"),
-        F.when(size > 0, F.col("_counts.distinct") / n).otherwise(0.0).alias("distinct_words"),
+        F.when(size > 0, distinct / n).otherwise(0.0).alias("distinct_words"),
         share(SYMBOLS).alias("symbols"), share(CAPITALS).alias("capitals"), share(DIGITS).alias("digits"),
         F.when(size > 0, n / (size - F.length(F.translate(text, "\n", "")) + 1)).otherwise(0.0).alias("line_words"))
-    return docs.withColumn("_counts", counts[0]).withColumn("statistics", statistics).drop("_counts")
 
 
 def tree_rules(node, above: tuple[tuple[str, float, bool], ...] = ()) -> list[Rule]:
@@ -94,7 +102,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     features = array_to_vector(F.array(*[F.col(f"statistics.{name}") for name in STATISTICS]))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(sample.select("label", features.alias("features")))
     rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode"))))
-    fired = sample.select("label", array_to_vector(F.array(*[rule.column() for rule in rules])).alias("features"))
+    fired = sample.select("label", array_to_vector(F.array(*[rule.column(F.col("statistics")) for rule in rules])).alias("features"))
     fit = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60).fit(fired)
     weights = {rule: float(weight) for rule, weight in zip(rules, fit.coefficients.toArray(), strict=True) if weight}
     return Model(float(fit.intercept), weights)
