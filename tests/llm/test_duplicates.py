@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vectorloom.llm.components import components
 from vectorloom.llm.near_duplicates import near_duplicates, sketch_sets
 from vectorloom.llm.repeated_lines import remove_repeated_lines
@@ -18,10 +19,10 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(texts):
+def brute_force(texts, percent):
     sets, root = {i: shingle_set(t) for i, t in texts.items()}, {i: i for i in texts}
     for a, b in combinations(sorted(texts), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             old, new = sorted((root[a], root[b]), reverse=True)
             root = {i: new if r == old else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i], root[i] == i) for i in texts}
@@ -34,15 +35,24 @@ def edited(words, changes, rng):
     return " ".join(words)
 
 
-def test_groups_equal_a_comparison_of_all_pairs(documents):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_a_comparison_of_all_pairs(documents, percent):
     rng = random.Random(5)
     texts, base = {}, [f"w{rng.randrange(4000)}" for _ in range(160)]
     for i in range(150):
         words = base if i < 90 else [f"w{rng.randrange(4000)}" for _ in range(rng.choice([1, 3, 5, 40]))]
         texts[i * 7] = edited(words, rng.randrange(9), rng)
     texts |= {2000: None, 2001: "", 2002: " \n\t", 2003: "one two", 2004: "ONE\ttwo", 2005: "one two\u00a0", 2006: texts[0].upper()}
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(texts)).collect()}
-    assert got == brute_force(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(texts), percent).collect()}
+    assert got == brute_force(texts, percent)
+
+
+def test_the_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark, documents):
+    words = [f"w{i}" for i in range(104)]
+    texts = {1: " ".join(words), 2: " ".join([*words[:94], *(f"new{i}" for i in range(10))]), 3: " ".join(words[:70])}
+    common, union = shingle_set(texts[1]) & shingle_set(texts[2]), shingle_set(texts[1]) | shingle_set(texts[2])
+    assert 0.80 <= len(common) / len(union) < 0.85
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, documents(texts), "").collect()) == [1, 3]
 
 
 def test_rows_without_id_are_kept_and_repeated_rows_agree(documents):

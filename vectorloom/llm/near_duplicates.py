@@ -6,9 +6,9 @@ bin is filled, and after as many rounds as bins each further round fills one giv
 filled for any non-empty set. Two sketches agree in a coordinate with the probability of the sets'
 Jaccard similarity, concentrated as for independent hashes, at a fraction of their cost.
 
-Documents that agree in all coordinates of a band meet in a bucket. With 40 bands of 8
-coordinates a pair at similarity 0.85 fails to meet once in 300,000 pairs; every pair that meets
-is confirmed on the full shingle sets.
+Documents that agree in all coordinates of a band meet in a bucket. With 56 bands of 7
+coordinates a pair at similarity 0.80 fails to meet once in 500,000 pairs, and with 40 bands of 8
+a pair at 0.85 once in 300,000; every pair that meets is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ def remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, wor
             .applyInPandas(lambda block: links_in_block(block, words, percent), "a bigint, b bigint"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, words: int = 5, bands: int = 40, rows: int = 8) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, bands: int = 56, rows: int = 7) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest

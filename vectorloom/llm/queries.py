@@ -82,8 +82,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to."""
-    return near_duplicates(table(spark, tables_dir, "documents"))
+    """The group of near copies that every document belongs to, linked from a similarity of 0.85 on."""
+    return near_duplicates(table(spark, tables_dir, "documents"), percent=85, bands=40, rows=8)
 
 
 def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
