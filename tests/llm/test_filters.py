@@ -81,3 +81,15 @@ def test_test_items_are_found_whole_and_only_whole(spark, documents):
     found = [(r.doc_id, r.item_id) for r in find_test_items(documents(texts), table).collect()]
     assert sorted(found) == [(i, i) for i in items]
     assert find_test_items(documents(texts), table.limit(0)).collect() == []
+
+
+def test_long_test_items_are_found_at_any_place(spark, documents):
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    items = {n: words(n) for n in (64, 65, 128, 300, 400, 1500)}
+    texts = {1000 * i + n: f"{words(17 * i)} {text} {words(200)}" for n, text in items.items() for i in range(8)}
+    halves = {90_000 + n: f"{words(40)} {text[:len(text) // 2]} {words(1600)}" for n, text in items.items()}
+    table = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = find_test_items(documents(texts | halves), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((1000 * i + n, n) for n in items for i in range(8))
+    assert min(r.score for r in found) > 0.99

@@ -1,10 +1,10 @@
 """Benchmark decontamination: find training passages that hold test items.
 
-The test items, not the corpus, are indexed. Every passage of every document is a query: its BM25
-score against an item is divided by the score of the item's own text, so one threshold fits short
-and long items. Block maxima bound the scores of a passage for groups of items, and only groups
+The test items, not the corpus, are indexed, long ones in parts that fit into a passage. Every
+passage of every document is a query: its BM25 score against a part is divided by the score of the
+part's own text, so one threshold fits short and long items. Block maxima bound the scores of a passage for groups of items, and only groups
 that can reach the threshold are scored. What reaches it is verified: both the question and the
-answer must stand near the passage.
+answer of the whole item must stand near the passage.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from vectorloom.llm.words import WordCache, map_texts
 K1, B = 1.2, 0.75
 # Words in a passage, and from one passage to the next.
 PASSAGE, STEP = 128, 64
+# Words in an indexed part of an item at most: a copy of it lies whole in one of the passages.
+PART = PASSAGE - STEP
 LEAST_SCORE = 0.5
 ITEMS_IN_BLOCK = 8
 # Word sequences of this length show that a part of an item was copied, and the share that must be there.
@@ -54,20 +56,23 @@ def runs_of(words: np.ndarray) -> np.ndarray:
 
 
 class TestItems:
-    """Test items in a block-max index of BM25 impacts, relative to each item's own score."""
+    """Parts of test items in a block-max index of BM25 impacts, relative to each part's own score."""
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = [item_words(text) for _, text in items]
         self.ids = [i for i, _ in items]
         self.words = {w: n for n, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
         self.texts = [np.array([self.words[w] for w in t], np.int64) for t in texts]
-        seen = Counter(w for t in self.texts for w in set(t.tolist()))
-        mean = max(1.0, float(np.mean([len(t) for t in texts]))) if texts else 1.0
+        parts = [(i, p) for i, t in enumerate(self.texts) for p in np.array_split(t, max(1, -(-len(t) // PART)))]
+        # The item that each part belongs to.
+        self.owners = np.array([i for i, _ in parts], np.int64)
+        seen = Counter(w for _, p in parts for w in set(p.tolist()))
+        mean = max(1.0, float(np.mean([len(p) for _, p in parts]))) if parts else 1.0
         entries, terms, impacts = [], [], []
-        for i, text in enumerate(self.texts):
-            own, counts = np.unique(text, return_counts=True)
-            idf = np.array([np.log(1 + (len(items) - seen[w] + 0.5) / (seen[w] + 0.5)) for w in own.tolist()])
-            impact = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(text) / mean))
+        for i, (_, part) in enumerate(parts):
+            own, counts = np.unique(part, return_counts=True)
+            idf = np.array([np.log(1 + (len(parts) - seen[w] + 0.5) / (seen[w] + 0.5)) for w in own.tolist()])
+            impact = idf * counts * (K1 + 1) / (counts + K1 * (1 - B + B * len(part) / mean))
             entries.append(np.full(len(own), i))
             terms.append(own)
             impacts.append(impact / max(impact.sum(), 1e-12))
@@ -103,8 +108,11 @@ class TestItems:
         n = max(1, len(self.words))
         pairs = np.unique((passage * n + words[at][:, None])[inside])
         found: dict[int, tuple[float, float, float]] = {}
-        matches = self.index.search_many(pairs // n, pairs % n, LEAST_SCORE)
-        for passage, item, score in zip(*(x.tolist() for x in matches), strict=True):
+        passages, parts, scores = self.index.search_many(pairs // n, pairs % n, LEAST_SCORE)
+        best: dict[tuple[int, int], float] = {}
+        for passage, item, score in zip(passages.tolist(), self.owners[parts].tolist(), scores.tolist(), strict=True):
+            best[passage, item] = max(best.get((passage, item), 0.0), score)
+        for (passage, item), score in best.items():
             start, length = passage * STEP, len(self.texts[item])
             near = runs_of(words[max(0, start - length):start + PASSAGE + length])
             question, answer = (float(np.isin(part, near).mean()) if len(part) else 0.0
@@ -118,7 +126,7 @@ def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Which test items stand in which documents, whole texts searched.
 
     Returns a row per document and item: ``doc_id``, ``item_id``, ``score`` (best BM25 score of a
-    passage, 1 for the item's own text), ``question_overlap`` and ``answer_overlap``. Null and empty
+    passage against a part of the item, 1 for the part's own text), ``question_overlap`` and ``answer_overlap``. Null and empty
     texts and items match nothing; an item without any letter or digit neither. Repeated rows of
     either table count once. Case, punctuation and white space don't matter.
 
