@@ -36,6 +36,16 @@ def test_quality_rules_hold_for_unseen_documents(spark, documents):
     assert 0 < len(model.weights) < 60
 
 
+def test_scores_keep_the_label_shares_where_the_sample_is_small(spark, documents):
+    rng = random.Random(8)
+    texts = {i: " ".join("".join(rng.choices("aeiounrst", k=4)) for _ in range(rng.randrange(20, 60))) for i in range(1000)}
+    docs, labels = documents(texts), spark.createDataFrame([(i, int(i % 10 > 0), int(i % 10 == 0)) for i in texts], "doc_id bigint, quality int, toxic int")
+    model = learn_quality(docs, labels, most=200)
+    good = with_statistics(docs).agg(F.avg(model.score())).first()[0]
+    toxic = score_toxicity(docs, learn_toxicity(docs, labels, most=200)).agg(F.avg("score")).first()[0]
+    assert abs(good - 0.9) < 0.05 and abs(toxic - 0.1) < 0.05
+
+
 def test_quality_without_examples_scores_everything(spark, documents):
     docs = documents({1: "a b", 2: None})
     model = learn_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))

@@ -94,15 +94,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     labels (1 without any).
     """
     sample = cut(with_statistics(labelled_sample(docs, labels, label, most))
-                 .select(F.col("label").cast("double").alias("label"), "statistics"), "examples")
+                 .select(F.col("label").cast("double").alias("label"), "weight", "statistics"), "examples")
     n, good = sample.agg(F.count("*"), F.sum("label")).first()
     if not n or good in (0, n):
         share = (good + 1) / (n + 2) if n else 1 - 1e-3
         return Model(math.log(share / (1 - share)), {})
     features = array_to_vector(F.array(*[F.col(f"statistics.{name}") for name in STATISTICS]))
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(sample.select("label", features.alias("features")))
+    forest = (RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, weightCol="weight")
+              .fit(sample.select("label", "weight", features.alias("features"))))
     rules = list(dict.fromkeys(rule for tree in forest.trees for rule in tree_rules(tree._call_java("rootNode"))))
-    fired = sample.select("label", array_to_vector(F.array(*[rule.column(F.col("statistics")) for rule in rules])).alias("features"))
-    fit = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60).fit(fired)
+    fired = sample.select("label", "weight", array_to_vector(F.array(*[rule.column(F.col("statistics")) for rule in rules])).alias("features"))
+    fit = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60, weightCol="weight").fit(fired)
     weights = {rule: float(weight) for rule, weight in zip(rules, fit.coefficients.toArray(), strict=True) if weight}
     return Model(float(fit.intercept), weights)

@@ -2,7 +2,8 @@
 
 Half of a bounded sample of labelled documents tells which words and word beginnings mark toxic
 texts; the other half is indexed with TF-IDF weights over these terms; how often a term comes makes further terms. A document gets the votes
-of the examples with the highest cosine, weighted by it. As the examples didn't help to choose
+of the examples with the highest cosine, weighted by it and by how many labelled documents each
+example stands for. As the examples didn't help to choose
 the terms, the share of toxic votes is an honest chance.
 """
 
@@ -74,18 +75,19 @@ def marking_terms(examples: DataFrame) -> list[str]:
 class Examples:
     """Labelled examples as unit vectors of the marking terms' idf weights, in a block-max index."""
 
-    def __init__(self, terms: list[str], rows: list[tuple[int, int, list[int]]]):
+    def __init__(self, terms: list[str], rows: list[tuple[int, int, float, list[int]]]):
         self.terms = {t: i for i, t in enumerate(terms)}
         self.plain = {t.rpartition(" ")[0] for t in terms}
-        marked = [r for r in rows if r[2]]
-        unmarked = [label for _, label, found in rows if not found]
-        self.base = (sum(unmarked) + 0.01) / (len(unmarked) + 1)
+        marked = [r for r in rows if r[3]]
+        unmarked = [(label, weight) for _, label, weight, found in rows if not found]
+        self.base = (sum(label * weight for label, weight in unmarked) + 0.01) / (sum(weight for _, weight in unmarked) + 1)
         self.ids, self.labels = [r[0] for r in marked], np.array([r[1] for r in marked], float)
-        lengths = [len(r[2]) for r in marked]
-        found = np.fromiter(chain.from_iterable(r[2] for r in marked), np.int64, sum(lengths))
+        self.votes = np.array([r[2] for r in marked], float)
+        lengths = [len(r[3]) for r in marked]
+        found = np.fromiter(chain.from_iterable(r[3] for r in marked), np.int64, sum(lengths))
         self.idf = np.log(1 + (len(marked) + 1) / (np.bincount(found, minlength=len(terms)) + 0.5))
         self.index = BlockMaxIndex(np.repeat(np.arange(len(marked)), lengths), found,
-                                   np.concatenate([self.weights(r[2]) for r in marked] or [np.empty(0)]), len(terms))
+                                   np.concatenate([self.weights(r[3]) for r in marked] or [np.empty(0)]), len(terms))
 
     def weights(self, found: list[int]) -> np.ndarray:
         weights = self.idf[found]
@@ -106,8 +108,9 @@ class Examples:
         if not found or not self.ids:
             return self.base, []
         nearest, cosines = self.index.search(np.array(found), self.weights(found), 0.0, NEIGHBOURS)
-        votes = (cosines * self.labels[nearest]).sum() + PRIOR_VOTES * self.base
-        return float(votes / (cosines.sum() + PRIOR_VOTES)), [self.ids[i] for i in nearest.tolist()]
+        votes = cosines * self.votes[nearest]
+        toxic = (votes * self.labels[nearest]).sum() + PRIOR_VOTES * self.base
+        return float(toxic / (votes.sum() + PRIOR_VOTES)), [self.ids[i] for i in nearest.tolist()]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MOST_EXAMPLES) -> Examples:
@@ -122,10 +125,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", mos
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [marks(t) for t in batch.column("text").to_pylist()]
-            return pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
-                                   names=["doc_id", "label", "found"])
+            return pa.record_batch([batch.column("doc_id"), batch.column("label"), batch.column("weight"),
+                                    pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "label", "weight", "found"])
         return run
-    rows = map_texts(sample.where(half == 1), make, "doc_id bigint, label int, found array<int>").orderBy("doc_id")
+    rows = map_texts(sample.where(half == 1), make, "doc_id bigint, label int, weight double, found array<int>").orderBy("doc_id")
     return Examples(terms, [tuple(r) for r in rows.collect()])
 
 
