@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+import regex
 
 from vectorloom.llm.block_max import BlockMaxIndex
 from vectorloom.llm.decontamination import find_test_items
@@ -30,6 +31,26 @@ def test_values_keep_their_format_and_stay_linked(value):
     assert [kind for kind, _, _ in pseudonymise(first, KEY)[1]] == [spans[0][0]]
 
 
+# The phone numbers are made up for this test.
+@pytest.mark.parametrize("value", ["+33 1 42 68 53 00", "+33 (0)1 42 68 53 00", "+34 612 34 56 78", "+49 170 1234567", "+49 (0)30 123456", "+49 30 123 456 78",
+                                   "+44 20 7946 0958", "+352 27 12 34", "+4917012345678", "01 42 68 53 00", "01.42.68.53.00", "020 7946 0958",
+                                   "0161 496 0000", "07700 900123", "0170 1234567", "0170 123 45 67", "030/123456", "(030) 123456", "030 123456-78",
+                                   "(0161) 496 0000", "672-555-0196"])
+def test_phone_numbers_of_many_countries_are_replaced_whole(value):
+    text, spans = pseudonymise(f"Tel. {value}, 3 items", KEY)
+    new = text.removeprefix("Tel. ").removesuffix(", 3 items")
+    assert spans == [("phone", 5, 5 + len(value))] and new != value
+    assert [c if not c.isdigit() else "0" for c in new] == [c if not c.isdigit() else "0" for c in value]
+    assert pseudonymise(new, KEY)[1] == [("phone", 0, len(value))]
+    prefix = regex.match(r"\+\d+(?=\D)(?: \(0\))?|\(?0|", value).group()
+    assert new.startswith(prefix)
+
+
+def test_numbers_that_are_no_phone_numbers_stay():
+    text = "ISBN 0-306-40615-2, ISSN 0317-8471, 0.25 1234567, 05 12 34, 1 234 567 890, +12 345, 00 11 22 33 44"
+    assert pseudonymise(text, KEY) == (text, [])
+
+
 def test_numbers_that_fail_their_check_stay():
     text = "4111111111111112 300.1.2.3 2021-02-30 000-12-3456 1234567 version 2.0.1 GB00 WEST 1234 5698 7654 32"
     assert pseudonymise(text, KEY) == (text, [])

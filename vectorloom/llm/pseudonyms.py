@@ -109,12 +109,21 @@ def date(found: str, key: bytes) -> str | None:
 
 
 def phone(found: str, key: bytes) -> str | None:
-    """The country code stays; the subscriber's number is permuted."""
-    code = regex.match(r"\+\d{1,3}(?=\D)|\+\d|", found).group()
+    """The country code stays, and so does the 0 before an area code; the rest of the number is permuted."""
+    code = regex.match(r"\+\d{1,3}(?=\D)(?:[ .-]?\(0\))?|\+\d|", found).group()
     digits = only_digits(found[len(code):])
-    if not 7 <= len(digits) <= 12:
+    if not (8 <= len(only_digits(found)) <= 15 if code else 7 <= len(digits) <= 15):
         return None
-    return code + refill(found[len(code):], permute_letters(digits, key, "phone"))
+    new = permute_letters(digits, key, "phone")
+    # Permuting again until the kind of number is the same keeps the mapping one-to-one.
+    while not code and with_area(new) != with_area(digits):
+        new = permute_letters(new, key, "phone")
+    return code + refill(found[len(code):], new)
+
+
+def with_area(digits: str) -> bool:
+    """Whether a number without country code begins with the 0 of an area code."""
+    return digits[0] == "0" != digits[1]
 
 
 def social_security(found: str, key: bytes) -> str | None:
@@ -145,6 +154,17 @@ def mail(found: str, key: bytes) -> str:
     return f"{permute_letters(name, key, 'mail name')}@{permute_letters(inner, key, 'mail domain')}{dot}{top}"
 
 
+# Phone numbers, the first form that fits. Where a country's numbers have a fixed length, digits that follow are left alone.
+PHONES = (
+    r"\+1[ .-]?\(?\d{3}\)?(?:[ .-]?\d){7}",
+    r"\+3[34][ .\u00a0\u202f-]?(?:\(0\)[ .-]?)?\d(?:[ .\u00a0\u202f-]?\d){8}",
+    r"\+\d(?:[ ./\u00a0\u202f-]?\(?\d\)?){7,14}",
+    r"0[1-9](?:[ .\u00a0\u202f-]\d{2}){4}",
+    r"0[1-9]\d[ -]\d{4}[ -]\d{4}",
+    r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}",
+    r"\d{3}[ .-]\d{3}[ .-]\d{4}",
+    r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}[ /-])(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d{2,3}){2,3})",
+)
 # Tried in this order at each place of a text; a value that fails its check is left as it is.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail),
@@ -153,8 +173,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "date": (r"(?<![\w./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w]|[./-]\d)", date),
     "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)", social_security),
     "card": (r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)", card),
-    "phone": (r"(?<![\w.+-])(?:(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)|\+\d{1,3}[ .-]?\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}"
-              r"|\d{3}[ .-]\d{3}[ .-]\d{4}|\+\d{8,14})(?![\w]|[.-]\d)", phone),
+    "phone": (rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w]|[.-]\d)", phone),
 }
 PATTERNS = {kind: regex.compile(pattern) for kind, (pattern, _) in FORMATS.items()}
 HINTS = regex.compile(r"\d[^\n]{0,3}\d|@")
