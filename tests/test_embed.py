@@ -9,6 +9,7 @@ from vectorloom.functions.standin import StandInModel, stand_in_vector
 from vectorloom.operators import embed as E
 from vectorloom.operators.corpus import prepare
 from vectorloom.plans import embed_jobs
+from vectorloom.plans.corpus_jobs import prepared_size
 
 
 # The test model below runs in Python workers, which cannot import this test module.
@@ -182,3 +183,10 @@ def test_variants_are_written_partitioned_by_model_and_dim(spark, sf001):
         assert any(f"/model={model}/dim={dim}/" in f for f in files)
     assert out.select("model", "dim").distinct().count() == 3
     assert out.groupBy("model", "dim", "position").count().filter("count > 1").count() == 0
+
+
+def test_a_continued_run_covers_the_whole_corpus(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    total = prepared_size(spark, folder)
+    assert total > 10_000
+    assert embed_jobs.embed_run(spark, folder, dim=4).agg(F.sum("rows")).first()[0] == total

@@ -170,13 +170,14 @@ def embed_retry_failed(spark: SparkSession, tables_dir: str, root: str = DEFAULT
 
 
 def embed_run(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, model: str = "te-large",
-              dim: int = 64, skip: int = 0, nrows: int = 10_000, chunk: int = 50,
+              dim: int = 64, skip: int = 0, nrows: int = 1 << 62, chunk: int = 50,
               retry_failed: bool = False) -> DataFrame:
     """Continue the recorded run of a worker with the stand-in model, against the recorded store.
 
     Chunks whose shard the store already holds are skipped (and reported as successes); the
     rest are called and written under a fresh folder. With ``retry_failed`` only the failures
-    of the worker's latest report are called. Returns one outcome per planned chunk.
+    of the worker's latest report are called. All prepared rows are planned unless ``skip`` and
+    ``nrows`` say otherwise. Returns one outcome per planned chunk.
     """
     rows, _ = prepared(spark, tables_dir)
     base = fresh_dir(spark, "embed-continue")
