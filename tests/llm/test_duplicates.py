@@ -119,3 +119,14 @@ def test_a_copied_passage_goes_from_within_a_new_line(documents):
     passage = "The first of its sentences is copied. The second one is copied as well. "
     rows = remove_repeated_lines(documents({1: passage, 2: f"These words are new here. {passage}So are these five words."})).collect()
     assert {r.doc_id: r.text for r in rows} == {1: passage, 2: "These words are new here. So are these five words."}
+
+
+def test_a_copied_list_goes_though_its_lines_are_short(documents):
+    menu = "".join(f"Item {i}\n\n" for i in range(40))
+    few = "".join(f"Item {i}\n" for i in range(20))
+    texts = {1: f"One list:\n{menu}", 2: f"These words are new here.\nOther list:\n{menu}The end.", 3: few, 4: "word.!! word!!\n" * 90}
+    rows = {r.doc_id: r for r in remove_repeated_lines(documents(texts)).collect()}
+    assert rows[1].text == texts[1] and rows[3].text == few
+    assert rows[2].text.split() == "These words are new here. Other list: The end.".split()
+    assert [texts[2][a:b] for _, a, b in rows[2].removed] == [f"Item {i}\n" for i in range(40)]
+    assert rows[4].text.split() == ["word.!!", "word!!"]
