@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.llm import bpe
+from vectorloom.llm.alignment import align_tokenizers, read_file
+from vectorloom.llm.common_lines import common_line_bitmaps, keep_lines
 from vectorloom.llm.decontamination import find_test_items
 from vectorloom.llm.near_duplicates import near_duplicates
 from vectorloom.llm.pseudonyms import pseudonymise_documents
@@ -91,3 +93,16 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (shards_by_bytes(table(spark, tables_dir, "documents"), 24)
             .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document without the lines that at least three documents share."""
+    docs = table(spark, tables_dir, "documents")
+    return (keep_lines(docs, common_line_bitmaps(docs))
+            .select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies overlap in every document."""
+    per_doc, _ = align_tokenizers(table(spark, tables_dir, "documents"), read_file("byte_bpe_50k.json").decode(), read_file("piece_bpe_32k.model"))
+    return per_doc

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 
 # Characters of text handled at once in a Python worker; one longer text is a slice of its own.
@@ -38,6 +39,23 @@ class WordCache(dict):
             self.clear()
 
 
+def share(sc: SparkContext, value: object) -> Callable[[], object]:
+    """Broadcast an object; tasks call the result to get the one copy of their Python worker.
+
+    The object travels with the code of its class, so executors need no copy of this package, and what
+    it remembers serves later tasks too.
+    """
+    shared = sc.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get():
+        held = shared.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["pickled"])
+            del held["pickled"]
+        return held["value"]
+    return get
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
               text: str = "text") -> DataFrame:
     """Apply a function to record batches that hold a bounded amount of text.
