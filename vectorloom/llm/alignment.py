@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,37 +79,40 @@ class Aligner:
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in v]) for v in (self.bytes_a, self.bytes_b))
+        self.written = np.array([f"{i}{sign}" for n, signs in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for i in range(n) for sign in signs],
+                                object)
 
     def align(self, texts: list[str]) -> None:
         """Remember for each text its groups in writing, its packed pairs, and how many tokens and groups it has."""
         encoded = zip(texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False), self.b.encode(texts, num_threads=1),
                       strict=True)
-        good = []
-        for text, a, b in encoded:
-            a, whole = a.ids, (" " + text).encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b)):
-                good.append((text, a, b))
-            else:
-                self.known[text] = None
+        # A byte-level vocabulary restores every text, the other may not.
+        good = [(text, a.ids, b) for text, a, b in encoded if b"".join(map(self.bytes_b.__getitem__, b)) == (" " + text).encode()]
+        if len(good) < len(texts):
+            self.known.update(dict.fromkeys(texts))
         if not good:
             return
-        flat_a, flat_b = (np.concatenate([g[i] for g in good]).astype(np.int64) for i in (1, 2))
-        ends_a, ends_b = np.cumsum(self.sizes_a[flat_a]), np.cumsum(self.sizes_b[flat_b])
+        texts, ids_a, ids_b = zip(*good, strict=True)
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        twice = ends[1:] == ends[:-1]
+        common, ends = ends[1:][twice], ends[np.r_[True, ~twice]]
         # Between two neighbouring token ends lies exactly one pair of overlapping tokens.
-        ends = np.union1d(ends_a, ends_b)
-        pairs = pair_codes(flat_a[np.searchsorted(ends_a, ends)], flat_b[np.searchsorted(ends_b, ends)], *self.vocabulary_sizes())
-        common = np.intersect1d(ends_a, ends_b)
-        names_a, names_b = list(map(str, flat_a.tolist())), list(map(str, flat_b.tolist()))
-        groups, last_a, last_b = [], 0, 0
-        for to_a, to_b in zip((np.searchsorted(ends_a, common) + 1).tolist(), (np.searchsorted(ends_b, common) + 1).tolist(), strict=True):
-            groups.append(f"{','.join(names_a[last_a:to_a])}|{','.join(names_b[last_b:to_b])}")
-            last_a, last_b = to_a, to_b
-        last = ends_a[np.cumsum([len(a) for _, a, _ in good]) - 1]
-        group, link = 0, 0
-        for (text, a, b), to_group, to_link in zip(good, (np.searchsorted(common, last) + 1).tolist(),
-                                                   (np.searchsorted(ends, last) + 1).tolist(), strict=True):
-            self.known[text] = ";".join(groups[group:to_group]), pairs[link:to_link].tobytes(), len(a), len(b), to_group - group
-            group, link = to_group, to_link
+        pairs = pair_codes(a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)], *self.vocabulary_sizes()).tobytes()
+        # In writing, the tokens of A of a group come before those of B; the last of each has another sign behind it.
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = 2 * a + (common[group_a] == ends_a)
+        order[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = 2 * (len(self.bytes_a) + b) + (common[group_b] == ends_b)
+        written = self.written[order].tolist()
+        last = ends_a[np.cumsum(n_a) - 1]
+        token = group = link = 0
+        for text, in_a, in_b, to_group, to_link in zip(texts, n_a.tolist(), n_b.tolist(), (np.searchsorted(common, last) + 1).tolist(),
+                                                       (8 * np.searchsorted(ends, last) + 8).tolist(), strict=True):
+            self.known[text] = "".join(written[token:token + in_a + in_b]), pairs[link:to_link], in_a, in_b, to_group - group
+            token, group, link = token + in_a + in_b, to_group, to_link
 
     def vocabulary_sizes(self) -> tuple[int, int]:
         return len(self.bytes_a), len(self.bytes_b)
@@ -119,14 +123,15 @@ class Aligner:
             self.load()
         if len(self.known) > KNOWN_TEXTS:
             self.known = {}
-        pieces = [CUT.split(t) if t else [] for t in texts]
+        pieces = [cut_text(t) if t else [] for t in texts]
         distinct = dict.fromkeys(p for parts in pieces for p in parts)
         if new := [p for p in distinct if p not in self.known]:
             self.align(new)
         entries = [self.known[p] or ("", b"", -1, 0, 0) for p in distinct]
         place = {p: i for i, p in enumerate(distinct)}
         written = [e[0] for e in entries]
-        counts = np.array([(e[2], e[3], e[4], len(e[1]) // 8) for e in entries], np.int64).reshape(-1, 4)
+        counts = np.column_stack([np.fromiter((e[i] for e in entries), np.int64, len(entries)) for i in (2, 3, 4)]
+                                 + [np.fromiter((len(e[1]) // 8 for e in entries), np.int64, len(entries))])
         links = np.frombuffer(b"".join(e[1] for e in entries), np.int64)
         starts = np.cumsum(counts[:, 3]) - counts[:, 3]
         rows, used, owner = [], [], []
@@ -135,7 +140,7 @@ class Aligner:
             if not parts or (counts[at, 0] < 0).any():
                 rows.append((0, 0, 0, 0, ""))
                 continue
-            digest = hashlib.sha256(";".join(map(written.__getitem__, at.tolist())).encode()).hexdigest()
+            digest = hashlib.sha256("".join(map(written.__getitem__, at.tolist()))[:-1].encode()).hexdigest()
             rows.append((*counts[at].sum(axis=0).tolist(), digest))
             used.append(at)
             owner.append(np.full(len(at), i))
@@ -147,6 +152,12 @@ class Aligner:
         return rows, links[np.repeat(starts[used], n) + inside], np.repeat(owner, n)
 
 
+def cut_text(text: str) -> list[str]:
+    """Cut a text at single spaces; where white space is otherwise plain, any space is one."""
+    plain = "\n".join([" ".join(line.split()) for line in text.split("\n")]) == text
+    return text.split(" ") if plain else CUT.split(text)
+
+
 def pair_codes(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> np.ndarray:
     """One number per token pair, ordered by part of A, then token of A, then token of B.
 
