@@ -7,6 +7,7 @@ import regex
 from vectorloom.llm.block_max import BlockMaxIndex
 from vectorloom.llm.decontamination import find_test_items
 from vectorloom.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymise_documents
+from vectorloom.llm.queries import pseudonym_key
 from vectorloom.llm.url_filter import judge_urls
 
 KEY = b"key"
@@ -57,6 +58,34 @@ def test_numbers_that_fail_their_check_stay():
     assert luhn_digit("411111111111111") == "1"
 
 
+# Made-up numbers with valid check digits, followed by what often stands behind them.
+@pytest.mark.parametrize(("value", "behind", "kind"), [
+    ("4111 1111 1111 1111", " 12/27", "card"), ("4111 1111 1111 1111", " 123", "card"), ("4111-1111-1111-1111", "-12", "card"),
+    ("3782 822463 10005", " 05 27", "card"), ("BE68 5390 0754 7034", " EUR", "iban"), ("ES91 2100 0418 4502 0005 1332", " BIC", "iban"),
+    ("GB82 WEST 1234 5698 7654 32", " PAID 2024", "iban")])
+def test_numbers_are_replaced_whole_whatever_follows(value, behind, kind):
+    text, spans = pseudonymise(f"see 12 {value}{behind}", KEY)
+    assert spans == [(kind, 7, 7 + len(value))] and text.endswith(behind)
+    assert text[:7] == "see 12 " and text[7:7 + len(value)] != value
+
+
+def test_long_names_and_other_digits_are_no_trouble():
+    name = "a" * 300 + "@example.com"
+    text, spans = pseudonymise(f"{name} {name}", KEY)
+    assert len(spans) == 2 and len(set(text.split())) == 1 and len(text) == 625 and "aaa" not in text
+    odd = "00\u0660-12-3456 \u0661\u0662/\u0661\u0662/2020 4111 1111 1111 111\u0661 \u0663.1.2.3"
+    assert pseudonymise(odd, KEY) == (odd, [])
+
+
+def test_without_a_key_every_run_has_its_own(spark):
+    assert pseudonym_key(spark) != pseudonym_key(spark)
+    spark.conf.set("spark.vectorloom.pseudonym.key", "mine")
+    try:
+        assert pseudonym_key(spark) == "mine"
+    finally:
+        spark.conf.unset("spark.vectorloom.pseudonym.key")
+
+
 def test_documents_keep_rows_and_columns(documents):
     rows = pseudonymise_documents(documents([(1, None), (None, "9.8.7.6"), (3, ""), (3, "")]), "k").collect()
     assert sorted((r.doc_id or 0, r.label, len(r.replaced)) for r in rows) == [(0, "own", 1), (1, "own", 0), (3, "own", 0), (3, "own", 0)]

@@ -22,7 +22,7 @@ import pyarrow.fs
 import regex
 from pyspark.sql import DataFrame
 
-from vectorloom.llm.words import map_texts
+from vectorloom.llm.words import map_texts, share
 
 NO_RULE = 2**62
 # Letters from which a word is merged with a queue.
@@ -222,10 +222,10 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     The vocabulary is broadcast: one file of a few megabytes, whatever the size of the corpus. The
     encoder in it stays with its Python worker, so later tasks find the words of earlier ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(WordBpe(definition)))
+    get = share(docs.sparkSession.sparkContext, Encoder(WordBpe(definition)))
 
     def make():
-        encoder = shared.value
+        encoder = get()
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids = encoder(batch.column("text").to_pylist())

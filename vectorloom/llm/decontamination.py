@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.llm.block_max import BlockMaxIndex
-from vectorloom.llm.words import WordCache, map_texts
+from vectorloom.llm.words import WordCache, map_texts, share
 
 K1, B = 1.2, 0.75
 # Words in a passage, and from one passage to the next.
@@ -140,15 +140,15 @@ def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = spark.createDataFrame([], schema)
     for turn in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).orderBy("item_id", "text")
-        shared = spark.sparkContext.broadcast(TestItems([tuple(r) for r in part.collect()]))
-        found = found.union(search_documents(docs, shared, schema))
+        get = share(spark.sparkContext, TestItems([tuple(r) for r in part.collect()]))
+        found = found.union(search_documents(docs, get, schema))
     return found.groupBy("doc_id", "item_id").agg(*[F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")])
 
 
-def search_documents(docs: DataFrame, shared, schema: str) -> DataFrame:
+def search_documents(docs: DataFrame, get, schema: str) -> DataFrame:
     def make():
         # Stays with the Python worker, so later tasks find the words of earlier ones.
-        known = shared.value
+        known = get()
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = [(doc_id, known.ids[item], *values)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from vectorloom.llm.words import map_texts
 
 ROUNDS = 8
+# Longer values are permuted in pieces.
+MOST_LETTERS = 64
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 DIGITS, SMALL, LARGE = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -45,6 +47,9 @@ def permute(value: int, count: int, key: bytes, kind: str) -> int:
 
 def permute_letters(text: str, key: bytes, kind: str) -> str:
     """Permute the digits and plain letters of a string; everything else stays where it is."""
+    if len(text) > MOST_LETTERS:
+        pieces = (text[at:at + MOST_LETTERS] for at in range(0, len(text), MOST_LETTERS))
+        return "".join(permute_letters(piece, key, f"{kind} {i}") for i, piece in enumerate(pieces))
     alphabets = [next((a for a in (DIGITS, SMALL, LARGE) if c in a), c) for c in text]
     value, count = 0, 1
     for c, alphabet in zip(text, alphabets, strict=True):
@@ -138,13 +143,15 @@ def social_security(found: str, key: bytes) -> str | None:
 
 
 def iban(found: str, key: bytes) -> str | None:
-    plain = found.replace(" ", "")
+    """Other capitals or digits may follow the number, so the longest valid beginning counts."""
     number = lambda s: int("".join(str(int(c, 36)) for c in s))
-    if not 15 <= len(plain) <= 34 or number(plain[4:] + plain[:4]) % 97 != 1:
-        return None
-    account = permute_letters(plain[4:], key, "iban" + plain[:2])
-    new = iter(f"{plain[:2]}{98 - number(account + plain[:2] + '00') % 97:02}{account}")
-    return "".join(c if c == " " else next(new) for c in found)
+    for end in (len(found), *(m.start() for m in regex.finditer("(?r) ", found))):
+        plain = found[:end].replace(" ", "")
+        if 15 <= len(plain) <= 34 and number(plain[4:] + plain[:4]) % 97 == 1:
+            account = permute_letters(plain[4:], key, "iban" + plain[:2])
+            new = iter(f"{plain[:2]}{98 - number(account + plain[:2] + '00') % 97:02}{account}")
+            return "".join(c if c == " " else next(new) for c in found[:end])
+    return None
 
 
 def mail(found: str, key: bytes) -> str:
@@ -165,17 +172,21 @@ PHONES = (
     r"\d{3}[ .-]\d{3}[ .-]\d{4}",
     r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}[ /-])(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d{2,3}){2,3})",
 )
+# The usual groups of digits of a card, which may stand among others, as before an expiry date.
+CARD_GROUPS = r"(?<![\w.+])(?:[2-6]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}|3[47]\d{2}([ -]?)\d{6}\2\d{5})(?!\w)"
 # Tried in this order at each place of a text; a value that fails its check is left as it is.
-FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail),
-    "iban": (r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", iban),
-    "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address),
-    "date": (r"(?<![\w./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w]|[./-]\d)", date),
-    "social_security": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)", social_security),
-    "card": (r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)", card),
-    "phone": (rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w]|[.-]\d)", phone),
-}
-PATTERNS = {kind: regex.compile(pattern) for kind, (pattern, _) in FORMATS.items()}
+FORMATS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
+    ("mail", r"(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail),
+    ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", iban),
+    ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", address),
+    ("date", r"(?<![\w./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\w]|[./-]\d)", date),
+    ("social_security", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)", social_security),
+    ("card", CARD_GROUPS, card),
+    ("card", r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)", card),
+    ("phone", rf"(?<![\w.+-])(?:{'|'.join(PHONES)})(?![\w]|[.-]\d)", phone),
+)
+# Only the digits 0 to 9 make numbers.
+PATTERNS = [(kind, regex.compile(pattern.replace(r"\d", "[0-9]")), change, pattern is CARD_GROUPS) for kind, pattern, change in FORMATS]
 HINTS = regex.compile(r"\d[^\n]{0,3}\d|@")
 
 
@@ -183,11 +194,12 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
     """The text with its personal values replaced, and the kind, start and end of each in the original."""
     found: list[tuple[int, int, str, str]] = []
     if HINTS.search(text):
-        for kind, (_, change) in FORMATS.items():
-            for match in PATTERNS[kind].finditer(text):
+        for kind, pattern, change, overlapped in PATTERNS:
+            for match in pattern.finditer(text, overlapped=overlapped):
                 start, end = match.span()
                 if all(end <= a or start >= b for a, b, _, _ in found) and (new := change(match.group(), key)) is not None:
-                    found.append((start, end, kind, new))
+                    # An account number may end before what was found does.
+                    found.append((start, start + len(new) if kind == "iban" else end, kind, new))
     parts, at = [], 0
     for start, end, _, new in sorted(found):
         parts += [text[at:start], new]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind the pseudonyms, from the session; set your own before publishing anything."""
-    return spark.conf.get("spark.vectorloom.pseudonym.key", "unset")
+    """The secret behind the pseudonyms, from the session; without one, a random key that nobody keeps.
+
+    Set a key to get the same pseudonyms in every run.
+    """
+    return spark.conf.get("spark.vectorloom.pseudonym.key", None) or secrets.token_hex(32)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.llm.block_max import BlockMaxIndex
 from vectorloom.llm.labelled import labelled_sample
-from vectorloom.llm.words import WordCache, map_texts
+from vectorloom.llm.words import WordCache, map_texts, share
 from vectorloom.session import cut
 
 MOST_EXAMPLES = 20_000
@@ -139,10 +139,10 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     such examples. Repeated rows get equal scores; other columns are ignored. The examples are
     broadcast; the sample they come from bounds their size.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)
+    get = share(docs.sparkSession.sparkContext, examples)
 
     def make():
-        known = shared.value
+        known = get()
         marks = known.marks()
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
