@@ -21,11 +21,20 @@ from vectorloom.session import cut
 LEAST_QUALITY = 0.5
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns in one, so that none is taken for a column of an operator."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("set_aside"))
+
+
+def put_back(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col("set_aside")[c].alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     model = learn_quality(docs, table(spark, tables_dir, "labels"))
-    columns = docs.columns
-    return with_statistics(docs).where(model.score() >= LEAST_QUALITY).select(*columns)
+    return put_back(with_statistics(set_aside(docs)).where(model.score() >= LEAST_QUALITY), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,10 +51,10 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal values by pseudonyms; ``n_chars`` follows the new text."""
-    done = pseudonymise_documents(docs, pseudonym_key(spark))
+    done = put_back(pseudonymise_documents(set_aside(docs), pseudonym_key(spark)), docs.columns)
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return done.select(*docs.columns)
+    return done
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
