@@ -46,14 +46,15 @@ class StandInModel:
     """A batch embedding model with the stand-in formula, optionally failing on a rule.
 
     ``fail_over_chars`` makes a call fail when one of its inputs is longer than that many
-    characters (a model's input limit). ``fail_every``/``wave`` make the call for a chunk fail
+    characters (a model's input limit), with the error ``refusal`` if given. ``fail_every``/``wave`` make the call for a chunk fail
     when ``(chunk_start // chunk_size + wave) % fail_every == 0``, an outage that moves with
     each wave. Calls are deterministic, so a failure repeats on every attempt of the same wave.
     """
 
     def __init__(self, fail_over_chars: int | None = None, fail_every: int | None = None,
-                 wave: int = 1, chunk_size: int = 50):
+                 wave: int = 1, chunk_size: int = 50, refusal: str | None = None):
         self.fail_over_chars = fail_over_chars
+        self.refusal = refusal
         self.fail_every = fail_every
         self.wave = wave
         self.chunk_size = chunk_size
@@ -62,7 +63,7 @@ class StandInModel:
         if self.fail_over_chars is not None:
             longest = max((len(t) for t in texts), default=0)
             if longest > self.fail_over_chars:
-                raise ValueError(f"input of {longest} characters exceeds the model limit of "
+                raise ValueError(self.refusal or f"input of {longest} characters exceeds the model limit of "
                                  f"{self.fail_over_chars}")
         if self.fail_every is not None and chunk_start is not None:
             if (chunk_start // self.chunk_size + self.wave) % self.fail_every == 0:

@@ -1,22 +1,24 @@
 """Embedding in resumable chunks: one model call per chunk, shards written whole, a report per run.
 
-The planned rows (position, chunk_start, input) are grouped by (model, dim, chunk_start) and
-each group, at most one chunk of rows, becomes one ``applyInPandas`` call. Inside it the model
-is called with the chunk's inputs in position order, up to ``max_attempts`` times with backoff;
-every reply is checked for one vector per input and for each vector's length. A good reply is
-written as ``<root>/<model>/embedded_kb_dim_<dim>_<start>_<rows>.npy`` through a temporary
-file and a rename; a chunk whose attempts all fail yields a failure outcome and the other
-chunks go on. Only outcomes travel back through Spark, and they are written to a table at
+The planned rows (position, chunk_start, input) are grouped by chunk and each group, at most one
+chunk of rows, becomes one ``applyInPandas`` call. Inside it the model is called with the chunk's
+inputs in position order, up to ``max_attempts`` times with backoff; every reply is checked for one
+vector per input and for each vector's length. A good reply is written as
+``<root>/<model>/embedded_kb_dim_<dim>_<start>_<rows>.npy`` through a temporary file and a rename; a
+chunk whose attempts all fail yields a failure outcome and the other chunks go on. With ``isolate``, a
+refused chunk is halved until the refused rows stand alone, and each run of good rows between them
+is a shard of its own. Only outcomes travel back through Spark, and they are written to a table at
 once, so no later action can call the (paid) model again.
 
-Resume is an anti-join of the planned chunks against the shard names already stored; the
-skipped chunks are reported as successes, as earlier runs did. Model calls are at-least-once
-(a lost task is retried), which the atomic shard writes make harmless; speculative execution
-should stay off for these jobs.
+Resume goes by content: beside its shards, each chunk has a record of what they were made from
+(``vectorloom.operators.content``). Unchanged chunks are skipped and reported as successes; a chunk with
+a changed input is embedded again. Model calls are at-least-once (a lost task is retried), which the
+atomic shard writes make harmless; speculative execution should stay off for these jobs.
 """
 
 from __future__ import annotations
 
+import json
 import random
 import time
 import warnings
@@ -28,10 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorloom.functions import names
+from vectorloom.operators import content
 from vectorloom.sources import npy
 
-OUTCOME_SCHEMA = ("model string, dim int, chunk_start bigint, rows bigint, success boolean, skipped boolean, "
-                  "filename string, error string, attempts int")
+OUTCOME_SCHEMA = ("root string, model string, dim int, chunk_start bigint, rows bigint, success boolean, skipped boolean, "
+                  "filename string, error string, attempts int, refused array<struct<position: bigint, error: string>>")
+CHUNK = ["root", "model", "dim", "chunk_start"]
 
 Embedder = Callable[..., Sequence[Sequence[float]]]
 
@@ -76,53 +80,116 @@ def physical(base: str | None, name: str) -> str:
     return f"{base.rstrip('/')}/{name}" if base else name
 
 
-def _chunk_caller(embedder: Embedder, root: str, base: str | None, max_attempts: int,
-                  wait: Callable[[int], float]):
-    def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("position")
-        model = str(pdf["model"].iloc[0])
-        dim = int(pdf["dim"].iloc[0])
-        start = int(pdf["chunk_start"].iloc[0])
-        rows = len(pdf)
-        name = names.shard_name(root, model, dim, start, rows)
-        target = physical(base, name)
-        out = {"model": model, "dim": dim, "chunk_start": start, "rows": rows, "success": True,
-               "skipped": False, "filename": name, "error": None, "attempts": 0}
-        if npy.exists(target):
-            out["skipped"] = True
-            return pd.DataFrame([out])
+def embed_parts(call: Callable[[list[str]], tuple[Sequence, int]], texts: list[str], max_attempts: int,
+                isolate: bool) -> tuple[list, list[str | None], int]:
+    """A vector or an error for every text, and the attempts made.
+
+    With ``isolate``, texts that fail together are halved until each refused one is alone: at most
+    1 + 2 r ceil(log2 n) calls for r refused texts of n. Without, they all fail.
+    """
+    vectors, errors, attempts = [None] * len(texts), [None] * len(texts), 0
+    waiting = [(0, len(texts))] if texts else []
+    while waiting:
+        low, high = waiting.pop()
         try:
-            vectors, attempts = call_with_retry(embedder, pdf["input"].tolist(), model, dim, start,
-                                                max_attempts, wait)
-            npy.write_whole(target, npy.npy_bytes(npy.matrix_of(vectors)))
-            out["attempts"] = attempts
+            vectors[low:high], tries = call(texts[low:high])
+            attempts += tries
         except Exception as exc:
-            out.update(success=False, rows=0, filename=None, error=str(exc), attempts=max_attempts)
-        return pd.DataFrame([out])
+            attempts += max_attempts
+            if isolate and high - low > 1:
+                middle = (low + high) // 2
+                waiting += [(middle, high), (low, middle)]
+            else:
+                errors[low:high] = [str(exc)] * (high - low)
+    return vectors, errors, attempts
+
+
+def runs_of(positions: list[int], vectors: list) -> list[tuple[int, list]]:
+    """First position and vectors of each run of neighbouring positions that have one."""
+    runs: list[tuple[int, list]] = []
+    for position, vector in zip(positions, vectors, strict=True):
+        if vector is None:
+            continue
+        if not runs or runs[-1][0] + len(runs[-1][1]) != position:
+            runs.append((position, []))
+        runs[-1][1].append(vector)
+    return runs
+
+
+def _chunk_caller(embedder: Embedder, base: str | None, max_attempts: int, wait: Callable[[int], float], isolate: bool):
+    def call(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("position")
+        root, model, dim, start = str(pdf["root"].iloc[0]), str(pdf["model"].iloc[0]), int(pdf["dim"].iloc[0]), int(pdf["chunk_start"].iloc[0])
+        rows = dict(zip(pdf["position"].tolist(), pdf["input"].tolist(), strict=True))
+        chunk, inputs = names.shard_name(root, model, dim, start, len(rows)), content.digest(list(rows.values()))
+        outcome = {"root": root, "model": model, "dim": dim, "chunk_start": start, "rows": 0, "success": False, "skipped": False,
+                   "filename": None, "error": None, "attempts": 0, "refused": []}
+
+        def stored(file: str, **more) -> dict:
+            first, n = map(int, file.removesuffix(".npy").split("_")[-2:])
+            return outcome | {"chunk_start": first, "rows": n, "success": True, "filename": file} | more
+
+        target = physical(base, content.record_name(root, model, dim, start))
+        before = content.read_record(target)
+        if before is None and npy.exists(physical(base, chunk)):
+            return pd.DataFrame([stored(chunk, skipped=True)])
+        # Of an unchanged chunk only the refused rows are left to do.
+        same = before is not None and before["inputs"] == inputs
+        kept = before["files"] if same else []
+        todo = {r["position"]: rows[r["position"]] for r in before["refused"]} if same else rows
+        vectors, errors, attempts = embed_parts(
+            lambda texts: call_with_retry(embedder, texts, model, dim, start, max_attempts, wait), list(todo.values()), max_attempts, isolate)
+        refused = [{"position": p, "error": e} for p, e in zip(todo, errors, strict=True) if e is not None]
+        if todo:
+            parts = {names.shard_name(root, model, dim, first, len(part)): part for first, part in runs_of(list(todo), vectors)}
+            files = [*kept, *parts]
+            replaced = sorted({*before["replaced"], *before["files"]} - set(files)) if before else []
+            try:
+                if parts:
+                    content.write_record(target, chunk, None, files, replaced, [])
+                for file, part in parts.items():
+                    npy.write_whole(physical(base, file), npy.npy_bytes(npy.matrix_of(part)))
+                content.write_record(target, chunk, inputs, files, replaced, refused)
+            except Exception as exc:
+                return pd.DataFrame([outcome | {"error": str(exc), "attempts": attempts}])
+        else:
+            parts = {}
+        done = [stored(file, skipped=True) for file in kept] + [stored(file, attempts=attempts) for file in parts]
+        if refused:
+            done.append(outcome | {"error": refused[0]["error"], "attempts": attempts, "refused": refused})
+        return pd.DataFrame(done)
     return call
 
 
+def with_root(planned: DataFrame, root: str) -> DataFrame:
+    """Planned rows of one worker root, unless they name their own."""
+    return planned if "root" in planned.columns else planned.withColumn("root", F.lit(root))
+
+
 def by_chunk(planned: DataFrame, concurrency: int | None = None) -> DataFrame:
     """Spread planned rows over ``concurrency`` tasks by chunk, the number of concurrent model calls.
 
     Model calls cost time, not bytes, so the count is set explicitly: adaptive execution would
     otherwise merge these few small partitions into one task and call the model serially. The
     key is the chunk start alone, so this exchange is not taken for the resume join's own
-    partitioning and removed; the grouping by (model, dim, chunk) that follows is satisfied by it
-    without another shuffle.
+    partitioning and removed; the grouping by chunk that follows is satisfied by it without another
+    shuffle.
     """
     n = concurrency or planned.sparkSession.sparkContext.defaultParallelism * 4
-    return (planned.select("model", "dim", "chunk_start", "position", "input")
-                   .repartition(n, "chunk_start"))
+    return planned.repartition(n, "chunk_start")
 
 
 def call_chunks(planned: DataFrame, embedder: Embedder, root: str, base: str | None = None,
                 max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
-                concurrency: int | None = None) -> DataFrame:
-    """One outcome per (model, dim, chunk_start) group of ``planned`` rows, after calling the model."""
-    return (by_chunk(planned, concurrency)
-                   .groupBy("model", "dim", "chunk_start")
-                   .applyInPandas(_chunk_caller(embedder, root, base, max_attempts, wait), OUTCOME_SCHEMA))
+                concurrency: int | None = None, isolate: bool = False) -> DataFrame:
+    """The outcomes of every chunk of ``planned`` rows, after calling the model.
+
+    A chunk has one outcome: a success with its shard, or a failure. With ``isolate`` it has a success for
+    each shard and a failure that lists the ``refused`` rows. ``attempts`` counts those of the whole chunk.
+    """
+    rows = with_root(planned, root).select(*CHUNK, "position", "input")
+    return (by_chunk(rows, concurrency).groupBy(*CHUNK)
+            .applyInPandas(_chunk_caller(embedder, base, max_attempts, wait, isolate), OUTCOME_SCHEMA))
 
 
 def _row_embedder(embedder: Embedder, max_attempts: int, wait: Callable[[int], float]):
@@ -147,96 +214,115 @@ def embed_rows(planned: DataFrame, embedder: Embedder, max_attempts: int = 3,
     For consumers that store vectors themselves (a stream writing its own batches); a chunk
     whose attempts all fail fails the job, so the batch is retried as a whole.
     """
-    return (by_chunk(planned, concurrency)
+    return (by_chunk(planned.select("model", "dim", "chunk_start", "position", "input"), concurrency)
                    .groupBy("model", "dim", "chunk_start")
                    .applyInPandas(_row_embedder(embedder, max_attempts, wait), EMBEDDED_SCHEMA))
 
 
 def chunks_of(planned: DataFrame) -> DataFrame:
-    """Planned chunks ``(model, dim, chunk_start, rows)`` with their expected shard name."""
-    return planned.groupBy("model", "dim", "chunk_start").agg(F.count(F.lit(1)).alias("rows"))
+    """Planned chunks: their key, number of ``rows``, and the digest of their ``inputs``."""
+    key = [c for c in CHUNK if c in planned.columns]
+    return planned.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), content.digest_col().alias("inputs"))
 
 
 def stored_names(spark: SparkSession, base: str | None, root: str) -> DataFrame:
-    """Finished shard names (relative to ``base``) present under ``<root>/`` right now."""
+    """The chunks stored under ``<root>/`` right now (names relative to ``base``) and what they were made from."""
     folder = physical(base, root)
     if not npy.exists_dir(folder):
-        return spark.createDataFrame([], "shard_file string")
+        return spark.createDataFrame([], "shard_file string, files array<string>, inputs string")
     listed = npy.list_files(spark, folder, "*.npy")
     rel = npy.relative_to("path", base) if base else F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    return listed.select(rel.alias("shard_file"))
+    return content.stored_chunks(listed.select(rel.alias("shard_file")), content.records(spark, folder))
 
 
 def split_done(chunks: DataFrame, stored: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Planned chunks whose exact shard name is stored (done) and the rest (to call)."""
-    named = chunks.withColumn("shard_file", names.shard_name_col(F.lit(root), F.col("model"), F.col("dim"),
-                                                                  F.col("chunk_start"), F.col("rows")))
-    done_names = stored.filter(names.is_final_shard(F.col("shard_file"))).select("shard_file").distinct()
-    done = named.join(done_names, "shard_file", "left_semi")
-    todo = named.join(done_names, "shard_file", "left_anti")
-    return done, todo
+    """Planned chunks that are stored with the same content (done) and the rest (to call).
+
+    ``stored`` lists shard names, and may tell the ``inputs`` digest and the ``files`` of each; where it
+    tells no digest, the name counts alone.
+    """
+    name = names.shard_name_col(F.col("root"), F.col("model"), F.col("dim"), F.col("chunk_start"), F.col("rows"))
+    known = stored.filter(names.is_final_shard(F.col("shard_file")))
+    if "inputs" not in stored.columns:
+        known = known.select("shard_file", F.array("shard_file").alias("files"), F.lit(None).cast("string").alias("inputs"))
+    known = known.groupBy("shard_file").agg(F.max(F.struct("inputs", "files")).alias("known"))
+    named = with_root(chunks, root).withColumn("shard_file", name).join(known, "shard_file", "left")
+    done = F.col("known").isNotNull() & F.coalesce(F.col("known.inputs") == F.col("inputs"), F.lit(True))
+    return (named.where(done).withColumn("files", F.col("known.files")).drop("known", "inputs"),
+            named.where(~done).drop("known", "inputs"))
 
 
 def run_wave(spark: SparkSession, planned: DataFrame, embedder: Embedder, root: str, run_dir: str,
              base: str | None = None, stored: DataFrame | None = None, only: DataFrame | None = None,
              max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
-             concurrency: int | None = None) -> DataFrame:
+             concurrency: int | None = None, isolate: bool = False) -> DataFrame:
     """Resume and call: skip stored chunks, call the rest (or only those in ``only``), keep outcomes.
 
-    ``planned`` holds (model, dim, chunk_start, position, input). The outcome table of the wave,
-    skipped chunks included, is written to ``run_dir/outcomes`` and returned as read back.
+    ``planned`` holds (model, dim, chunk_start, position, input), and ``root`` where several workers' runs
+    go together. The outcome table of the wave, skipped chunks included, is written to
+    ``run_dir/outcomes`` and returned as read back.
     """
+    planned = with_root(planned, root)
     stored = stored_names(spark, base, root) if stored is None else stored
     done, todo = split_done(chunks_of(planned), stored, root)
     if only is not None:
         todo = todo.join(only, ["model", "dim", "chunk_start"], "left_semi")
-    to_call = planned.join(todo.select("model", "dim", "chunk_start"), ["model", "dim", "chunk_start"], "left_semi")
-    called = call_chunks(to_call, embedder, root, base, max_attempts, wait, concurrency)
-    skipped = done.select("model", "dim", "chunk_start", "rows", F.lit(True).alias("success"),
-                          F.lit(True).alias("skipped"), F.col("shard_file").alias("filename"),
-                          F.lit(None).cast("string").alias("error"), F.lit(0).alias("attempts"))
-    outcomes = called.unionByName(skipped)
-    outcomes.write.mode("overwrite").parquet(f"{run_dir}/outcomes")
+    to_call = planned.join(todo.select(*CHUNK), CHUNK, "left_semi")
+    called = call_chunks(to_call, embedder, root, base, max_attempts, wait, concurrency, isolate)
+    file = F.col("filename")
+    skipped = (done.select("root", "model", "dim", F.explode("files").alias("filename"))
+               .select("root", "model", "dim", names.shard_start(file).alias("chunk_start"), names.shard_rows(file).alias("rows"),
+                       F.lit(True).alias("success"), F.lit(True).alias("skipped"), "filename", F.lit(None).cast("string").alias("error"),
+                       F.lit(0).alias("attempts"), F.expr("cast(array() as array<struct<position: bigint, error: string>>)").alias("refused")))
+    called.unionByName(skipped).write.mode("overwrite").parquet(f"{run_dir}/outcomes")
     return spark.read.parquet(f"{run_dir}/outcomes")
 
 
-def report_frame(outcomes: DataFrame, dim: int, timestamp: str) -> DataFrame:
-    """The progress report of one run as one row: timestamp, dimension, summary, outcome lists.
+def refused_rows(outcomes: DataFrame) -> DataFrame:
+    """The rows that the model refused, with its error."""
+    return outcomes.select("root", "model", "dim", F.inline("refused"))
+
+
+def _report_writer(dim: int, base: str | None, now: datetime):
+    def write(root: str, outcomes: pd.DataFrame) -> str | None:
+        listed = [{"success": bool(o.success), "rows": int(o.rows), "chunk_start": int(o.chunk_start), "filename": o.filename, "error": o.error}
+                  for o in outcomes.dropna(subset=["chunk_start"]).sort_values("chunk_start").itertuples()]
+        good, bad = [o for o in listed if o["success"]], [o for o in listed if not o["success"]]
+        report = {"timestamp": now.isoformat(timespec="microseconds"), "embedding_dimension": dim,
+                  "summary": {"successful_chunks": len(good), "failed_chunks": len(bad), "total_rows_processed": sum(o["rows"] for o in good)},
+                  "successful_chunks": good, "failed_chunks": bad}
+        try:
+            npy.write_whole(physical(base, names.report_name(root, dim, now.strftime("%Y%m%d_%H%M%S"))), json.dumps(report).encode())
+        except Exception as exc:
+            return str(exc)
+        return None
+
+    def run(key: tuple, outcomes: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"root": [key[0]], "error": [write(key[0], outcomes)]})
+    return run
 
-    Outcome lists are in submission (chunk start) order. A run's list holds one element per
-    planned chunk, which bounds the report by the run's range.
+
+def write_reports(outcomes: DataFrame, dim: int, roots: Sequence[str] = (), base: str | None = None, now: datetime | None = None) -> list[str]:
+    """Write one JSON progress report per worker root; a report that can't be written only warns.
+
+    A run's outcomes, one per chunk of its range, are put together in one task, as one file needs them. The
+    ``roots`` get a report even without outcomes. Returns the names of the reports written.
     """
-    o = outcomes.filter(F.col("dim") == dim)
-    elem = F.struct(F.col("chunk_start").alias("_k"), F.col("success"), F.col("rows"),
-                    F.col("chunk_start"), F.col("filename"), F.col("error"))
-    strip = lambda arr: F.transform(arr, lambda e: F.struct(e["success"].alias("success"), e["rows"].alias("rows"),
-                                                              e["chunk_start"].alias("chunk_start"),
-                                                              e["filename"].alias("filename"),
-                                                              e["error"].alias("error")))
-    agg = o.agg(F.sort_array(F.collect_list(F.when(F.col("success"), elem))).alias("_s"),
-                F.sort_array(F.collect_list(F.when(~F.col("success"), elem))).alias("_f"),
-                F.coalesce(F.sum(F.when(F.col("success"), F.col("rows"))), F.lit(0)).cast("bigint").alias("_rows"))
-    return agg.select(
-        F.lit(timestamp).alias("timestamp"), F.lit(dim).cast("int").alias("embedding_dimension"),
-        F.struct(F.size("_s").cast("bigint").alias("successful_chunks"),
-                 F.size("_f").cast("bigint").alias("failed_chunks"),
-                 F.col("_rows").alias("total_rows_processed")).alias("summary"),
-        strip(F.col("_s")).alias("successful_chunks"), strip(F.col("_f")).alias("failed_chunks"))
-
-
-def write_report(outcomes: DataFrame, dim: int, root: str, base: str | None = None,
-                 now: datetime | None = None) -> str | None:
-    """Write the run's report as JSON named by dimension and run id; a failed write only warns."""
     now = now or datetime.now()
-    run_id = now.strftime("%Y%m%d_%H%M%S")
-    name = names.report_name(root, dim, run_id)
-    try:
-        report_frame(outcomes, dim, now.isoformat(timespec="microseconds")) \
-            .coalesce(1).write.mode("overwrite").json(physical(base, name))
-        return name
-    except Exception as exc:
-        warnings.warn(f"could not write progress report {name}: {exc}")
-        return None
+    columns = ["root", "success", "rows", "chunk_start", "filename", "error"]
+    given = outcomes.where(F.col("dim") == dim).select(*columns)
+    for root in roots:
+        given = given.unionByName(given.sparkSession.range(1).select(F.lit(root).alias("root")), allowMissingColumns=True)
+    written = given.groupBy("root").applyInPandas(_report_writer(dim, base, now), "root string, error string").collect()
+    for r in written:
+        if r.error:
+            warnings.warn(f"could not write the progress report of {r.root}: {r.error}")
+    return [names.report_name(r.root, dim, now.strftime("%Y%m%d_%H%M%S")) for r in written if not r.error]
+
+
+def write_report(outcomes: DataFrame, dim: int, root: str, base: str | None = None, now: datetime | None = None) -> str | None:
+    """Write the report of one worker's run, named by dimension and run id; returns its name, or None after a warning."""
+    return next(iter(write_reports(outcomes, dim, [root], base, now)), None)
 
 
 def next_clock(previous: datetime | None, now: datetime | None = None) -> datetime:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vectorloom.functions import names
 from vectorloom.functions.standin import StandInModel
+from vectorloom.operators import content
 from vectorloom.operators import corpus as C
 from vectorloom.operators import embed as E
 from vectorloom.operators import reports as R
@@ -68,14 +69,15 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
           dim: int = 3072, skip: int = 0, nrows: int = 10_000, chunk: int = 50, retry_failed: bool = False,
           root: str = "output", base: str | None = None, align: bool = True, max_attempts: int = 3,
           wait=E.backoff_wait, reports: DataFrame | None = None, stored: DataFrame | None = None,
-          now: datetime | None = None, concurrency: int | None = None) -> DataFrame:
+          now: datetime | None = None, concurrency: int | None = None, isolate: bool = False) -> DataFrame:
     """One embed run: plan, resume, call, store shards, write a progress report; returns the outcomes.
 
     With ``retry_failed`` only the chunks that failed in the latest report of this root and
     dimension (and have no shard now) are called; without such failures nothing is called.
     ``align`` starts the range at the first whole chunk at or after ``skip``, as chunked readers that
     skip whole chunks do.
-    ``concurrency`` caps the model calls in flight (default: four tasks per core).
+    ``concurrency`` caps the model calls in flight (default: four tasks per core). With ``isolate``, a
+    refused row costs its own vector and not its chunk's.
     """
     run_dir = fresh_dir(spark, "embed-run")
     planned = plan(prepared_rows, [(model, dim)], skip, nrows, chunk, align)
@@ -84,34 +86,41 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
     if retry_failed:
         if reports is None:
             reports = read_reports(spark, base, root)
-        rp = retry_plan(reports, stored, root, dim).filter(~F.col("already_done"))
+        finished = stored.where("inputs is null or inputs != ''") if "inputs" in stored.columns else stored
+        rp = retry_plan(reports, finished, root, dim).filter(~F.col("already_done"))
         only = rp.select(F.lit(model).alias("model"), F.lit(dim).alias("dim"), "chunk_start")
     outcomes = E.run_wave(spark, planned, embedder, root, run_dir, base, stored, only, max_attempts, wait,
-                          concurrency)
+                          concurrency, isolate)
     E.write_report(outcomes, dim, root, base, now)
     return outcomes
 
 
 def read_reports(spark: SparkSession, base: str | None, root: str) -> DataFrame:
-    """Progress reports written under a worker root, as a ``progress_reports`` table."""
+    """Progress reports written under a worker root, or under all roots below it, as a ``progress_reports`` table."""
     folder = E.physical(base, root)
     schema = PROGRESS_REPORTS_SCHEMA
     if not npy.exists_dir(folder):
         return spark.createDataFrame([], schema)
     body = schema[1:]
-    data = (spark.read.schema(body).json(f"{folder}/progress_report_dim_*.json")
-                 .withColumn("_path", F.input_file_name()))
-    rel = F.regexp_extract(F.col("_path"), r"(progress_report_dim_[0-9]+_[0-9]{8}_[0-9]{6}\.json)", 1)
-    return data.select(F.concat(F.lit(root + "/"), rel).alias("report_file"), *[f.name for f in body.fields])
+    data = (spark.read.schema(body).option("recursiveFileLookup", "true").option("pathGlobFilter", "progress_report_dim_*.json").json(folder)
+                 .withColumn("_path", F.col("_metadata.file_path")))
+    rel = npy.relative_to("_path", base) if base else F.regexp_replace("_path", r"^file:(//)?", "")
+    return data.select(rel.alias("report_file"), *[f.name for f in body.fields])
 
 
 def read_store(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """All finished shards under ``<base>/<root>`` as store rows with parsed names and positions."""
+    """All finished shards under ``<base>/<root>`` as store rows with parsed names and positions.
+
+    Shards that newer ones replace, or whose content is unknown after a crash, are left out.
+    """
     folder = E.physical(base, root)
-    rows = (npy.read_shards(spark, folder, "*.npy") if npy.exists_dir(folder)
-            else spark.createDataFrame([], npy.NPY_ROWS_SCHEMA))
-    rel = npy.relative_to("path", base)
-    return (names.with_shard_fields(rows.select(rel.alias("shard_file"), "row_in_shard", "embedding"))
+    rows, rel = spark.createDataFrame([], npy.NPY_ROWS_SCHEMA), npy.relative_to("path", base)
+    if npy.exists_dir(folder):
+        rows = npy.read_shards(spark, folder, "*.npy")
+    rows = rows.select(rel.alias("shard_file"), "row_in_shard", "embedding")
+    if npy.exists_dir(folder):
+        rows = rows.join(content.outdated_files(content.records(spark, folder)), "shard_file", "left_anti")
+    return (names.with_shard_fields(rows)
             .withColumn("position", F.col("chunk_start") + F.col("row_in_shard").cast("bigint")))
 
 
@@ -239,3 +248,35 @@ def progress_report_write(spark: SparkSession, tables_dir: str, dim: int = 64, m
         starts("successful_chunks").alias("success_starts"),
         starts("failed_chunks").alias("failed_starts"),
         F.transform(F.coalesce(F.col("successful_chunks"), F.array()), lambda o: o["filename"]).alias("filenames"))
+
+
+def embed_isolate_refused(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64, chunk: int = 50,
+                          limit: int = 16_000, base: str | None = None, embedder=None) -> DataFrame:
+    """Embed the whole corpus with a model that refuses long inputs; each such row alone stays without a vector.
+
+    Refused rows go to the table ``refused`` under ``base`` with the model's error. Run again with the same
+    ``base``, the job calls the model for them alone.
+    """
+    rows, total = prepared(spark, tables_dir)
+    base = base or fresh_dir(spark, "isolated")
+    embedder = embedder or StandInModel(fail_over_chars=limit, refusal="input too long")
+    outcomes = embed(spark, rows, embedder, model, dim, 0, total, chunk, root="out", base=base, align=False, wait=E.no_wait, isolate=True)
+    E.refused_rows(outcomes).write.mode("overwrite").parquet(f"{base}/refused")
+    refused = spark.read.parquet(f"{base}/refused").select("position", "error")
+    return (rows.select("position", C.chunk_start("position", chunk).alias("chunk_start"))
+            .join(read_store(spark, base, "out").select("position", "embedding"), "position", "left")
+            .join(refused, "position", "left").select("position", "chunk_start", "embedding", "error"))
+
+
+def embed_report_round_trip(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64, chunk: int = 50,
+                            run_rows: int = 10_000, limit: int = 16_000) -> DataFrame:
+    """Embed the corpus in runs of consecutive positions, all in one job, and read back the report of each run."""
+    rows, _ = prepared(spark, tables_dir)
+    base = fresh_dir(spark, "reported")
+    planned = plan(rows, [(model, dim)], 0, 1 << 62, chunk)
+    skip = F.col("position") - F.col("position") % run_rows
+    planned = planned.withColumn("root", F.concat(F.lit("runs/"), skip.cast("string"), F.lit("/output")))
+    outcomes = E.run_wave(spark, planned, StandInModel(fail_over_chars=limit, refusal="input too long"), "runs", f"{base}/_run", base, wait=E.no_wait)
+    E.write_reports(outcomes, dim, base=base)
+    reports = read_reports(spark, base, "runs")
+    return reports.select(F.regexp_extract("report_file", r"^runs/([0-9]+)/", 1).cast("bigint").alias("skip"), *reports.columns)

@@ -10,7 +10,8 @@ from vectorloom.functions.vectors import has_non_finite, has_null
 from vectorloom.operators import embed as E
 from vectorloom.operators import knn as knn_op
 from vectorloom.operators import split as split_op
-from vectorloom.operators.corpus import prepare, with_model_input
+from vectorloom.operators import store as S
+from vectorloom.operators.corpus import chunk_start, prepare, with_model_input
 from vectorloom.operators.numbering import number_by_long
 from vectorloom.plans import embed_jobs, ground_truth
 from vectorloom.plans.corpus_jobs import prepared
@@ -46,6 +47,28 @@ def corpus_to_ground_truth(spark: SparkSession, tables_dir: str, model: str = "t
                     F.col("neighbor_id").alias("neighbor_position"), F.col("neighbor_name").alias("neighbor_id"), "distance"))
 
 
+def refresh(spark: SparkSession, rows: DataFrame, base: str, model: str = "te-large", dim: int = 64, chunk: int = 50, embedder=None) -> DataFrame:
+    """Publish a prepared corpus from the vectors under ``base``, after embedding the chunks whose model input changed.
+
+    ``rows`` is the corpus as it is now, with dense positions. Returns it with ``chunk_start``,
+    ``reembedded`` (this run called the model for the row's chunk) and ``embedding``, as published in
+    the order of positions. Any position without a good vector stops the job before that.
+    """
+    rows = cut(rows.select("position", "_id", "title", "text"), "refresh")
+    total = rows.count()
+    outcomes = embed_jobs.embed(spark, rows, embedder or StandInModel(), model, dim, 0, total, chunk, root="out", base=base, align=False, wait=E.no_wait)
+    called = outcomes.where("success and not skipped").select(chunk_start("chunk_start", chunk).alias("chunk_start")).distinct()
+    stored = embed_jobs.read_store(spark, base, "out").select("shard_file", "row_in_shard", "embedding")
+    vectors = cut(S.good_vectors(stored, model, dim, total), "good-vectors")
+    S.check_complete(vectors, dim, total)
+    out = f"{fresh_dir(spark, 'published')}/model={model}/dim={dim}"
+    (rows.withColumn("chunk_start", chunk_start("position", chunk)).join(vectors, "position")
+     .join(called.withColumn("reembedded", F.lit(True)), "chunk_start", "left").fillna(False, ["reembedded"])
+     .select("position", "_id", "title", "text", "chunk_start", "reembedded", "embedding")
+     .repartitionByRange("position").sortWithinPartitions("position").write.parquet(out))
+    return spark.read.parquet(out)
+
+
 def finite_vectors(merged: DataFrame) -> DataFrame:
     """Merged vectors without a null, NaN or infinity."""
     return merged.where(~(has_null(F.col("embedding")) | has_non_finite(F.col("embedding"))))

@@ -23,7 +23,7 @@ from vectorloom.operators import store as S
 from vectorloom.operators.numbering import number_by_long
 from vectorloom.plans.corpus_jobs import prepared_size
 from vectorloom.plans.embed_jobs import read_store
-from vectorloom.session import fresh_dir
+from vectorloom.session import cut, fresh_dir
 from vectorloom.sources.npy import exists, exists_dir
 from vectorloom.sources.tables import SCHEMAS
 from vectorloom.streaming.upsert import KeyedTable
@@ -149,10 +149,12 @@ def embed_stream(spark: SparkSession, source: str, state: str, model: str = "te-
     New files must hold rows after those already streamed (row_pos order), as a growing corpus
     does. Each batch calls the model once per chunk and writes a chunk's vectors as a shard file as
     soon as they arrive, so a replayed batch calls no finished chunk again. A chunk that the model
-    refuses is recorded in ``<state>/outcomes`` and the stream goes on. Returns all vectors so far.
+    refuses is recorded in ``<state>/outcomes`` with the error, its rows are kept in ``<state>/refused``, and
+    the stream goes on; :func:`retry_refused` embeds them later. Returns all vectors so far.
     """
     seen = KeyedTable(f"{state}/seen", ["batch_id"])
     outcomes = KeyedTable(f"{state}/outcomes", ["model", "dim", "chunk_start"])
+    refused = KeyedTable(f"{state}/refused", ["model", "dim", "position"])
     stream = table_stream(spark, source, "corpus", max_files_per_trigger)
     embedder = embedder or StandInModel()
 
@@ -169,6 +171,8 @@ def embed_stream(spark: SparkSession, source: str, state: str, model: str = "te-
         planned = C.with_model_input(rows).select(F.lit(model).alias("model"), F.lit(dim).alias("dim"),
                                                   start.alias("chunk_start"), "position", "input")
         outcomes.upsert(E.call_chunks(planned, embedder, "vectors", state, wait=E.no_wait), bid)
+        failed = outcomes.log(s).where((F.col("batch") == bid) & ~F.col("success")).select("model", "dim", "chunk_start")
+        refused.upsert(planned.join(failed, ["model", "dim", "chunk_start"], "left_semi"), bid)
         seen.upsert(s.createDataFrame([(bid, offset + total)], "batch_id bigint, n_rows bigint"), bid)
 
     _run(stream.writeStream.foreachBatch(each), f"{state}/_checkpoint")
@@ -176,6 +180,37 @@ def embed_stream(spark: SparkSession, source: str, state: str, model: str = "te-
             .select("position", C.chunk_start("position", chunk).alias("chunk_start"), "model", "dim", "embedding"))
 
 
+def retry_refused(spark: SparkSession, state: str, embedder=None) -> DataFrame:
+    """Embed the rows that an embedding stream has recorded as refused and that have no vector yet.
+
+    Writes their shards beside the stream's, their outcomes to ``<state>/retries`` and a progress report. A
+    second retry finds nothing to do. Returns the outcomes of all retries so far.
+    """
+    retries = KeyedTable(f"{state}/retries", ["model", "dim", "chunk_start"])
+    stored = read_store(spark, state, "vectors").select("model", "dim", "position")
+    waiting = KeyedTable(f"{state}/refused", ["model", "dim", "position"]).read(spark).join(stored, ["model", "dim", "position"], "left_anti")
+    todo, done = cut(waiting, "retry"), retries.batches()
+    if not todo.isEmpty() or not done:
+        number = done[-1] + 1 if done else 0
+        retries.upsert(E.call_chunks(todo, embedder or StandInModel(), "vectors", state, wait=E.no_wait), number)
+        made = retries.log(spark).where(F.col("batch") == number)
+        # One report for each dimension that was streamed, a handful.
+        for row in todo.select("dim").distinct().collect():
+            E.write_report(made, row.dim, "vectors", state)
+    return retries.log(spark).drop("batch")
+
+
+def stream_embed_retry(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64, chunk: int = 50, fail_every: int = 7,
+                       state: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the corpus through a model with an outage, then embed what it refused; ``retried`` tells which rows those are."""
+    state = state or fresh_dir(spark, "stream-retry")
+    failing = StandInModel(fail_every=fail_every, wave=0, chunk_size=chunk)
+    embed_stream(spark, tables_dir, state, model, dim, chunk, failing, max_files_per_trigger)
+    late = retry_refused(spark, state).where("success and not skipped").select(F.col("filename").alias("shard_file"), F.lit(True).alias("retried"))
+    return (read_store(spark, state, "vectors").join(late, "shard_file", "left")
+            .select("position", C.chunk_start("position", chunk).alias("chunk_start"), F.coalesce("retried", F.lit(False)).alias("retried"), "embedding"))
+
+
 def stream_embed_new_rows(spark: SparkSession, tables_dir: str, model: str = "te-large", dim: int = 64,
                           state: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stand-in vectors of every prepared row, embedded by a stream as corpus files arrive."""
