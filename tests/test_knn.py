@@ -130,12 +130,20 @@ def test_npy_export_reads_back_equal(spark, tmp_path):
     assert all(r["in_table"] and r["in_npy"] and r["equal"] for r in check)
 
 
-def test_many_input_partitions_are_coalesced_without_changing_results(spark):
+def test_results_do_not_depend_on_how_the_grid_is_cut(spark, monkeypatch):
     rng = np.random.default_rng(11)
-    train = [(int(i), [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((300, 4)))]
-    queries = [(900 + i, [float(v) for v in row]) for i, row in enumerate(rng.standard_normal((6, 4)))]
+    train = [(int(i), [float(v) for v in row]) for i, row in enumerate(rng.integers(-2, 3, (300, 4)))]
+    queries = [(900 + i, [float(v) for v in row]) for i, row in enumerate(rng.integers(-2, 3, (40, 4)))]
     tr, qs = frames(spark, train, queries)
-    many = tr.repartition(spark.sparkContext.defaultParallelism * 5)
-    assert knn_op.search_partitions(many.select("id", "embedding")).rdd.getNumPartitions() == \
-        spark.sparkContext.defaultParallelism
-    assert result(knn_op.knn(many, qs, 7, 4)) == brute_force(train, queries, 7)
+    expected = brute_force(train, queries, 7)
+    assert result(knn_op.knn(tr.repartition(20), qs, 7, 4)) == expected
+    # Blocks of 8 queries and 15 train rows, of which a task searches at most 4.
+    monkeypatch.setattr(knn_op, "TRAIN_BLOCK_BYTES", 8 * 4 * 15)
+    monkeypatch.setattr(knn_op, "MOST_BLOCKS", 4)
+    assert result(knn_op.knn(tr.repartition(2), qs, 7, 4, block_bytes=8 * 4 * 8)) == expected
+
+
+def test_no_queries_or_no_train_rows_give_no_pairs(spark):
+    train, queries = frames(spark, TRAIN, QUERIES)
+    assert knn_op.knn(train, queries.where("id < 0"), 3, 2).collect() == []
+    assert knn_op.knn(train.where("id < 0"), queries, 3, 2).collect() == []

@@ -1,12 +1,12 @@
 """Exact cosine k-nearest-neighbour search of query vectors against a train set.
 
-Pairs are never materialised. Query vectors are cut into blocks whose size in bytes is checked
-before each is broadcast; for every block, each train partition multiplies the block by tiles
-of its rows in NumPy and keeps a running top-k per query, so it emits at most ``block x k``
-rows. Train rows are searched in one partition per core, so a window over (query, distance,
-id) picks the global top-k from at most ``cores x k`` candidates per query. Local selection
-keeps every candidate within a small margin of the k-th distance and re-scores those pairs one
-by one, so ties are broken by id exactly, whatever the blocking of the matrix product.
+Pairs are never materialised. Queries and train rows are written once to the shared folder in blocks of
+bounded size, and a grid of tasks searches them: each takes one block of queries and a share of the
+train blocks, multiplies them tile by tile in NumPy and keeps a running top-k per query. No vector
+passes through the driver, which handles file names alone. A query gets ``k`` candidates from each share,
+a few in all, and a window over (query, distance, id) merges them. Local selection keeps every candidate
+within a small margin of the k-th distance and re-scores those pairs one by one, so ties are broken by id
+exactly, whatever the blocking of the matrix product.
 
 Distance is ``1 - a.b / (|a| |b|)`` in double precision, clipped to [0, 2], and 1 when either
 vector is zero.
@@ -15,16 +15,21 @@ vector is zero.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectorloom.operators.numbering import number_by_long
+from vectorloom.session import fresh_dir
+from vectorloom.sources.npy import filesystem
 
-# Largest query block broadcast at once.
-QUERY_BLOCK_BYTES = 256 << 20
+# Bytes of the vectors in a block of queries, which a task holds, and in a block of train rows, which it streams.
+QUERY_BLOCK_BYTES, TRAIN_BLOCK_BYTES = 16 << 20, 256 << 20
+# Train blocks that one task searches at most.
+MOST_BLOCKS = 64
 # Bytes of the distance tile (queries x train rows) held per task at a time.
 TILE_BYTES = 32 << 20
 # Candidates within this distance of the k-th best are re-scored pair by pair.
@@ -111,61 +116,71 @@ class _TopK:
         self.best_d, self.best_i = best_d, best_i
 
 
-def _search_partitions(bq, k: int, dim: int, id_col: str, vec_col: str, group_col: str | None):
-    def run(batches):
-        qids, q, allowed = bq.value
-        qn = np.sqrt(np.einsum("ij,ij->i", q, q))
-        probes = [None] if allowed is None else list(range(allowed.shape[0]))
-        tops = [_TopK(q, k) for _ in probes]
-        tile = max(1, TILE_BYTES // (8 * max(1, q.shape[0])))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids_all = batch.column(id_col).to_numpy(zero_copy_only=False).astype(np.int64)
-            x_all = list_to_matrix(batch.column(vec_col), dim)
-            groups_all = (batch.column(group_col).to_numpy(zero_copy_only=False)
-                          if group_col is not None else None)
-            for s in range(0, batch.num_rows, tile):
-                ids = ids_all[s:s + tile]
-                x = x_all[s:s + tile]
-                d = _block_distances(q, qn, x)
-                for p, top in zip(probes, tops):
-                    if p is None:
-                        top.update(d, ids, x)
-                    else:
-                        g = groups_all[s:s + tile]
-                        ok = (g >= 0)
-                        gi = np.where(ok, g, 0).astype(np.int64)
-                        permitted = allowed[p][:, gi] & ok[None, :]
-                        top.update(np.where(permitted, d, np.inf), ids, x)
-        for p, top in zip(probes, tops):
-            rows, cols = np.nonzero(top.best_i != _PAD_ID)
-            if len(rows) == 0:
-                continue
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(len(rows), 0 if p is None else p, dtype=np.int32)),
-                pa.array(qids[rows]),
-                pa.array(top.best_i[rows, cols]),
-                pa.array(top.best_d[rows, cols]),
-            ], names=["probe", "query_id", "neighbor_id", "distance"])
-    return run
-
-
-def search_partitions(train_rows: DataFrame) -> DataFrame:
-    """Train rows spread over one partition per core.
-
-    Each partition emits up to ``k`` candidates per query, so the candidate shuffle grows with the
-    partition count, not the data: with thousands of input splits the splits are coalesced
-    (without a shuffle) to one per core, each task streaming its rows through fixed-size tiles;
-    with fewer splits than cores the rows are spread out so every core searches.
+def write_blocks(rows: DataFrame, block_rows: int, even: bool = False) -> list[str]:
+    """Write rows to the shared folder in files of about ``block_rows`` at most; returns the files.
+
+    ``even`` deals the rows to as few files as that needs, which takes a count and a shuffle.
     """
-    parallelism = train_rows.sparkSession.sparkContext.defaultParallelism
-    n = train_rows.rdd.getNumPartitions()
-    if n > parallelism:
-        return train_rows.coalesce(parallelism)
-    if n < parallelism:
-        return train_rows.repartition(parallelism)
-    return train_rows
+    if even:
+        rows = rows.repartition(max(1, math.ceil(rows.count() / block_rows)))
+    path = fresh_dir(rows.sparkSession, "search-blocks")
+    rows.write.option("maxRecordsPerFile", block_rows).parquet(path)
+    return sorted(rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles())
+
+
+def read_tiles(file: str, dim: int, tile: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors and groups of a block, at most ``tile`` rows at a time."""
+    fs, path = filesystem(file)
+    with fs.open_input_file(path) as f:
+        for batch in pq.ParquetFile(f).iter_batches(batch_size=max(tile, 1024)):
+            ids, x, groups = (batch.column("id").to_numpy(zero_copy_only=False), list_to_matrix(batch.column("vector"), dim),
+                              batch.column("group").to_numpy(zero_copy_only=False))
+            for at in range(0, len(ids), tile):
+                yield ids[at:at + tile], x[at:at + tile], groups[at:at + tile]
+
+
+# Given the ids and vectors of a block of queries: the number of separate searches, and a function from train
+# vectors and groups to a matrix of distances for each search, infinite where a pair is left out.
+Compare = Callable[[np.ndarray, np.ndarray], tuple[int, Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]]]
+
+
+def search_grid(train: DataFrame, queries: DataFrame, k: int, dim: int, compare: Compare, block_bytes: int) -> DataFrame:
+    """The ``k`` nearest train rows of every query and search: ``(probe, query_id, rank, neighbor_id, distance)``.
+
+    Both sides hold ``id``, ``vector`` and ``group``. Ranks are by (distance, neighbor id).
+    """
+    spark, vector_bytes = train.sparkSession, 8 * max(1, dim)
+    blocks = write_blocks(queries, max(1, block_bytes // vector_bytes), even=True)
+    files = write_blocks(train, max(1, TRAIN_BLOCK_BYTES // vector_bytes))
+    cores = spark.sparkContext.defaultParallelism
+    shares = min(len(files), max(math.ceil(cores / len(blocks)), math.ceil(len(files) / MOST_BLOCKS)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (i for batch in batches for i in batch.column("id").to_pylist()):
+            block, share = divmod(task, shares)
+            for qids, q, _ in read_tiles(blocks[block], dim, 1 << 30):
+                searches, distances = compare(qids, q)
+                tops = [_TopK(q, k) for _ in range(searches)]
+                for file in files[share::shares]:
+                    for ids, x, groups in read_tiles(file, dim, max(1, TILE_BYTES // (8 * len(q)))):
+                        for top, d in zip(tops, distances(x, groups), strict=True):
+                            top.update(d, ids, x)
+                for probe, top in enumerate(tops):
+                    rows, cols = np.nonzero(top.best_i != _PAD_ID)
+                    yield pa.record_batch([pa.array(np.full(len(rows), probe, dtype=np.int32)), pa.array(qids[rows]),
+                                           pa.array(top.best_i[rows, cols]), pa.array(top.best_d[rows, cols])],
+                                          names=["probe", "query_id", "neighbor_id", "distance"])
+    tasks = len(blocks) * shares
+    found = spark.range(0, tasks, 1, tasks).mapInArrow(run, KNN_SCHEMA)
+    w = Window.partitionBy("probe", "query_id").orderBy("distance", "neighbor_id")
+    return (found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
+            .select("probe", "query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
+
+
+def vectors_of(rows: DataFrame, id_col: str, vec: str, group: str | None = None) -> DataFrame:
+    """Rows as the search reads them."""
+    return rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vec).cast("array<double>").alias("vector"),
+                       (F.lit(0) if group is None else F.col(group)).cast("int").alias("group"))
 
 
 def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
@@ -180,36 +195,17 @@ def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
     search runs once per probe setting, restricted to the permitted groups, and the result
     gains a ``probe`` column.
     """
-    spark = train.sparkSession
-    sc = spark.sparkContext
-    block_rows = max(1, block_bytes // (8 * max(1, dim)))
-    numbered, t = number_by_long(queries.select(F.col(query_id).alias("_qid"), F.col(vec).alias("_qv")),
-                                 "_qid", "_qrank")
-    if t == 0:
-        return spark.createDataFrame([], "query_id bigint, rank int, neighbor_id bigint, distance double")
-    cols = [F.col(train_id).cast("bigint").alias("_tid"), F.col(vec).cast("array<double>").alias("_tv")]
-    if train_group is not None:
-        cols.append(F.col(train_group).cast("int").alias("_tg"))
-    train_rows = search_partitions(train.select(*cols))
-    n_blocks = math.ceil(t / block_rows)
-    parts = []
-    for blk in range(n_blocks):
-        block = (numbered.filter((F.col("_qrank") >= blk * block_rows) & (F.col("_qrank") < (blk + 1) * block_rows))
-                 .select("_qid", "_qv").toArrow())
-        qids = block.column("_qid").to_numpy().astype(np.int64)
-        q = list_to_matrix(block.column("_qv"), dim)
-        allowed = query_allowed(qids, q) if query_allowed is not None else None
-        bq = sc.broadcast((qids, q, allowed))
-        parts.append(train_rows.mapInArrow(
-            _search_partitions(bq, k, dim, "_tid", "_tv", "_tg" if train_group is not None else None),
-            KNN_SCHEMA))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    w = Window.partitionBy("probe", "query_id").orderBy("distance", "neighbor_id")
-    ranked = (found.withColumn("rank", F.row_number().over(w))
-                   .filter(F.col("rank") <= F.lit(k)))
-    out = ["query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"]
-    if train_group is not None:
-        return ranked.select("probe", *out)
-    return ranked.select(*out)
+    def compare(qids: np.ndarray, q: np.ndarray):
+        norms = np.sqrt(np.einsum("ij,ij->i", q, q))
+        if query_allowed is None:
+            return 1, lambda x, groups: iter([_block_distances(q, norms, x)])
+        allowed = query_allowed(qids, q)
+
+        def distances(x: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+            d, known = _block_distances(q, norms, x), groups >= 0
+            for permitted in allowed:
+                yield np.where(permitted[:, np.where(known, groups, 0)] & known, d, np.inf)
+        return len(allowed), distances
+
+    found = search_grid(vectors_of(train, train_id, vec, train_group), vectors_of(queries, query_id, vec), k, dim, compare, block_bytes)
+    return found if train_group is not None else found.drop("probe")

@@ -2,23 +2,17 @@
 
 Each of ``tables`` hash tables draws ``bits`` random hyperplanes (seeded); a vector's key in a
 table is the sign pattern of its projections. A train row is a candidate for a query when the
-two share a key in at least one table. Query keys and vectors travel in size-checked broadcast
-blocks as in exact search; each train partition hashes its rows, scores only the candidate
-pairs and keeps a running top-k per query, so no pair list is ever materialised.
+two share a key in at least one table. The grid of tasks of exact search runs this one as well: each
+hashes its train rows, scores only the candidate pairs and keeps a running top-k per query, so no
+pair list is ever materialised.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from vectorloom.operators.knn import (KNN_SCHEMA, QUERY_BLOCK_BYTES, TILE_BYTES, _PAD_ID, _TopK, list_to_matrix,
-                                      pair_distances, search_partitions)
-from vectorloom.operators.numbering import number_by_long
+from vectorloom.operators.knn import QUERY_BLOCK_BYTES, pair_distances, search_grid, vectors_of
 
 
 def hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
@@ -32,34 +26,6 @@ def keys(x: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return (proj.astype(np.int64) * weights).sum(axis=2)
 
 
-def _search(bq, k: int, dim: int):
-    def run(batches):
-        qids, q, qkeys, planes = bq.value
-        top = _TopK(q, k)
-        tile = max(1, TILE_BYTES // (8 * max(1, q.shape[0])))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids_all = batch.column("_tid").to_numpy(zero_copy_only=False).astype(np.int64)
-            x_all = list_to_matrix(batch.column("_tv"), dim)
-            for s in range(0, batch.num_rows, tile):
-                ids, x = ids_all[s:s + tile], x_all[s:s + tile]
-                tkeys = keys(x, planes)
-                match = (qkeys[:, None, :] == tkeys[None, :, :]).any(axis=2)
-                d = np.full(match.shape, np.inf)
-                r, c = np.nonzero(match)
-                if len(r):
-                    d[r, c] = pair_distances(q[r], x[c])
-                top.update(d, ids, x)
-        rows, cols = np.nonzero(top.best_i != _PAD_ID)
-        if len(rows):
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.zeros(len(rows), dtype=np.int32)), pa.array(qids[rows]),
-                pa.array(top.best_i[rows, cols]), pa.array(top.best_d[rows, cols])],
-                names=["probe", "query_id", "neighbor_id", "distance"])
-    return run
-
-
 def lsh_knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *, train_id: str = "id",
             query_id: str = "id", vec: str = "embedding", tables: int = 8, bits: int = 8, seed: int = 42,
             block_bytes: int = QUERY_BLOCK_BYTES) -> DataFrame:
@@ -68,28 +34,17 @@ def lsh_knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *, train_id:
     Distances of the returned pairs are exact; only the candidate set is approximate, so a query
     can get fewer than ``k`` neighbours when few train rows share a key with it.
     """
-    spark = train.sparkSession
-    sc = spark.sparkContext
     planes = hyperplanes(dim, tables, bits, seed)
-    block_rows = max(1, block_bytes // (8 * max(1, dim)))
-    numbered, t = number_by_long(queries.select(F.col(query_id).alias("_qid"), F.col(vec).alias("_qv")),
-                                 "_qid", "_qrank")
-    train_rows = train.select(F.col(train_id).cast("bigint").alias("_tid"),
-                              F.col(vec).cast("array<double>").alias("_tv"))
-    train_rows = search_partitions(train_rows)
-    parts = []
-    for blk in range(math.ceil(t / block_rows)):
-        block = (numbered.filter((F.col("_qrank") >= blk * block_rows) & (F.col("_qrank") < (blk + 1) * block_rows))
-                 .select("_qid", "_qv").toArrow())
-        qids = block.column("_qid").to_numpy().astype(np.int64)
-        q = list_to_matrix(block.column("_qv"), dim)
-        bq = sc.broadcast((qids, q, keys(q, planes), planes))
-        parts.append(train_rows.mapInArrow(_search(bq, k, dim), KNN_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "query_id bigint, rank int, neighbor_id bigint, distance double")
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return (found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
-                 .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "distance"))
+
+    def compare(qids: np.ndarray, q: np.ndarray):
+        known = keys(q, planes)
+
+        def distances(x: np.ndarray, groups: np.ndarray):
+            r, c = np.nonzero((known[:, None, :] == keys(x, planes)[None, :, :]).any(axis=2))
+            d = np.full((len(q), len(x)), np.inf)
+            if len(r):
+                d[r, c] = pair_distances(q[r], x[c])
+            yield d
+        return 1, distances
+
+    return search_grid(vectors_of(train, train_id, vec), vectors_of(queries, query_id, vec), k, dim, compare, block_bytes).drop("probe")

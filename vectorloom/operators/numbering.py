@@ -1,10 +1,10 @@
 """Dense 0-based numbering of rows in the order of a unique key, without a global sort.
 
-A window over a whole table runs in one task. Instead the key range is cut into ordered
-buckets; one small aggregate counts the rows of each bucket, the running offsets of those
-counts (one value per bucket, so their size is known) are broadcast, and rows are numbered
-within their bucket. Buckets follow the key order, so offset + rank within bucket is the
-global rank. Work per bucket is bounded by the bucket count chosen from the key range.
+A window over a whole table runs in one task. Instead the keys are cut into ordered buckets; one
+small aggregate counts the rows of each bucket, the running offsets of those counts (one value per
+bucket, so their size is known) are broadcast, and rows are numbered within their bucket. Buckets
+follow the key order, so offset + rank within bucket is the global rank. The borders of a long key come
+from its approximate quantiles, so a few keys far from the rest don't put the rest into one bucket.
 """
 
 from __future__ import annotations
@@ -14,34 +14,49 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a single bucket should hold at most when the key is dense.
+# Rows a single bucket should hold.
 ROWS_PER_BUCKET = 2_000_000
 # Upper bound on buckets, so the broadcast offset table stays small.
 MAX_BUCKETS = 200_000
+# Parts of about equal numbers of rows that a long key's range is cut into first.
+CELLS = 64
 # Leading hex digits of an md5 key used for its bucket.
 HEX_DIGITS = 6
 
 
-def _bucket_count(spark, span: int) -> int:
+def _bucket_count(spark, rows: int) -> int:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_BUCKETS, max(parts, math.ceil(span / ROWS_PER_BUCKET))))
+    return max(1, min(MAX_BUCKETS, max(parts, math.ceil(rows / ROWS_PER_BUCKET))))
+
+
+def cell_of(key: Column, starts: list[int], first: int = 0) -> Column:
+    """The number of the last start that is not above the key, by halving."""
+    if len(starts) == 1:
+        return F.lit(first)
+    middle = len(starts) // 2
+    return (F.when(key < F.lit(starts[middle]), cell_of(key, starts[:middle], first))
+            .otherwise(cell_of(key, starts[middle:], first + middle)))
 
 
 def number_by_long(df: DataFrame, key: str, out: str = "position") -> tuple[DataFrame, int]:
     """Number rows 0, 1, 2, ... in ascending order of a unique, non-null long column.
 
-    Returns the numbered frame and the row count. Two small actions run on the driver: the key's
-    min and max, and the per-bucket counts (one row per bucket).
+    Returns the numbered frame and the row count. Two small actions run on the driver: the key's range
+    and quantiles, and the per-bucket counts (one row per bucket). Each cell between two quantiles is cut
+    into buckets of equal width.
     """
-    spark = df.sparkSession
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    spark, column = df.sparkSession, F.col(f"`{key}`")
+    shares = F.percentile_approx(column, [i / CELLS for i in range(1, CELLS)], 100 * CELLS)
+    n, lo, hi, inner = df.agg(F.count(column), F.min(column), F.max(column), shares).first()
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("bigint")), 0
-    span = hi - lo + 1
-    nb = _bucket_count(spark, span)
-    width = max(1, math.ceil(span / nb))
-    bucket = F.expr(f"(`{key}` - {lo}L) div {width}L")
-    return _number(df, bucket, [F.col(key)], out)
+    starts = sorted({lo, *inner})
+    per_cell = math.ceil(_bucket_count(spark, n) / len(starts))
+    widths = [max(1, math.ceil((end - start) / per_cell)) for start, end in zip(starts, [*starts[1:], hi + 1], strict=True)]
+    cell = cell_of(column, starts)
+    at = lambda values: F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), cell + 1)
+    bucket = cell * F.lit(per_cell) + F.floor((column - at(starts)) / at(widths))
+    return _number(df, bucket.cast("bigint"), [column], out)
 
 
 def number_by_hex(df: DataFrame, hex_key: str, tie: str, out: str) -> tuple[DataFrame, int]:
