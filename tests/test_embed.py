@@ -6,6 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from vectorloom.functions.standin import StandInModel, stand_in_vector
+from vectorloom.operators import content
 from vectorloom.operators import embed as E
 from vectorloom.operators.corpus import prepare
 from vectorloom.plans import embed_jobs
@@ -190,3 +191,95 @@ def test_a_continued_run_covers_the_whole_corpus(spark, data_root):
     total = prepared_size(spark, folder)
     assert total > 10_000
     assert embed_jobs.embed_run(spark, folder, dim=4).agg(F.sum("rows")).first()[0] == total
+
+
+class PickyModel(LoggedModel):
+    """A test model that refuses every call with a text that holds one of the given words."""
+
+    def __init__(self, log: str, refuses=()):
+        super().__init__(log)
+        self.refuses = refuses
+
+    def __call__(self, texts, model, dim, chunk_start=None):
+        out = super().__call__(texts, model, dim, chunk_start)
+        if any(word in text for word in self.refuses for text in texts):
+            raise ValueError("input refused")
+        return out
+
+
+def vectors(spark, base):
+    rows = embed_jobs.read_store(spark, base, "out").collect()
+    assert len(rows) == len({r.position for r in rows})
+    return {r.position: r.embedding for r in rows}
+
+
+def edited(prepared, changes):
+    text = F.col("text")
+    for position, new in changes.items():
+        text = F.when(F.col("position") == position, F.lit(new)).otherwise(text)
+    return prepared.withColumn("text", text)
+
+
+def test_only_chunks_with_changed_inputs_are_embedded_again(spark, corpus230, tmp_path):
+    base, n = str(tmp_path / "store"), iter(range(10))
+
+    def called(rows):
+        log = str(tmp_path / f"calls{next(n)}")
+        outcomes = run(spark, rows, LoggedModel(log), base)
+        assert summary(outcomes)[:3] == (len({p // 50 for p in range(rows.count())}), 0, rows.count())
+        return calls(log)
+    assert called(corpus230) == 5
+    changed = edited(corpus230, {120: "new", 121: "text number 121"})
+    assert [called(changed), called(changed)] == [1, 0]
+    # The line feed of row 121 was a space to the model already, so only row 120 is another input.
+    assert vectors(spark, base)[120] == stand_in_vector("title 1 new", "m", 4)
+    # A shorter last chunk has another name; the shard that it replaces no longer counts.
+    assert called(changed.where("position < 210")) == 1
+    assert sorted(vectors(spark, base)) == list(range(210))
+    assert called(corpus230) == 2
+    assert vectors(spark, base)[120] == stand_in_vector("title 1 text number 120", "m", 4)
+
+
+def test_vectors_of_unknown_content_are_made_again(spark, corpus230, tmp_path):
+    base = str(tmp_path / "store")
+    run(spark, corpus230, LoggedModel(str(tmp_path / "first")), base)
+    target = f"{base}/{content.record_name('out', 'm', 4, 50)}"
+    record = content.read_record(target)
+    # As a run leaves it that ends between its shard and its record.
+    content.write_record(target, record["chunk"], None, record["files"], [], [])
+    assert sorted(vectors(spark, base)) == [*range(50), *range(100, 230)]
+    run(spark, corpus230, LoggedModel(str(tmp_path / "second")), base)
+    assert calls(str(tmp_path / "second")) == 1 and len(vectors(spark, base)) == 230
+
+
+def test_refused_rows_cost_only_their_own_vectors(spark, corpus230, tmp_path):
+    base, refused = str(tmp_path / "store"), [17, 60, 61, 99]
+    rows = edited(corpus230, {p: f"bad {p}" for p in refused})
+
+    def isolated(log, refuses):
+        out = embed_jobs.embed(spark, rows, PickyModel(str(tmp_path / log), refuses), model="m", dim=4, root="out", base=base, wait=E.no_wait,
+                               max_attempts=1, isolate=True)
+        assert sorted((r.position, r.error) for r in E.refused_rows(out).collect()) == [(p, "input refused") for p in refused if refuses]
+        return calls(str(tmp_path / log))
+    # 1 + 2 r ceil(log2 n) calls at most for each chunk of n = 50 with r refused rows.
+    assert isolated("first", ["bad"]) <= 3 + (1 + 2 * 6) + (1 + 2 * 3 * 6)
+    assert sorted(vectors(spark, base)) == [p for p in range(230) if p not in refused]
+    # The stored rows are left alone: one row of the first chunk, and three of the second, halved.
+    assert isolated("second", ["bad"]) == 1 + 5
+    assert isolated("healthy", []) == 2
+    found = vectors(spark, base)
+    assert sorted(found) == list(range(230)) and found[17] == stand_in_vector("title 3 bad 17", "m", 4)
+    assert isolated("done", []) == 0
+
+
+def test_runs_of_one_job_have_a_report_file_each(spark, sf001):
+    rows = embed_jobs.embed_report_round_trip(spark, sf001, dim=4, run_rows=500).orderBy("skip").collect()
+    total = prepared_size(spark, sf001)
+    assert [r.skip for r in rows] == list(range(0, total, 500))
+    assert sum(r.summary.total_rows_processed + 50 * r.summary.failed_chunks for r in rows) >= total
+    for r in rows:
+        assert r.report_file.startswith(f"runs/{r.skip}/output/progress_report_dim_4_") and r.report_file.endswith(".json")
+        starts = [int(o.chunk_start) for o in [*r.successful_chunks, *r.failed_chunks]]
+        assert sorted(starts) == list(range(r.skip, min(r.skip + 500, total), 50))
+        assert all(o.filename == f"runs/{r.skip}/output/te-large/embedded_kb_dim_4_{o.chunk_start}_{o.rows}.npy" for o in r.successful_chunks)
+        assert all((o.rows, o.filename, o.error) == (0, None, "input too long") for o in r.failed_chunks)

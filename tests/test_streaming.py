@@ -120,3 +120,24 @@ def test_embed_stream_goes_on_past_a_refused_chunk(spark, tmp_path):
     assert all(r.chunk_start == r.position // 50 * 50 for r in rows)
     # The second file's chunks alone: 130-149, 150-199 and 200-229.
     assert calls(log) == 2 + 3 + 3
+
+
+def test_rows_refused_by_the_stream_are_embedded_later(spark, tmp_path):
+    # Made-up corpus of 130 and 100 rows; the model refuses the chunks at 50 and 100 while the stream runs.
+    schema, files = "row_pos bigint, _id string, title string, text string", []
+    for i, (low, high) in enumerate([(0, 130), (130, 230)]):
+        files.append(str(tmp_path / f"part{i}"))
+        spark.createDataFrame([(p, f"id{p}", "t", f"text {p}") for p in range(low, high)], schema).coalesce(1).write.parquet(files[-1])
+    watched, state = str(tmp_path / "watched"), str(tmp_path / "state")
+    failing = LoggedModel(str(tmp_path / "stream"), fail=lambda start, attempt: 50 <= start < 150)
+    for i in range(2):
+        stage(files[i:i + 1], watched)
+        stream_jobs.embed_stream(spark, watched, state, dim=4, embedder=failing)
+    late = stream_jobs.retry_refused(spark, state, LoggedModel(str(tmp_path / "retry")))
+    # The batches cut the chunk at 100 in two.
+    assert sorted((r.chunk_start, r.rows, r.success) for r in late.collect()) == [(50, 50, True), (100, 30, True), (130, 20, True)]
+    assert calls(str(tmp_path / "retry")) == 3
+    assert sorted(r.position for r in embed_jobs.read_store(spark, state, "vectors").collect()) == list(range(230))
+    assert embed_jobs.read_reports(spark, state, "vectors").count() == 1
+    stream_jobs.retry_refused(spark, state, LoggedModel(str(tmp_path / "again")))
+    assert calls(str(tmp_path / "again")) == 0

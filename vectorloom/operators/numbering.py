@@ -29,13 +29,13 @@ def _bucket_count(spark, rows: int) -> int:
     return max(1, min(MAX_BUCKETS, max(parts, math.ceil(rows / ROWS_PER_BUCKET))))
 
 
-def cell_of(key: Column, starts: list[int], first: int = 0) -> Column:
-    """The number of the last start that is not above the key, by halving."""
+def cell_of(key: str, starts: list[int], first: int = 0) -> str:
+    """SQL for the number of the last start that is not above the key, by halving."""
     if len(starts) == 1:
-        return F.lit(first)
+        return str(first)
     middle = len(starts) // 2
-    return (F.when(key < F.lit(starts[middle]), cell_of(key, starts[:middle], first))
-            .otherwise(cell_of(key, starts[middle:], first + middle)))
+    return (f"if({key} < {starts[middle]}L, {cell_of(key, starts[:middle], first)}, "
+            f"{cell_of(key, starts[middle:], first + middle)})")
 
 
 def number_by_long(df: DataFrame, key: str, out: str = "position") -> tuple[DataFrame, int]:
@@ -45,18 +45,17 @@ def number_by_long(df: DataFrame, key: str, out: str = "position") -> tuple[Data
     and quantiles, and the per-bucket counts (one row per bucket). Each cell between two quantiles is cut
     into buckets of equal width.
     """
-    spark, column = df.sparkSession, F.col(f"`{key}`")
-    shares = F.percentile_approx(column, [i / CELLS for i in range(1, CELLS)], 100 * CELLS)
-    n, lo, hi, inner = df.agg(F.count(column), F.min(column), F.max(column), shares).first()
+    name, shares = f"`{key}`", ", ".join(f"{i / CELLS}D" for i in range(1, CELLS))
+    n, lo, hi, inner = df.selectExpr(f"count({name})", f"min({name})", f"max({name})", f"percentile_approx({name}, array({shares}), {100 * CELLS})").first()
     if lo is None:
         return df.withColumn(out, F.lit(None).cast("bigint")), 0
     starts = sorted({lo, *inner})
-    per_cell = math.ceil(_bucket_count(spark, n) / len(starts))
+    per_cell = math.ceil(_bucket_count(df.sparkSession, n) / len(starts))
     widths = [max(1, math.ceil((end - start) / per_cell)) for start, end in zip(starts, [*starts[1:], hi + 1], strict=True)]
-    cell = cell_of(column, starts)
-    at = lambda values: F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), cell + 1)
-    bucket = cell * F.lit(per_cell) + F.floor((column - at(starts)) / at(widths))
-    return _number(df, bucket.cast("bigint"), [column], out)
+    at = lambda values: f"element_at(array({', '.join(f'{v}L' for v in values)}), _nb_cell + 1)"
+    bucket = F.expr(f"_nb_cell * {per_cell}L + floor(({name} - {at(starts)}) / {at(widths)})").cast("bigint")
+    numbered, total = _number(df.withColumn("_nb_cell", F.expr(cell_of(name, starts))), bucket, [F.col(name)], out)
+    return numbered.drop("_nb_cell"), total
 
 
 def number_by_hex(df: DataFrame, hex_key: str, tie: str, out: str) -> tuple[DataFrame, int]:

@@ -21,7 +21,7 @@ from vectorloom.functions.vectors import float_key, has_nan, has_non_finite, has
 
 # Positions per block when overlapping files are matched.
 OVERLAP_BLOCK = 4096
-# Positions per block when gap boundaries are paired.
+# Positions per block when the ranges of files are swept for gaps.
 GAP_BLOCK = 1 << 20
 
 
@@ -103,51 +103,23 @@ def row_count_check(sv: DataFrame) -> DataFrame:
 def missing_shards(sv: DataFrame, n: int, block: int = GAP_BLOCK) -> DataFrame:
     """Maximal runs of positions in ``0..n-1`` that no valid file of a variant covers.
 
-    A gap starts at 0 or just after a file's range and ends at ``n-1`` or just before a file's
-    start; candidates that are themselves covered are removed by anti-joins on
-    (model, dim, position). Gap starts and ends then alternate in position order. They are
-    paired within blocks of ``block`` positions; a gap running past its block takes the first
-    end of a later block, found by a window over one row per block, so no window spans a variant.
+    A sweep over the files' ranges: a gap lies before a file that starts beyond all ends so far. Files are
+    swept in blocks of ``block`` positions by their start, and each block is told how far the files of
+    earlier blocks reach, by a window over one row per block. There is no row per position.
     """
-    files = valid_files(sv).select("model", "dim", "chunk_start", F.col("rows_named").alias("rows"))
-    spark = sv.sparkSession
-    schema = "model string, dim int, gap_start bigint, gap_end bigint, gap_rows bigint"
-    if n <= 0:
-        return spark.createDataFrame([], schema)
-    end = F.col("chunk_start") + F.col("rows")
-    covered = (files.select("model", "dim", F.explode(F.sequence(F.col("chunk_start"), end - 1)).alias("p"))
-                    .filter((F.col("p") >= 0) & (F.col("p") < F.lit(n)))
-                    .distinct())
-    variants = files.select("model", "dim").distinct()
-    starts = (files.select("model", "dim", end.alias("p"))
-                   .unionByName(variants.select("model", "dim", F.lit(0).cast("bigint").alias("p"))))
-    ends = (files.select("model", "dim", (F.col("chunk_start") - 1).alias("p"))
-                 .unionByName(variants.select("model", "dim", F.lit(n - 1).cast("bigint").alias("p"))))
-    in_range = (F.col("p") >= 0) & (F.col("p") < F.lit(n))
-    starts = starts.filter(in_range).distinct().join(covered, ["model", "dim", "p"], "left_anti")
-    ends = ends.filter(in_range).distinct().join(covered, ["model", "dim", "p"], "left_anti")
-    blk = F.floor(F.col("p") / F.lit(block)).cast("bigint")
-    events = (starts.withColumn("kind", F.lit(0)).unionByName(ends.withColumn("kind", F.lit(1)))
-                    .withColumn("blk", blk))
-    w = Window.partitionBy("model", "dim", "blk").orderBy("p", "kind")
-    paired = (events.withColumn("next_p", F.lead("p").over(w))
-                    .filter(F.col("kind") == 0)
-                    .select("model", "dim", "blk", F.col("p").alias("gap_start"), F.col("next_p").alias("gap_end")))
-    open_gaps = paired.filter(F.col("gap_end").isNull())
-    first_ends = (ends.withColumn("blk", blk).groupBy("model", "dim", "blk").agg(F.min("p").alias("first_end")))
-    probe = open_gaps.select("model", "dim", "blk", "gap_start", F.lit(None).cast("bigint").alias("first_end"),
-                             F.lit(1).alias("tag"))
-    marks = first_ends.select("model", "dim", "blk", F.lit(None).cast("bigint").alias("gap_start"), "first_end",
-                              F.lit(0).alias("tag"))
-    later = Window.partitionBy("model", "dim").orderBy("blk", "tag").rowsBetween(1, Window.unboundedFollowing)
-    carried = (probe.unionByName(marks)
-                    .withColumn("gap_end", F.first("first_end", ignorenulls=True).over(later))
-                    .filter(F.col("tag") == 1)
-                    .select("model", "dim", "gap_start", "gap_end"))
-    gaps = paired.filter(F.col("gap_end").isNotNull()).select("model", "dim", "gap_start", "gap_end") \
-                 .unionByName(carried)
-    return gaps.select("model", "dim", "gap_start", "gap_end",
-                       (F.col("gap_end") - F.col("gap_start") + 1).alias("gap_rows"))
+    variant, in_block = ["model", "dim"], Window.partitionBy("model", "dim", "block").orderBy("start", "end")
+    files = (valid_files(sv).select(*variant, F.col("chunk_start").alias("start"), F.least(F.col("chunk_start") + F.col("rows_named"), F.lit(n)).alias("end"))
+             .withColumn("block", F.floor(F.col("start") / F.lit(block))))
+    # A file of no rows at n closes the last gap.
+    ends = files.select(*variant).distinct().select(*variant, F.lit(n).cast("bigint").alias("start"), F.lit(n).cast("bigint").alias("end"))
+    ranges = files.where(F.col("start") < n).unionByName(ends.withColumn("block", F.floor(F.col("start") / F.lit(block))))
+    earlier = Window.partitionBy(*variant).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (ranges.groupBy(*variant, "block").agg(F.max("end").alias("reach"))
+               .withColumn("before", F.coalesce(F.max("reach").over(earlier), F.lit(0))).drop("reach"))
+    inside = F.max("end").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    return (ranges.withColumn("inside", inside).join(reached, [*variant, "block"])
+            .withColumn("gap_start", F.greatest("before", "inside")).where("start > gap_start")
+            .select(*variant, "gap_start", (F.col("start") - 1).alias("gap_end"), (F.col("start") - F.col("gap_start")).alias("gap_rows")))
 
 
 def coverage_by_variant(sv: DataFrame, n: int) -> DataFrame:

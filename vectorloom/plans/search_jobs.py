@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +95,16 @@ def ground_truth_from_store(spark: SparkSession, tables_dir: str, model: str = "
 def dim_variant_recall(spark: SparkSession, tables_dir: str, model: str = "te-large", full_dim: int = 64,
                        small_dim: int = 32, test_size: float | int = 100, k: int = 10,
                        seed: int = 42) -> DataFrame:
-    """How well the smaller variant finds the larger variant's k nearest neighbours."""
+    """How well the smaller variant finds the larger variant's k nearest neighbours.
+
+    A test size above half of the positions that both variants cover is lowered to that half.
+    """
     merged = merged_store(spark, tables_dir)
     big = store_variant(spark, tables_dir, model, full_dim, merged)
     small = store_variant(spark, tables_dir, model, small_dim, merged)
     both = big.select("position").join(small.select("position"), "position")
+    n_both = both.count()
+    test_size = min(math.ceil(test_size * n_both) if test_size < 1 else int(test_size), n_both // 2)
     sp, t, n = split_op.split(both, "position", test_size, seed)
     if k > n - t:
         raise ValueError(f"k = {k} but the train set has {n - t} vectors")
