@@ -168,8 +168,8 @@ def embed_resume(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
     planned = plan(rows, [(model, dim)], skip, nrows, chunk, align=True)
     stored = tables.shard_vectors(spark, tables_dir).select("shard_file").distinct()
     done, todo = E.split_done(E.chunks_of(planned), stored, root)
-    return (done.withColumn("status", F.lit("skip")).unionByName(todo.withColumn("status", F.lit("call")))
-                .select("chunk_start", "rows", "status"))
+    return (done.select("chunk_start", "rows", F.lit("skip").alias("status"))
+            .union(todo.select("chunk_start", "rows", F.lit("call"))))
 
 
 def embed_retry_failed(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, dim: int = 64) -> DataFrame:
