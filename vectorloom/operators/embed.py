@@ -322,7 +322,7 @@ def write_reports(outcomes: DataFrame, dim: int, roots: Sequence[str] = (), base
 
 def write_report(outcomes: DataFrame, dim: int, root: str, base: str | None = None, now: datetime | None = None) -> str | None:
     """Write the report of one worker's run, named by dimension and run id; returns its name, or None after a warning."""
-    return next(iter(write_reports(outcomes, dim, [root], base, now)), None)
+    return next(iter(write_reports(outcomes.withColumn("root", F.lit(root)), dim, [root], base, now)), None)
 
 
 def next_clock(previous: datetime | None, now: datetime | None = None) -> datetime:
