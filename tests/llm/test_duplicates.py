@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+import vectorloom.llm.near_duplicates as near_duplicates_module
 from vectorloom.llm.components import components
 from vectorloom.llm.near_duplicates import near_duplicates, sketch_sets
 from vectorloom.llm.repeated_lines import remove_repeated_lines
@@ -47,6 +48,39 @@ def test_groups_equal_a_comparison_of_all_pairs(documents, percent):
     assert got == brute_force(texts, percent)
 
 
+def test_large_buckets_of_pages_of_one_template_lose_no_link(documents, monkeypatch):
+    """With small blocks, most buckets are cut by rare shingles; pages differ in length and in words of their own."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 8)
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(200)]
+    texts = {}
+    for i in range(160):
+        own = [f"own{rng.randrange(10**9)}" for _ in range(rng.choice([10, 30, 60]))]
+        texts[4 * i] = " ".join(template + own)
+        if i % 3 == 0:
+            texts[4 * i + 1] = " ".join(template + own[:-2] + [f"end{i}"])
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(texts), 90).collect()} == brute_force(texts, 90)
+
+
+def test_linked_sets_share_a_rare_shingle(spark, documents):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = {i: edited(base[:rng.randrange(40, 61)], rng.randrange(5), rng) for i in range(1, 60)} | {0: " ".join(base[:50])}
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 60)], "pivot bigint, doc_id bigint")
+    rare, short = {i: set() for i in texts}, {i: set() for i in texts}
+    for r in near_duplicates_module.rare_shingles(pairs, documents(texts), 5, 60).collect():
+        rare[r.doc_id].add(r.shingle)
+        if r.short:
+            short[r.doc_id].add(r.shingle)
+    sets, linked = {i: shingle_set(t) for i, t in texts.items()}, 0
+    for a, b in combinations(range(1, 60), 2):
+        a, b = sorted((a, b), key=lambda i: len(sets[i]))
+        if 100 * len(sets[a] & sets[b]) >= 60 * len(sets[a] | sets[b]):
+            linked += 1
+            assert short[a] & rare[b]
+    assert linked > 100
+
+
 def test_the_corpus_keeps_one_of_two_texts_with_four_fifths_in_common(spark, documents):
     words = [f"w{i}" for i in range(104)]
     texts = {1: " ".join(words), 2: " ".join([*words[:94], *(f"new{i}" for i in range(10))]), 3: " ".join(words[:70])}

@@ -104,7 +104,9 @@ def test_longest_rule_wins_and_terms_need_borders(spark):
                    12: ("a:", "//b.org/", None, "allow")}
 
 
-def test_block_maxima_lose_no_match():
+@pytest.mark.parametrize("most_bounds", [1, 10, 4_000_000])
+def test_block_maxima_lose_no_match(monkeypatch, most_bounds):
+    monkeypatch.setattr("vectorloom.llm.block_max.MOST_BOUNDS", most_bounds)
     rng = np.random.default_rng(0)
     dense = rng.random((300, 40)) * (rng.random((300, 40)) < 0.2)
     entries, terms = np.nonzero(dense)
@@ -133,6 +135,12 @@ def test_test_items_are_found_whole_and_only_whole(spark, documents):
     assert find_test_items(documents(texts), table.limit(0)).collect() == []
 
 
+def test_short_test_items_are_found_as_a_whole(spark, documents):
+    items = spark.createDataFrame([(1, "Mount Kailash"), (2, "of the river"), (3, "river"), (4, "?!")], "item_id bigint, text string")
+    texts = {1: "near Mount\nKAILASH, they say", 2: "a mount like Kailash", 3: "banks of the river", 4: "the river of", 5: "mount kailash", 6: None}
+    assert {(r.doc_id, r.item_id) for r in find_test_items(documents(texts), items).collect()} == {(1, 1), (5, 1), (3, 2)}
+
+
 def test_long_test_items_are_found_at_any_place(spark, documents):
     rng = random.Random(6)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Bounds held at once when many queries are searched: queries times blocks of entries.
+MOST_BOUNDS = 4_000_000
+
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, ``lengths`` many, one range after the other."""
@@ -56,8 +59,21 @@ class BlockMaxIndex:
         return np.array([e for _, e in found], np.int64), np.array([-s for s, _ in found])
 
     def search_many(self, queries: np.ndarray, terms: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All (query, entry, score) with a score of at least ``least``, for queries given as (query, term) pairs."""
-        n_queries = int(queries.max()) + 1 if len(queries) else 0
+        """All (query, entry, score) with a score of at least ``least``, for (query, term) pairs in the order of queries.
+
+        A bounded number of queries is searched at a time, so memory doesn't grow with their number.
+        """
+        n_queries = int(queries[-1]) + 1 if len(queries) else 0
+        step = max(1, MOST_BOUNDS // max(1, self.n_blocks))
+        firsts = np.arange(0, n_queries, step)
+        borders = np.searchsorted(queries, np.r_[firsts, n_queries])
+        found = [self._search_part(queries[a:b] - first, terms[a:b], least, first)
+                 for first, a, b in zip(firsts, borders[:-1], borders[1:], strict=True)]
+        none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        return tuple(map(np.concatenate, zip(none, *found, strict=True)))
+
+    def _search_part(self, queries: np.ndarray, terms: np.ndarray, least: float, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n_queries = int(queries[-1]) + 1 if len(queries) else 0
         runs_of_term = self.term_runs[terms + 1] - self.term_runs[terms]
         runs = ranges(self.term_runs[terms], runs_of_term)
         cell = np.repeat(queries, runs_of_term) * self.n_blocks + self.run_blocks[runs]
@@ -70,4 +86,4 @@ class BlockMaxIndex:
         pairs, back = np.unique(np.repeat(query, lengths) * width + self.entries[postings], return_inverse=True)
         scores = np.bincount(back, self.impacts[postings], len(pairs))
         enough = scores >= least - 1e-9
-        return pairs[enough] // width, pairs[enough] % width, scores[enough]
+        return pairs[enough] // width + first, pairs[enough] % width, scores[enough]

@@ -27,6 +27,8 @@ PASSAGE, STEP = 128, 64
 PART = PASSAGE - STEP
 LEAST_SCORE = 0.5
 ITEMS_IN_BLOCK = 8
+# A test item of fewer words is left out: every text that uses the word would hold it.
+LEAST_WORDS = 2
 # Word sequences of this length show that a part of an item was copied, and the share that must be there.
 RUN, LEAST_OVERLAP = 3, 0.5
 # The last part of an item's words is its answer.
@@ -45,10 +47,9 @@ def item_words(text: str) -> list[str]:
     return [w for w in map(plain_word, text.split()) if w]
 
 
-def runs_of(words: np.ndarray) -> np.ndarray:
-    """Hashes of all sequences of ``RUN`` known words; one of a shorter text's whole sequence."""
-    width = min(RUN, len(words))
-    if not width:
+def runs_of(words: np.ndarray, width: int = RUN) -> np.ndarray:
+    """Hashes of all sequences of ``width`` known words."""
+    if len(words) < width:
         return np.empty(0, np.int64)
     stacked = np.lib.stride_tricks.sliding_window_view(words, width)
     known = stacked[(stacked >= 0).all(axis=1)]
@@ -60,6 +61,7 @@ class TestItems:
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = [item_words(text) for _, text in items]
+        texts = [t if len(t) >= LEAST_WORDS else [] for t in texts]
         self.ids = [i for i, _ in items]
         self.words = {w: n for n, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
         self.texts = [np.array([self.words[w] for w in t], np.int64) for t in texts]
@@ -79,11 +81,13 @@ class TestItems:
         none = [np.empty(0, np.int64)]
         self.index = BlockMaxIndex(np.concatenate(entries or none), np.concatenate(terms or none),
                                    np.concatenate(impacts or [np.empty(0)]), len(self.words), ITEMS_IN_BLOCK)
-        cuts = [len(t) - max(1, round(len(t) * ANSWER_SHARE)) for t in self.texts]
-        self.questions = [runs_of(t[:c]) if c > 0 else runs_of(t) for t, c in zip(self.texts, cuts, strict=True)]
+        # An item of up to ``RUN`` words is one sequence, both question and answer.
+        self.widths = [max(1, min(RUN, len(t))) for t in self.texts]
+        cuts = [len(t) - max(1, round(len(t) * ANSWER_SHARE)) if len(t) > RUN else len(t) for t in self.texts]
+        self.questions = [runs_of(t[:c], w) for t, c, w in zip(self.texts, cuts, self.widths, strict=True)]
         # The answer keeps the words before it that its first sequences need.
-        self.answers = [runs_of(t[max(0, c - RUN + 1):]) for t, c in zip(self.texts, cuts, strict=True)]
-
+        self.answers = [runs_of(t[max(0, c - w + 1):] if len(t) > RUN else t, w)
+                        for t, c, w in zip(self.texts, cuts, self.widths, strict=True)]
         self.numbers = WordCache(self.number)
 
     def number(self, run: str) -> int:
@@ -114,7 +118,7 @@ class TestItems:
             best[passage, item] = max(best.get((passage, item), 0.0), score)
         for (passage, item), score in best.items():
             start, length = passage * STEP, len(self.texts[item])
-            near = runs_of(words[max(0, start - length):start + PASSAGE + length])
+            near = runs_of(words[max(0, start - length):start + PASSAGE + length], self.widths[item])
             question, answer = (float(np.isin(part, near).mean()) if len(part) else 0.0
                                 for part in (self.questions[item], self.answers[item]))
             if question >= LEAST_OVERLAP and answer >= LEAST_OVERLAP:
@@ -127,7 +131,8 @@ def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Returns a row per document and item: ``doc_id``, ``item_id``, ``score`` (best BM25 score of a
     passage against a part of the item, 1 for the part's own text), ``question_overlap`` and ``answer_overlap``. Null and empty
-    texts and items match nothing; an item without any letter or digit neither. Repeated rows of
+    texts and items match nothing; an item of a single word or none neither, as every text with that word would hold it. An item of two
+    or three words is found where it stands as a whole. Repeated rows of
     either table count once. Case, punctuation and white space don't matter.
 
     An index holds a bounded amount of items, and as many indexes are searched as the items need.

@@ -16,14 +16,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vectorloom.llm.components import components
 from vectorloom.llm.words import GOLDEN, Shingles, map_texts, mix
 from vectorloom.session import cut
 
-# Documents on either side of one block comparison inside a bucket.
+# Documents on either side of one block comparison inside a bucket; larger buckets are cut by rare shingles first.
 BLOCK = 200
 UNFILLED = np.uint64(2**64 - 1)
 
@@ -128,22 +128,78 @@ def links_in_block(block: pd.DataFrame, words: int, percent: int) -> pd.DataFram
     return found.drop_duplicates()
 
 
+def rare_shingles(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles of which two documents of a bucket share at least one if they are linked.
+
+    ``pairs`` holds ``pivot``, the bucket's first document, and ``doc_id``. The shingles of a document are put in
+    one order for the whole bucket: those that the pivot lacks, the rare ones, before the others. Of two linked
+    documents, the smaller set's first shingles (``short``) and the larger set's somewhat longer beginning
+    have one in common, as otherwise too few are left to share. Pages of one template whose own words
+    keep them apart have only own shingles there, and so never meet.
+    """
+    joined = (pairs.join(texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+              .join(texts.select("doc_id", "text"), "doc_id"))
+
+    def make():
+        shingles = Shingles(words)
+
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            known, found, short, lengths = {}, [np.empty(0, np.uint64)], [np.empty(0, bool)], []
+            for pivot, first, text in zip(*(batch.column(c).to_pylist() for c in ("pivot", "pivot_text", "text")), strict=True):
+                if pivot not in known:
+                    known = {pivot: shingles(first)}
+                own = shingles(text)
+                common = np.isin(own, known[pivot], assume_unique=True)
+                # The least a linked set shares with this one, and the least if that set is no smaller.
+                shared, shared_by_larger = -(-percent * len(own) // 100), -(-2 * percent * len(own) // (100 + percent))
+                beginning = np.concatenate([own[~common], own[common]])[:len(own) - shared + 1]
+                found.append(beginning)
+                short.append(np.arange(len(beginning)) <= len(own) - shared_by_larger)
+                lengths.append(len(beginning))
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            return pa.record_batch([batch.column("pivot").take(pa.array(rows)), batch.column("doc_id").take(pa.array(rows)),
+                                    pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(short))],
+                                   names=["pivot", "doc_id", "shingle", "short"])
+        return run
+    return map_texts(joined.select("pivot", "doc_id", "pivot_text", "text"), make, "pivot bigint, doc_id bigint, shingle bigint, short boolean")
+
+
+def open_groups(labelled: DataFrame, *more: Column) -> DataFrame:
+    """Groups (``band``) of documents with different labels; those with the same members count once."""
+    first = F.min(F.struct("doc_id", "label"))
+    return (labelled.groupBy("band")
+            .agg(F.count("*").alias("n"), first["doc_id"].alias("pivot"), first["label"].alias("main"), F.min("label").alias("low"),
+                 F.max("label").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"), *more)
+            .where("low != high"))
+
+
+def once(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("n", "who").agg(F.min(F.struct("band", "pivot", "main")).alias("b")).select("b.*", "n")
+
+
 def remaining_links(members: DataFrame, labels: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links inside buckets that the comparison with the bucket's first document left open.
 
     Documents already joined with the first one need no comparison among themselves. The others,
     the rest, are compared with everyone in the bucket, in blocks of bounded size that spread over
-    the cluster. Buckets with the same members count once.
+    the cluster. A bucket of more than one block is first cut into groups that share a rare shingle.
     """
-    labelled = (members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("label", F.coalesce("label", "doc_id")))
-    first = F.min(F.struct("doc_id", "label"))
-    open_buckets = (labelled.groupBy("band")
-                    .agg(F.count("*").alias("n"), first["label"].alias("main"), F.min("label").alias("low"),
-                         F.max("label").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
-                    .where("n > 2 and low != high")
-                    .groupBy("n", "who").agg(F.min(F.struct("band", "main")).alias("b")).select("b.*", "n"))
-    rows = cut(labelled.join(open_buckets, "band").withColumn("rest", F.col("label") != F.col("main")), "open")
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+    placed = labelled(members)
+    buckets = cut(once(open_groups(placed).where("n > 2")), "open")
+    rows = placed.join(buckets.where(F.col("n") <= BLOCK).select("band", "main"), "band")
+    large = placed.join(buckets.where(F.col("n") > BLOCK).select("band", "pivot"), "band").where("doc_id != pivot").select("pivot", "doc_id").distinct()
+    rare = labelled(cut(rare_shingles(large, texts, words, percent), "rare")).withColumn("band", F.xxhash64("pivot", "shingle")).drop("pivot")
+    groups = once(open_groups(rare, F.max("short").alias("short")).where("short")).select("band", "main")
+    rows = cut(rows.select("band", "doc_id", "label", "main").union(rare.join(groups, "band").select("band", "doc_id", "label", "main"))
+               .withColumn("rest", F.col("label") != F.col("main")), "open")
+    return links_in_groups(rows, texts, words, percent)
+
+
+def links_in_groups(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the ``rest`` of each group (``band``) and all its documents, in blocks of bounded size."""
     counts = rows.groupBy("band").agg(F.ceil(F.sum(F.col("rest").cast("int")) / BLOCK).cast("int").alias("rests"),
                                       F.ceil(F.count("*") / BLOCK).cast("int").alias("alls"))
     spread = F.xxhash64("doc_id")
@@ -169,7 +225,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, bands: i
     kept. Other columns of ``docs`` are ignored.
 
     Copies collapse to one representative before banding, so a group of copies of any size costs
-    one aggregate. Members of a bucket are first compared with the bucket's smallest id alone. Only
+    one aggregate. Members of a bucket are first compared with the bucket's smallest id alone, and
+    then only where that left a question open: many pages of one template cost little. Only
     texts that share a bucket are read again; they are set aside once for all comparisons.
     """
     sketches = cut(sketch_documents(docs, words, bands, rows), "sketches")
