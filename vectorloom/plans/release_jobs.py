@@ -11,6 +11,7 @@ from vectorloom.operators import embed as E
 from vectorloom.operators import knn as knn_op
 from vectorloom.operators import split as split_op
 from vectorloom.operators import store as S
+from vectorloom.operators.cleaning import with_fault
 from vectorloom.operators.corpus import chunk_start, prepare, with_model_input
 from vectorloom.operators.numbering import number_by_long
 from vectorloom.plans import embed_jobs, ground_truth
@@ -110,6 +111,28 @@ def release_extend(spark: SparkSession, tables_dir: str, model: str = "te-large"
             .select("query_id", "rank", "neighbor_id", (F.col("neighbor_id") > F.lit(last)).alias("is_new"), "distance"))
 
 
+def clean(rows: DataFrame, base: str) -> DataFrame:
+    """Publish the good rows at ``<base>/release``, ordered by ``row_pos``; the others go to ``<base>/quarantine`` with a ``reason``."""
+    marked = cut(with_fault(rows), "marked")
+    marked.where("reason is not null").write.parquet(f"{base}/quarantine")
+    marked.where("reason is null").drop("reason").repartitionByRange("row_pos").sortWithinPartitions("row_pos").write.parquet(f"{base}/release")
+    return rows.sparkSession.read.parquet(f"{base}/release")
+
+
+def release_clean(spark: SparkSession, tables_dir: str, test_size: float | int = 0.01, k: int = 100, seed: int = 42,
+                  base: str | None = None) -> DataFrame:
+    """The published dataset without incomplete, unusable and repeated rows, and its ground truth.
+
+    ``base`` receives the release, the quarantine and the ground-truth bundle. Searches for at most
+    ``k`` neighbours, fewer if the train set is smaller.
+    """
+    base = base or fresh_dir(spark, "clean-release")
+    release = clean(tables.published_vectors(spark, tables_dir), base)
+    n = release.count()
+    built = ground_truth.build(release, f"{base}/ground-truth", test_size=test_size, k=min(k, n - split_op.resolve_test_size(test_size, n)), seed=seed)
+    return built.table(spark, "pairs").select("query_id", "rank", "neighbor_id", "distance")
+
+
 def store_carry_over(spark: SparkSession, tables_dir: str, new_corpus: DataFrame | None = None) -> DataFrame:
     """For every variant and position of a changed corpus, the vector already paid for its model input, if any.
 

@@ -10,6 +10,7 @@ from vectorloom.functions.standin import StandInModel
 from vectorloom.operators import embed as E
 from vectorloom.operators import inventory as inv
 from vectorloom.operators import store as S
+from vectorloom.operators.compact import read_compact, write_compact
 from vectorloom.plans.corpus_jobs import prepared, prepared_size
 from vectorloom.plans.embed_jobs import plan
 from vectorloom.session import cut, fresh_dir
@@ -88,6 +89,16 @@ def shard_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model", "dim", "position", "shard_file", "embedding")
 
 
+def store_compact(spark: SparkSession, tables_dir: str, rows_per_file: int = 100, root: str | None = None) -> DataFrame:
+    """The merged store rewritten as few files of up to ``rows_per_file`` rows, and read back from them.
+
+    The old files stay as they are. ``root`` is a new folder; the store there is complete or refused by its reader.
+    """
+    root = root or fresh_dir(spark, "compact-store")
+    write_compact(spark.read.parquet(merge_store(spark, tables_dir)), root, rows_per_file)
+    return read_compact(spark, root)
+
+
 def store_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard files that can be deleted without losing a vector, and the storage they hold."""
     return S.cleanup(tables.shard_vectors(spark, tables_dir), tables.shard_files(spark, tables_dir))

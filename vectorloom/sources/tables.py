@@ -59,7 +59,13 @@ PUBLISHED_VECTORS_SCHEMA = T.StructType([
     T.StructField("embedding", T.ArrayType(T.DoubleType()), False),
 ])
 
+BENCHMARK_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS = {
+    "benchmark": BENCHMARK_SCHEMA,
     "corpus": CORPUS_SCHEMA,
     "shard_vectors": SHARD_VECTORS_SCHEMA,
     "shard_files": SHARD_FILES_SCHEMA,
@@ -93,6 +99,10 @@ def published_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "published_vectors")
 
 
+def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "benchmark")
+
+
 def read_corpus(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A corpus stored as Parquet, JSON lines or header CSV, read with the corpus schema.
 
