@@ -1,6 +1,10 @@
 import os
 import sys
+import threading
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -283,3 +287,42 @@ def test_runs_of_one_job_have_a_report_file_each(spark, sf001):
         assert sorted(starts) == list(range(r.skip, min(r.skip + 500, total), 50))
         assert all(o.filename == f"runs/{r.skip}/output/te-large/embedded_kb_dim_4_{o.chunk_start}_{o.rows}.npy" for o in r.successful_chunks)
         assert all((o.rows, o.filename, o.error) == (0, None, "input too long") for o in r.failed_chunks)
+
+
+def test_slow_calls_overlap_and_results_keep_their_order():
+    running, most, taken = set(), [0], []
+    lock = threading.Lock()
+
+    def call(i):
+        with lock:
+            running.add(i)
+            most[0] = max(most[0], len(running))
+        # The first call outlasts several later ones.
+        time.sleep(0.3 if i == 0 else 0.02)
+        with lock:
+            running.discard(i)
+        return i
+
+    results = []
+    for result in E.overlapped(call, (taken.append(i) or i for i in range(40)), 3):
+        results.append(result)
+        assert len(taken) - len(results) <= 3 * E.HELD_PER_CALL
+    assert results == list(range(40)) and most[0] == 3
+
+
+def test_chunks_are_put_together_across_batches():
+    rows = pd.DataFrame({"root": "r", "model": "m", "dim": 4, "chunk_start": [0] * 5 + [50] * 2 + [100], "position": range(8)})
+    for size in (1, 3, 8):
+        batches = [rows.iloc[i:i + size] for i in range(0, 8, size)]
+        assert [c["position"].tolist() for c in E.whole_chunks(batches)] == [[0, 1, 2, 3, 4], [5, 6], [7]]
+    assert list(E.whole_chunks([rows.iloc[:0]])) == []
+
+
+def test_calls_in_flight_do_not_change_what_is_stored(spark, corpus230, tmp_path):
+    stored = []
+    for in_flight in (1, 4):
+        base = str(tmp_path / str(in_flight))
+        planned = embed_jobs.plan(corpus230, [("m", 4)])
+        outcomes = E.call_chunks(planned, StandInModel(), "out", base, wait=E.no_wait, concurrency=1, in_flight=in_flight)
+        stored.append([(r.chunk_start, r.rows, r.success, np.load(f"{base}/{r.filename}").tolist()) for r in outcomes.collect()])
+    assert stored[0] == stored[1] and [r[:3] for r in stored[0]] == [(0, 50, True), (50, 50, True), (100, 50, True), (150, 50, True), (200, 30, True)]

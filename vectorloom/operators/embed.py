@@ -1,7 +1,7 @@
 """Embedding in resumable chunks: one model call per chunk, shards written whole, a report per run.
 
-The planned rows (position, chunk_start, input) are grouped by chunk and each group, at most one
-chunk of rows, becomes one ``applyInPandas`` call. Inside it the model is called with the chunk's
+The planned rows (position, chunk_start, input) are sorted by chunk within tasks, and a task works on
+``in_flight`` chunks at a time, as a remote model mostly makes it wait. The model is called with a chunk's
 inputs in position order, up to ``max_attempts`` times with backoff; every reply is checked for one
 vector per input and for each vector's length. A good reply is written as
 ``<root>/<model>/embedded_kb_dim_<dim>_<start>_<rows>.npy`` through a temporary file and a rename; a
@@ -22,7 +22,9 @@ import json
 import random
 import time
 import warnings
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -36,6 +38,8 @@ from vectorloom.sources import npy
 OUTCOME_SCHEMA = ("root string, model string, dim int, chunk_start bigint, rows bigint, success boolean, skipped boolean, "
                   "filename string, error string, attempts int, refused array<struct<position: bigint, error: string>>")
 CHUNK = ["root", "model", "dim", "chunk_start"]
+# Chunks that a task holds, done or waiting, for each one in flight: others go on while the oldest is slow.
+HELD_PER_CALL = 4
 
 Embedder = Callable[..., Sequence[Sequence[float]]]
 
@@ -161,6 +165,37 @@ def _chunk_caller(embedder: Embedder, base: str | None, max_attempts: int, wait:
     return call
 
 
+def whole_chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The chunks in batches of rows that are sorted by chunk; a chunk may lie across batches."""
+    last, held = None, []
+    for batch in batches:
+        for key, part in batch.groupby(CHUNK, sort=False):
+            if held and key != last:
+                yield pd.concat(held)
+                held = []
+            last = key
+            held.append(part)
+    if held:
+        yield pd.concat(held)
+
+
+def overlapped(call: Callable, items: Iterable, in_flight: int) -> Iterator:
+    """Results of ``call`` in the order of ``items``, with up to ``in_flight`` calls at a time.
+
+    Items are taken only as results leave, so a bounded number is held.
+    """
+    pool, waiting = ThreadPoolExecutor(in_flight), deque()
+    try:
+        for item in items:
+            waiting.append(pool.submit(call, item))
+            if len(waiting) >= in_flight * HELD_PER_CALL:
+                yield waiting.popleft().result()
+        while waiting:
+            yield waiting.popleft().result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def with_root(planned: DataFrame, root: str) -> DataFrame:
     """Planned rows of one worker root, unless they name their own."""
     return planned if "root" in planned.columns else planned.withColumn("root", F.lit(root))
@@ -172,8 +207,7 @@ def by_chunk(planned: DataFrame, concurrency: int | None = None) -> DataFrame:
     Model calls cost time, not bytes, so the count is set explicitly: adaptive execution would
     otherwise merge these few small partitions into one task and call the model serially. The
     key is the chunk start alone, so this exchange is not taken for the resume join's own
-    partitioning and removed; the grouping by chunk that follows is satisfied by it without another
-    shuffle.
+    partitioning and removed; a chunk's rows stay together, so what follows needs no other shuffle.
     """
     n = concurrency or planned.sparkSession.sparkContext.defaultParallelism * 4
     return planned.repartition(n, "chunk_start")
@@ -181,15 +215,19 @@ def by_chunk(planned: DataFrame, concurrency: int | None = None) -> DataFrame:
 
 def call_chunks(planned: DataFrame, embedder: Embedder, root: str, base: str | None = None,
                 max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
-                concurrency: int | None = None, isolate: bool = False) -> DataFrame:
+                concurrency: int | None = None, isolate: bool = False, in_flight: int = 1) -> DataFrame:
     """The outcomes of every chunk of ``planned`` rows, after calling the model.
 
+    Each of the ``concurrency`` tasks has up to ``in_flight`` calls open; with more than one, ``embedder``
+    is called from several threads.
+
     A chunk has one outcome: a success with its shard, or a failure. With ``isolate`` it has a success for
     each shard and a failure that lists the ``refused`` rows. ``attempts`` counts those of the whole chunk.
     """
     rows = with_root(planned, root).select(*CHUNK, "position", "input")
-    return (by_chunk(rows, concurrency).groupBy(*CHUNK)
-            .applyInPandas(_chunk_caller(embedder, base, max_attempts, wait, isolate), OUTCOME_SCHEMA))
+    call = _chunk_caller(embedder, base, max_attempts, wait, isolate)
+    return (by_chunk(rows, concurrency).sortWithinPartitions(*CHUNK, "position")
+            .mapInPandas(lambda batches: overlapped(call, whole_chunks(batches), in_flight), OUTCOME_SCHEMA))
 
 
 def _row_embedder(embedder: Embedder, max_attempts: int, wait: Callable[[int], float]):
@@ -255,7 +293,7 @@ def split_done(chunks: DataFrame, stored: DataFrame, root: str) -> tuple[DataFra
 def run_wave(spark: SparkSession, planned: DataFrame, embedder: Embedder, root: str, run_dir: str,
              base: str | None = None, stored: DataFrame | None = None, only: DataFrame | None = None,
              max_attempts: int = 3, wait: Callable[[int], float] = backoff_wait,
-             concurrency: int | None = None, isolate: bool = False) -> DataFrame:
+             concurrency: int | None = None, isolate: bool = False, in_flight: int = 1) -> DataFrame:
     """Resume and call: skip stored chunks, call the rest (or only those in ``only``), keep outcomes.
 
     ``planned`` holds (model, dim, chunk_start, position, input), and ``root`` where several workers' runs
@@ -268,7 +306,7 @@ def run_wave(spark: SparkSession, planned: DataFrame, embedder: Embedder, root:
     if only is not None:
         todo = todo.join(only, ["model", "dim", "chunk_start"], "left_semi")
     to_call = planned.join(todo.select(*CHUNK), CHUNK, "left_semi")
-    called = call_chunks(to_call, embedder, root, base, max_attempts, wait, concurrency, isolate)
+    called = call_chunks(to_call, embedder, root, base, max_attempts, wait, concurrency, isolate, in_flight)
     file = F.col("filename")
     skipped = (done.select("root", "model", "dim", F.explode("files").alias("filename"))
                .select("root", "model", "dim", names.shard_start(file).alias("chunk_start"), names.shard_rows(file).alias("rows"),

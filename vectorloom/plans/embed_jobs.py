@@ -69,14 +69,16 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
           dim: int = 3072, skip: int = 0, nrows: int = 10_000, chunk: int = 50, retry_failed: bool = False,
           root: str = "output", base: str | None = None, align: bool = True, max_attempts: int = 3,
           wait=E.backoff_wait, reports: DataFrame | None = None, stored: DataFrame | None = None,
-          now: datetime | None = None, concurrency: int | None = None, isolate: bool = False) -> DataFrame:
+          now: datetime | None = None, concurrency: int | None = None, isolate: bool = False,
+          in_flight: int = 1) -> DataFrame:
     """One embed run: plan, resume, call, store shards, write a progress report; returns the outcomes.
 
     With ``retry_failed`` only the chunks that failed in the latest report of this root and
     dimension (and have no shard now) are called; without such failures nothing is called.
     ``align`` starts the range at the first whole chunk at or after ``skip``, as chunked readers that
     skip whole chunks do.
-    ``concurrency`` caps the model calls in flight (default: four tasks per core). With ``isolate``, a
+    ``concurrency`` is the number of tasks that call the model (default: four per core), each with up to
+    ``in_flight`` calls at a time. With ``isolate``, a
     refused row costs its own vector and not its chunk's.
     """
     run_dir = fresh_dir(spark, "embed-run")
@@ -90,7 +92,7 @@ def embed(spark: SparkSession, prepared_rows: DataFrame, embedder, model: str =
         rp = retry_plan(reports, finished, root, dim).filter(~F.col("already_done"))
         only = rp.select(F.lit(model).alias("model"), F.lit(dim).alias("dim"), "chunk_start")
     outcomes = E.run_wave(spark, planned, embedder, root, run_dir, base, stored, only, max_attempts, wait,
-                          concurrency, isolate)
+                          concurrency, isolate, in_flight)
     E.write_report(outcomes, dim, root, base, now)
     return outcomes
 

@@ -13,7 +13,6 @@ import io
 import uuid
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -70,29 +69,6 @@ def matrix_of(values, dtype=np.float64) -> np.ndarray:
     return np.asarray(values, dtype=dtype)
 
 
-def write_position_shards(df: DataFrame, folder: str, name: str, pos_col: str, value_col: str,
-                          rows_per_shard: int = 100_000, dtype=np.float64) -> DataFrame:
-    """Export one column as ``.npy`` shards of consecutive positions, ordered by position.
-
-    Shard ``s`` holds positions ``[s * rows_per_shard, (s + 1) * rows_per_shard)`` and is named
-    ``<name>_<first>_<rows>.npy``. Returns a manifest ``(file, first_pos, rows)``.
-    """
-    root = folder.rstrip("/")
-
-    def write(pdf):
-        pdf = pdf.sort_values(pos_col)
-        first = int(pdf[pos_col].iloc[0])
-        path = f"{root}/{name}_{first}_{len(pdf)}.npy"
-        write_whole(path, npy_bytes(matrix_of(pdf[value_col], dtype)))
-        return pd.DataFrame({"file": [path], "first_pos": [first], "rows": [len(pdf)]})
-
-    return (df.select(pos_col, value_col)
-              .withColumn("_shard", F.floor(F.col(pos_col) / F.lit(rows_per_shard)))
-              .groupBy("_shard")
-              .applyInPandas(lambda pdf: write(pdf.drop(columns=["_shard"])),
-                             "file string, first_pos bigint, rows bigint"))
-
-
 NPY_ROWS_SCHEMA = "path string, row_in_shard int, embedding array<double>"
 
 
