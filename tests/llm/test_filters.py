@@ -1,9 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pytest
 import regex
 
+from vectorloom.llm import url_filter
 from vectorloom.llm.block_max import BlockMaxIndex
 from vectorloom.llm.decontamination import find_test_items
 from vectorloom.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymise_documents
@@ -151,3 +153,29 @@ def test_long_test_items_are_found_at_any_place(spark, documents):
     found = find_test_items(documents(texts | halves), table).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == sorted((1000 * i + n, n) for n in items for i in range(8))
     assert min(r.score for r in found) > 0.99
+
+
+def expected_verdict(url, strict, soft, limit):
+    """The verdict by a search for every term by itself."""
+    def stands(term):
+        return re.search(rf"(?<![^\W_]){re.escape(term)}(?![^\W_])", (url or "").lower()) is not None
+    return "block" if any(map(stands, strict)) or sum(map(stands, soft)) >= limit else "allow"
+
+
+def test_terms_of_urls_equal_a_search_term_by_term(spark):
+    rng = random.Random(3)
+    words = [*url_filter.STRICT_TERMS[:6], *url_filter.SOFT_TERMS, "essex", "paris", "adult", "x", "freedom", "shop", "news", "müller", "betten"]
+    urls = [None, "", "no scheme"] + [f"https://{rng.choice(words)}{rng.choice('-._a7')}{rng.choice(words)}.example/{rng.choice(words).title()}" for _ in range(400)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), {}).collect()
+    expected = {i: expected_verdict(u, url_filter.STRICT_TERMS, url_filter.SOFT_TERMS, url_filter.SOFT_LIMIT) for i, u in enumerate(urls)}
+    assert {r.page_id: r.verdict for r in got} == expected
+    assert set(expected.values()) == {"allow", "block"}
+
+
+def test_a_vocabulary_comes_from_a_table(spark, monkeypatch):
+    rows = [(" Wetten", True), ("wetten", False), ("los", None), ("jetzt", False), (None, True), ("", True)]
+    terms = spark.createDataFrame(rows, "term string, strict boolean")
+    assert url_filter.vocabulary(terms) == (("wetten",), ("jetzt", "los"))
+    monkeypatch.setattr(url_filter, "MOST_TERMS", 2)
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        url_filter.vocabulary(terms)

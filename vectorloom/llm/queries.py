@@ -17,7 +17,7 @@ from vectorloom.llm.quality import learn_quality, with_statistics
 from vectorloom.llm.repeated_lines import remove_repeated_lines
 from vectorloom.llm.sharding import shards_by_bytes
 from vectorloom.llm.toxicity import learn_toxicity, score_toxicity
-from vectorloom.llm.url_filter import judge_urls
+from vectorloom.llm.url_filter import SOFT_TERMS, STRICT_TERMS, judge_urls, vocabulary
 from vectorloom.session import table_path
 
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -52,8 +52,13 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every page's URL, allowed or blocked by site rules or else by its words."""
-    return judge_urls(table(spark, tables_dir, "pages"), SITE_RULES)
+    """Every page's URL, allowed or blocked by site rules or else by its words.
+
+    The session's ``spark.vectorloom.url.vocabulary`` may name a Parquet table of terms to use instead of the built-in ones.
+    """
+    own = spark.conf.get("spark.vectorloom.url.vocabulary", None)
+    strict, soft = vocabulary(spark.read.parquet(own)) if own else (STRICT_TERMS, SOFT_TERMS)
+    return judge_urls(table(spark, tables_dir, "pages"), SITE_RULES, strict, soft)
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,7 +115,9 @@ class Examples:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MOST_EXAMPLES) -> Examples:
     """Choose the terms and index the examples, from at most ``most`` labelled documents."""
-    sample = cut(labelled_sample(docs, labels, label, most).dropDuplicates(["text"]), "examples")
+    # Of equal texts the one with the smallest id stays, so that every run learns from the same examples.
+    first = F.min(F.struct("doc_id", "label", "weight")).alias("first")
+    sample = cut(labelled_sample(docs, labels, label, most).groupBy("text").agg(first).select("first.*", "text"), "examples")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     terms = marking_terms(sample.where(half == 0))
     places = Examples(terms, [])

@@ -9,13 +9,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One of these in a URL is enough to block it.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "escort", "escorts", "casino", "viagra", "cialis", "warez", "malware",
-                "phishing", "sex", "nsfw")
+# One of these in a URL is enough to block it. English, German, French and Spanish words.
+STRICT_TERMS = tuple((
+    "adult-x casino cialis escort escorts hentai malware nsfw phishing porn porno pornos sex sexshop viagra warez x-rated xxx "
+    "erotik hure huren nutten sexkontakte spielcasino "
+    "erotique putes sexe "
+    "erotismo putas sexo").split())
 # Several different ones of these block it.
-SOFT_TERMS = ("adult", "babes", "bet", "bets", "bonus", "cheap", "click", "dating", "deal", "deals", "farm", "free", "gambling",
-              "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery", "nude", "pills", "poker", "promo", "slots",
-              "spam", "teen", "torrent", "win", "winner")
+SOFT_TERMS = tuple((
+    "adult babes bet bets bonus cheap click dating deal deals farm free gambling girls hot jackpot keygen loan loans lottery nude "
+    "pills poker promo slots spam teen torrent win winner "
+    "billig gewinn gewinnspiel gluecksspiel kostenlos kredit nackt rabatt sofortkredit wetten "
+    "coquine gagnant gratuit loterie nue nues pilules rencontres "
+    "apuestas barato chicas citas desnudas ganador gratis loteria pastillas prestamos").split())
+# A vocabulary of its own is sent to every task, so a longer one is refused.
+MOST_TERMS = 200_000
 SOFT_LIMIT = 2
 
 
@@ -40,6 +48,20 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return found
 
 
+def vocabulary(terms: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The strict and the soft terms of a table with columns ``term`` and ``strict`` (boolean; null: soft).
+
+    Terms count in lower case. Null and empty ones are left out, and one listed as both is strict. A table
+    of more than ``MOST_TERMS`` terms raises an error.
+    """
+    term = F.lower(F.trim("term"))
+    rows = (terms.select(term.alias("term"), F.coalesce("strict", F.lit(False)).alias("strict")).where("term != ''")
+            .groupBy("term").agg(F.max("strict").alias("strict")).limit(MOST_TERMS + 1).collect())
+    if len(rows) > MOST_TERMS:
+        raise ValueError(f"the vocabulary has more than {MOST_TERMS} terms")
+    return tuple(tuple(sorted(r.term for r in rows if r.strict == kind)) for kind in (True, False))
+
+
 def term_hits(strict: tuple[str, ...], soft: tuple[str, ...]):
     """A function of a column of URLs: how many different strict and soft terms stand in each.
 
