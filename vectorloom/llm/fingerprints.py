@@ -73,14 +73,16 @@ def rarest_signatures(sets: DataFrame, percent: int) -> DataFrame:
     ``at`` among the set's signatures from rare to common, and the set's length partition ``part``.
     """
     each = sets.select("set_key", F.size("signatures").alias("n"), F.explode("signatures").alias("signature"))
-    counts = each.groupBy("signature").agg(F.count(F.lit(1)).alias("sets"))
-    ordered = (each.join(counts, "signature").groupBy("set_key", "n")
-               .agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ordered")))
-    needed = F.expr(f"int((n * {percent} + 99) div 100)")
+    shared = each.groupBy("signature").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Signatures of one set alone are its rarest and link nothing, so they only count.
+    ordered = (each.join(shared, "signature").groupBy("set_key", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("sets", "signature"))).alias("ordered"))
+               .withColumn("alone", F.col("n") - F.size("ordered")))
+    rarest = F.greatest(F.lit(0), F.expr(f"int(n - (n * {percent} + 99) div 100 + 1 - alone)"))
     # A little wider than the ratio of lengths allows, so that rounding never puts similar sets two partitions apart.
     part = F.floor(F.log("n") / (1.001 * math.log(100 / percent) + 1e-6)).cast("int")
-    return (ordered.select("set_key", "n", part.alias("part"), F.posexplode(F.slice("ordered", F.lit(1), F.col("n") - needed + 1)).alias("at", "s"))
-            .where("s.sets > 1").select("set_key", "n", "part", "at", "s.signature"))
+    return (ordered.select("set_key", "n", "alone", part.alias("part"), F.posexplode(F.slice("ordered", F.lit(1), rarest)).alias("i", "s"))
+            .select("set_key", "n", "part", (F.col("alone") + F.col("i")).alias("at"), "s.signature"))
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -113,15 +115,16 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, Da
     ``doc_id`` are left out; other columns are ignored.
     """
     signed = with_signatures(docs.select("doc_id", "text").where("doc_id is not null"), "text", "signatures")
-    key = F.struct(F.xxhash64("signatures").alias("x"), F.xxhash64(F.lit("second"), "signatures").alias("y"))
-    signed = cut(signed.select("doc_id", key.alias("set_key"), "signatures"), "signatures")
-    classes = signed.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    # One document stands for its class; a repeated row does so once.
-    sets = cut(signed.join(classes, "set_key").where("doc_id = class_id").dropDuplicates(["set_key"]), "signature-sets")
+    digest = F.struct(F.xxhash64("signatures").alias("x"), F.xxhash64(F.lit("second"), "signatures").alias("y"))
+    signed = cut(signed.select("doc_id", digest.alias("digest"), "signatures"), "signatures")
+    classes = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    # One document stands for its class; a repeated row does so once. Written keys don't change when a task is repeated.
+    sets = cut(signed.join(classes, "digest").where("doc_id = class_id").dropDuplicates(["digest"])
+               .withColumn("set_key", F.monotonically_increasing_id()), "signature-sets")
     pairs = cut(similar_sets(sets, percent), "similar-sets")
-    counts = (pairs.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count(F.lit(1)).alias("n_links")))
-    members = (signed.select("doc_id", "set_key").join(sets.select("set_key", "class_id").join(counts, "set_key", "left"), "set_key")
-               .select("doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    counts = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count(F.lit(1)).alias("n_links"))
+    found = sets.select("digest", "set_key", "class_id").join(counts, "set_key", "left")
+    members = signed.select("doc_id", "digest").join(found, "digest").select("doc_id", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     named = sets.select("set_key", "class_id")
     links = (pairs.join(named.select(F.col("set_key").alias("a"), F.col("class_id").alias("id_a")), "a")
              .join(named.select(F.col("set_key").alias("b"), F.col("class_id").alias("id_b")), "b")
