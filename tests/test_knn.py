@@ -147,3 +147,28 @@ def test_no_queries_or_no_train_rows_give_no_pairs(spark):
     train, queries = frames(spark, TRAIN, QUERIES)
     assert knn_op.knn(train, queries.where("id < 0"), 3, 2).collect() == []
     assert knn_op.knn(train.where("id < 0"), queries, 3, 2).collect() == []
+
+
+def test_search_equals_brute_force_among_copies_and_near_ties():
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((900, 8))
+    # Many copies of one vector, and vectors that single precision cannot tell apart.
+    x = np.concatenate([base, np.repeat(base[:1], 300, axis=0), base[1] + rng.standard_normal((300, 8)) * 1e-9, np.zeros((3, 8))])
+    ids, q, k = rng.permutation(len(x)), np.concatenate([base[:40], np.zeros((1, 8))]), 9
+    few = knn_op.fewest_copies(ids, x, np.zeros(len(x), np.int32), k)
+    assert len(few) == len(x) - 301 + k
+    top, scored = knn_op._TopK(q, k), []
+    rescore = top.rescore
+    top.rescore = lambda x, queries, rows: scored.append(len(rows)) or rescore(x, queries, rows)
+    units = knn_op.unit_rows(q)
+    for at in range(0, len(few), 100):
+        part = few[at:at + 100]
+        top.update(units @ knn_op.unit_rows(x[part]).T, ids[part], x[part])
+    top.merge()
+    for i in range(len(q)):
+        d = knn_op.pair_distances(np.repeat(q[i:i + 1], len(x), axis=0), x)
+        best = np.lexsort((ids, d))[:k]
+        assert top.ids[top.rows == i].tolist() == ids[best].tolist()
+        assert top.dist[top.rows == i].tolist() == d[best].tolist()
+    # Few pairs are scored one by one.
+    assert sum(scored) < len(q) * len(x) / 4

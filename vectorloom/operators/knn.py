@@ -4,9 +4,12 @@ Pairs are never materialised. Queries and train rows are written once to the sha
 bounded size, and a grid of tasks searches them: each takes one block of queries and a share of the
 train blocks, multiplies them tile by tile in NumPy and keeps a running top-k per query. No vector
 passes through the driver, which handles file names alone. A query gets ``k`` candidates from each share,
-a few in all, and a window over (query, distance, id) merges them. Local selection keeps every candidate
-within a small margin of the k-th distance and re-scores those pairs one by one, so ties are broken by id
-exactly, whatever the blocking of the matrix product.
+a few in all, and a window over (query, distance, id) merges them.
+
+Tiles are screened in single precision: a pair goes on if its similarity, plus the largest error that
+rounding can make, reaches the query's k-th best so far. Those few pairs are scored one by one in double
+precision, so distances and ties are exact, whatever the blocking of the matrix product. Of equal train
+vectors, no more than the ``k`` with the smallest ids are looked at in a batch.
 
 Distance is ``1 - a.b / (|a| |b|)`` in double precision, clipped to [0, 2], and 1 when either
 vector is zero.
@@ -30,12 +33,12 @@ from vectorloom.sources.npy import filesystem
 QUERY_BLOCK_BYTES, TRAIN_BLOCK_BYTES = 16 << 20, 256 << 20
 # Train blocks that one task searches at most.
 MOST_BLOCKS = 64
-# Bytes of the distance tile (queries x train rows) held per task at a time.
-TILE_BYTES = 32 << 20
-# Candidates within this distance of the k-th best are re-scored pair by pair.
-MARGIN = 1e-9
-
-_PAD_ID = np.iinfo(np.int64).max
+# Queries and bytes of a tile of similarities (queries x train rows), which should fit a core's cache.
+TILE_QUERIES, TILE_BYTES = 512, 4 << 20
+# Bytes of the train vectors that a task reads at a time.
+BATCH_BYTES = 32 << 20
+# Below every similarity.
+LEAST = -3.0
 
 KNN_SCHEMA = "probe int, query_id bigint, neighbor_id bigint, distance double"
 
@@ -60,24 +63,23 @@ def pair_distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.where(denom == 0.0, 1.0, d)
 
 
-def _block_distances(q: np.ndarray, qn: np.ndarray, x: np.ndarray) -> np.ndarray:
-    xn = np.sqrt(np.einsum("ij,ij->i", x, x))
-    denom = qn[:, None] * xn[None, :]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        d = 1.0 - (q @ x.T) / denom
-    d = np.clip(d, 0.0, 2.0)
-    return np.where(denom == 0.0, 1.0, d)
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to unit length, in single precision; a zero vector stays zero."""
+    norms = np.sqrt(np.einsum("ij,ij->i", x, x))
+    with np.errstate(invalid="ignore"):
+        return (x / np.where(norms == 0.0, 1.0, norms)[:, None]).astype(np.float32)
 
 
 class _TopK:
-    """Running top-k per query over tiles of train rows, ordered by (distance, id)."""
+    """Running top-k of some queries over tiles of train rows, ordered by (distance, id)."""
 
     def __init__(self, q: np.ndarray, k: int):
-        self.q = q
-        self.k = k
-        b = q.shape[0]
-        self.best_d = np.full((b, 0), np.inf)
-        self.best_i = np.full((b, 0), _PAD_ID, dtype=np.int64)
+        self.q, self.k = q, k
+        # Twice the bound on the error of a single-precision product of unit vectors.
+        self.error = (q.shape[1] + 16) * 2.0 ** -23
+        self.least = np.full(len(q), LEAST)
+        self.rows, self.dist, self.ids = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def rescore(self, x: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distances of single pairs, copying a bounded part of their vectors at a time."""
@@ -85,35 +87,31 @@ class _TopK:
         parts = [pair_distances(self.q[queries[s:s + step]], x[rows[s:s + step]]) for s in range(0, len(rows), step)]
         return np.concatenate(parts)
 
-    def update(self, d: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
-        b, w = self.best_d.shape
-        k = self.k
-        cand_d = np.concatenate([self.best_d, d], axis=1)
-        if cand_d.shape[1] > k:
-            kth = np.partition(cand_d, k - 1, axis=1)[:, k - 1]
-            mask = (cand_d <= (kth + MARGIN)[:, None]) & np.isfinite(cand_d)
-        else:
-            mask = np.isfinite(cand_d)
-        r, c = np.nonzero(mask)
-        new = c >= w
-        dist = np.empty(len(r))
-        dist[~new] = self.best_d[r[~new], c[~new]]
-        if new.any():
-            dist[new] = self.rescore(x, r[new], c[new] - w)
-        ident = np.empty(len(r), dtype=np.int64)
-        ident[~new] = self.best_i[r[~new], c[~new]]
-        ident[new] = ids[c[new] - w]
-        order = np.lexsort((ident, dist, r))
-        r, dist, ident = r[order], dist[order], ident[order]
-        starts = np.searchsorted(r, np.arange(b))
-        rank = np.arange(len(r)) - starts[r]
-        keep = rank < k
-        width = min(k, int(rank.max()) + 1) if len(rank) else 0
-        best_d = np.full((b, width), np.inf)
-        best_i = np.full((b, width), _PAD_ID, dtype=np.int64)
-        best_d[r[keep], rank[keep]] = dist[keep]
-        best_i[r[keep], rank[keep]] = ident[keep]
-        self.best_d, self.best_i = best_d, best_i
+    def update(self, similar: np.ndarray, ids: np.ndarray, x: np.ndarray) -> None:
+        """Take in a tile of similarities; a pair that is left out has -infinity there."""
+        width, least = similar.shape[1], self.least
+        if width > self.k and least.min() == LEAST:
+            kth = -np.partition(-similar, self.k - 1, axis=1)[:, self.k - 1]
+            least = np.fmax(least, kth - 2 * self.error)
+        hits = np.flatnonzero(similar >= least.astype(np.float32)[:, None])
+        if len(hits):
+            r, c = np.divmod(hits, width)
+            dist = self.rescore(x, r, c)
+            good = np.isfinite(dist)
+            self.new.append((r[good], dist[good], ids[c[good]]))
+            # Merging waits for enough candidates, as it sorts all that are kept.
+            if sum(len(part[0]) for part in self.new) >= len(self.q) * self.k:
+                self.merge()
+
+    def merge(self) -> None:
+        rows, dist, ids = (np.concatenate([old, *parts]) for old, parts in
+                           zip((self.rows, self.dist, self.ids), zip(*self.new) if self.new else ((), (), ()), strict=True))
+        order = np.lexsort((ids, dist, rows))
+        rows, dist, ids = rows[order], dist[order], ids[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(self.q)))[rows]
+        last, keep = rank == self.k - 1, rank < self.k
+        self.least[rows[last]] = 1.0 - dist[last] - self.error
+        self.rows, self.dist, self.ids, self.new = rows[keep], dist[keep], ids[keep], []
 
 
 def write_blocks(rows: DataFrame, block_rows: int, even: bool = False) -> list[str]:
@@ -122,29 +120,40 @@ def write_blocks(rows: DataFrame, block_rows: int, even: bool = False) -> list[s
     ``even`` deals the rows to as few files as that needs, which takes a count and a shuffle.
     """
     if even:
-        rows = rows.repartition(max(1, math.ceil(rows.count() / block_rows)))
+        blocks, cores = max(1, math.ceil(rows.count() / block_rows)), rows.sparkSession.sparkContext.defaultParallelism
+        # With more blocks than cores, every core gets the same number.
+        rows = rows.repartition(blocks if blocks <= cores else math.ceil(blocks / cores) * cores)
     path = fresh_dir(rows.sparkSession, "search-blocks")
     rows.write.option("maxRecordsPerFile", block_rows).parquet(path)
     return sorted(rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles())
 
 
-def read_tiles(file: str, dim: int, tile: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, vectors and groups of a block, at most ``tile`` rows at a time."""
+def fewest_copies(ids: np.ndarray, x: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """Which rows can be among the ``k`` nearest of any query: of equal vectors in one group, the ``k`` smallest ids."""
+    whole = np.ascontiguousarray(np.column_stack([x, groups]))
+    _, same, counts = np.unique(whole.view(f"V{whole.shape[1] * 8}").ravel(), return_inverse=True, return_counts=True)
+    order = np.lexsort((ids, same))
+    rank = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(order[rank < k])
+
+
+def read_rows(file: str, dim: int, batch_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors and groups of a block, at most ``batch_rows`` rows at a time."""
     fs, path = filesystem(file)
     with fs.open_input_file(path) as f:
-        for batch in pq.ParquetFile(f).iter_batches(batch_size=max(tile, 1024)):
-            ids, x, groups = (batch.column("id").to_numpy(zero_copy_only=False), list_to_matrix(batch.column("vector"), dim),
-                              batch.column("group").to_numpy(zero_copy_only=False))
-            for at in range(0, len(ids), tile):
-                yield ids[at:at + tile], x[at:at + tile], groups[at:at + tile]
+        for batch in pq.ParquetFile(f).iter_batches(batch_size=batch_rows):
+            yield (batch.column("id").to_numpy(zero_copy_only=False), list_to_matrix(batch.column("vector"), dim),
+                   batch.column("group").to_numpy(zero_copy_only=False))
 
 
-# Given the ids and vectors of a block of queries: the number of separate searches, and a function from train
-# vectors and groups to a matrix of distances for each search, infinite where a pair is left out.
-Compare = Callable[[np.ndarray, np.ndarray], tuple[int, Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]]]
+# What a search needs of train vectors, made once for all queries of a task.
+Prepare = Callable[[np.ndarray], np.ndarray]
+# Given the ids and vectors of some queries: the number of separate searches, and a function from train vectors, what
+# was prepared of them, and their groups to a matrix of similarities for each search, -infinity where a pair is left out.
+Compare = Callable[[np.ndarray, np.ndarray], tuple[int, Callable[[np.ndarray, np.ndarray, np.ndarray], Iterator[np.ndarray]]]]
 
 
-def search_grid(train: DataFrame, queries: DataFrame, k: int, dim: int, compare: Compare, block_bytes: int) -> DataFrame:
+def search_grid(train: DataFrame, queries: DataFrame, k: int, dim: int, prepare: Prepare, compare: Compare, block_bytes: int) -> DataFrame:
     """The ``k`` nearest train rows of every query and search: ``(probe, query_id, rank, neighbor_id, distance)``.
 
     Both sides hold ``id``, ``vector`` and ``group``. Ranks are by (distance, neighbor id).
@@ -158,17 +167,28 @@ def search_grid(train: DataFrame, queries: DataFrame, k: int, dim: int, compare:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (i for batch in batches for i in batch.column("id").to_pylist()):
             block, share = divmod(task, shares)
-            for qids, q, _ in read_tiles(blocks[block], dim, 1 << 30):
-                searches, distances = compare(qids, q)
-                tops = [_TopK(q, k) for _ in range(searches)]
-                for file in files[share::shares]:
-                    for ids, x, groups in read_tiles(file, dim, max(1, TILE_BYTES // (8 * len(q)))):
-                        for top, d in zip(tops, distances(x, groups), strict=True):
-                            top.update(d, ids, x)
+            parts = []
+            for qids, q, _ in read_rows(blocks[block], dim, TILE_QUERIES):
+                searches, similarities = compare(qids, q)
+                parts.append((qids, similarities, [_TopK(q, k) for _ in range(searches)]))
+            if not parts:
+                continue
+            tile = max(1, TILE_BYTES // (4 * max(len(qids) for qids, _, _ in parts)))
+            for file in files[share::shares]:
+                for ids, x, groups in read_rows(file, dim, max(1024, BATCH_BYTES // vector_bytes)):
+                    few = fewest_copies(ids, x, groups, k)
+                    ids, x, groups = ids[few], x[few], groups[few]
+                    ready = prepare(x)
+                    for at in range(0, len(ids), tile):
+                        now = slice(at, at + tile)
+                        for _, similarities, tops in parts:
+                            for top, similar in zip(tops, similarities(x[now], ready[now], groups[now]), strict=True):
+                                top.update(similar, ids[now], x[now])
+            for qids, _, tops in parts:
                 for probe, top in enumerate(tops):
-                    rows, cols = np.nonzero(top.best_i != _PAD_ID)
-                    yield pa.record_batch([pa.array(np.full(len(rows), probe, dtype=np.int32)), pa.array(qids[rows]),
-                                           pa.array(top.best_i[rows, cols]), pa.array(top.best_d[rows, cols])],
+                    top.merge()
+                    yield pa.record_batch([pa.array(np.full(len(top.rows), probe, dtype=np.int32)), pa.array(qids[top.rows]),
+                                           pa.array(top.ids), pa.array(top.dist)],
                                           names=["probe", "query_id", "neighbor_id", "distance"])
     tasks = len(blocks) * shares
     found = spark.range(0, tasks, 1, tasks).mapInArrow(run, KNN_SCHEMA)
@@ -196,16 +216,16 @@ def knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *,
     gains a ``probe`` column.
     """
     def compare(qids: np.ndarray, q: np.ndarray):
-        norms = np.sqrt(np.einsum("ij,ij->i", q, q))
+        units = unit_rows(q)
         if query_allowed is None:
-            return 1, lambda x, groups: iter([_block_distances(q, norms, x)])
+            return 1, lambda x, ready, groups: iter([units @ ready.T])
         allowed = query_allowed(qids, q)
 
-        def distances(x: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
-            d, known = _block_distances(q, norms, x), groups >= 0
+        def similarities(x: np.ndarray, ready: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+            similar, known = units @ ready.T, groups >= 0
             for permitted in allowed:
-                yield np.where(permitted[:, np.where(known, groups, 0)] & known, d, np.inf)
-        return len(allowed), distances
+                yield np.where(permitted[:, np.where(known, groups, 0)] & known, similar, np.float32(-np.inf))
+        return len(allowed), similarities
 
-    found = search_grid(vectors_of(train, train_id, vec, train_group), vectors_of(queries, query_id, vec), k, dim, compare, block_bytes)
+    found = search_grid(vectors_of(train, train_id, vec, train_group), vectors_of(queries, query_id, vec), k, dim, unit_rows, compare, block_bytes)
     return found if train_group is not None else found.drop("probe")

@@ -39,12 +39,13 @@ def lsh_knn(train: DataFrame, queries: DataFrame, k: int, dim: int, *, train_id:
     def compare(qids: np.ndarray, q: np.ndarray):
         known = keys(q, planes)
 
-        def distances(x: np.ndarray, groups: np.ndarray):
-            r, c = np.nonzero((known[:, None, :] == keys(x, planes)[None, :, :]).any(axis=2))
-            d = np.full((len(q), len(x)), np.inf)
+        def similarities(x: np.ndarray, theirs: np.ndarray, groups: np.ndarray):
+            r, c = np.nonzero((known[:, None, :] == theirs[None, :, :]).any(axis=2))
+            similar = np.full((len(q), len(x)), -np.inf, dtype=np.float32)
             if len(r):
-                d[r, c] = pair_distances(q[r], x[c])
-            yield d
-        return 1, distances
+                similar[r, c] = 1.0 - pair_distances(q[r], x[c])
+            yield similar
+        return 1, similarities
 
-    return search_grid(vectors_of(train, train_id, vec), vectors_of(queries, query_id, vec), k, dim, compare, block_bytes).drop("probe")
+    return search_grid(vectors_of(train, train_id, vec), vectors_of(queries, query_id, vec), k, dim, lambda x: keys(x, planes), compare,
+                       block_bytes).drop("probe")
