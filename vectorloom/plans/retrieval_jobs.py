@@ -42,7 +42,7 @@ def corpus_search(spark: SparkSession, tables_dir: str, model: str = "te-large",
     """
     embedder = embedder or StandInModel()
     rows, _ = prepared(spark, tables_dir)
-    passages = refresh(spark, rows, base or fresh_dir(spark, "search-store"), model, dim, embedder=embedder)
+    passages = refresh(spark, cut(rows, "prepared"), base or fresh_dir(spark, "search-store"), model, dim, embedder=embedder)
     return search_passages(passages, tables.benchmark(spark, tables_dir), model, dim, k, embedder)
 
 
