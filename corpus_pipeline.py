@@ -58,9 +58,12 @@ def replace_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The tokens of every text, their number, and the text decoded from them."""
+    """The tokens of every text, their number, and the text decoded from them.
+
+    The tokens are written before they are decoded: in one job, every task would hold two Python workers at a time.
+    """
     definition = bpe.read_definition()
-    return (bpe.decode(bpe.encode(docs, definition), definition)
+    return (bpe.decode(cut(bpe.encode(docs, definition), "tokens"), definition)
             .select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "decoded"))
 
 

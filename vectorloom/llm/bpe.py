@@ -27,8 +27,10 @@ from vectorloom.llm.words import map_texts, share
 NO_RULE = 2**62
 # Letters from which a word is merged with a queue.
 LONG_WORD = 200
-# Distinct runs between white space, and words, that a Python worker remembers.
-KNOWN_RUNS, KNOWN_WORDS = 200_000, 250_000
+# Distinct runs between white space, and words, that a Python worker remembers: fewer cost time, more cost memory.
+KNOWN_RUNS, KNOWN_WORDS = 100_000, 100_000
+# Bytes of text encoded, or of tokens decoded, at once: all their words are held as objects meanwhile.
+SLICE_BYTES = 1_000_000
 # Separators that Python splits at but that are no white space in Unicode.
 INFORMATION_SEPARATORS = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -232,7 +234,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
             return pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.binary())],
                                    names=["doc_id", "ids"])
         return run
-    return map_texts(docs.select("doc_id", "text"), make, "doc_id bigint, ids binary")
+    return map_texts(docs.select("doc_id", "text"), make, "doc_id bigint, ids binary", most=SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
@@ -248,4 +250,4 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
             return pa.record_batch([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())],
                                    names=["doc_id", "ids", "decoded"])
         return run
-    return map_texts(encoded.select("doc_id", "ids"), make, "doc_id bigint, ids binary, decoded string", text="ids")
+    return map_texts(encoded.select("doc_id", "ids"), make, "doc_id bigint, ids binary, decoded string", text="ids", most=SLICE_BYTES)

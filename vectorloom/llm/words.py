@@ -57,25 +57,25 @@ def share(sc: SparkContext, value: object) -> Callable[[], object]:
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str,
-              text: str = "text") -> DataFrame:
-    """Apply a function to record batches that hold a bounded amount of text.
+              text: str = "text", most: int = SLICE_CHARS) -> DataFrame:
+    """Apply a function to record batches that hold at most ``most`` bytes of text, or one row.
 
     ``make`` is called once per task and returns the function, so caches live as long as the task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most):
                 yield function(part)
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with at most ``SLICE_CHARS`` bytes of text each, or one row."""
+def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``most`` bytes of text each, or one row."""
     sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0), dtype=np.int64)
     start, total = 0, 0
     for i, size in enumerate(sizes.tolist()):
-        if total and total + size > SLICE_CHARS:
+        if total and total + size > most:
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += size
